@@ -140,7 +140,8 @@ def selection_changes(selections: DataFrame) -> DataFrame:
 def current_forecasts(forecasts: DataFrame) -> DataFrame:
     """Forecast rows of each model, pair and run date's latest run; earlier same-day runs drop."""
     latest = Window.partitionBy("model", "pair", "run_date")
-    return forecasts.where(F.col("run_timestamp") == F.max("run_timestamp").over(latest))
+    return (forecasts.withColumn("_latest", F.max("run_timestamp").over(latest))
+            .where(F.col("run_timestamp") == F.col("_latest")).drop("_latest"))
 
 
 def forecast_quality_report(forecasts: DataFrame) -> DataFrame:

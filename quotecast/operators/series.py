@@ -40,7 +40,8 @@ def daily_calendar(features: DataFrame, keys: Sequence[str] = KEYS, value: str =
 def training_window(series: DataFrame, years: int = 5, keys: Sequence[str] = KEYS) -> DataFrame:
     """Rows whose calendar year is greater than the year of the series' last date minus ``years``."""
     last_year = F.year(F.max("date").over(Window.partitionBy(*keys)))
-    return series.where(F.year("date") > last_year - years)
+    return (series.withColumn("_last_year", last_year)
+            .where(F.year("date") > F.col("_last_year") - years).drop("_last_year"))
 
 
 def calendar_log_returns(features: DataFrame, keys: Sequence[str] = KEYS) -> DataFrame:

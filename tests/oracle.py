@@ -23,7 +23,7 @@ def run_duckdb(root: str, sql: str) -> pd.DataFrame:
 
 
 def _norm(v):
-    if v is None:
+    if v is None or v is pd.NA:
         return "NULL"
     if isinstance(v, float) and math.isnan(v):
         return "NULL"
@@ -52,7 +52,7 @@ def _norm(v):
 def _dates_as_text(series: pd.Series, kind: str) -> list[str]:
     out = []
     for v in series:
-        if v is None or v is pd.NaT or (isinstance(v, float) and math.isnan(v)):
+        if v is None or v is pd.NA or v is pd.NaT or (isinstance(v, float) and math.isnan(v)):
             out.append("NULL")
             continue
         ts = pd.Timestamp(v)
