@@ -37,10 +37,44 @@ def _schema(keys: Sequence[str], names, types, key_types=None) -> str:
 
 
 def fit_partitions(df: DataFrame) -> int:
-    """Partitions for per-series model work: at least the cluster's parallelism."""
-    spark = df.sparkSession
-    shuffle = int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
-    return max(spark.sparkContext.defaultParallelism, min(shuffle, 4 * spark.sparkContext.defaultParallelism))
+    """Partitions for per-series model work: a few per core of the cluster."""
+    return 4 * df.sparkSession.sparkContext.defaultParallelism
+
+
+def series_arrays(df: DataFrame, keys: Sequence[str], values: Sequence[str], order_by: str = "date",
+                  where: dict[str, Column] | None = None) -> DataFrame:
+    """One row per series holding its values as arrays in ``order_by`` order.
+
+    The grouping runs as a partial-then-final aggregate. A series here is a
+    training window or a test slice, so every array is bounded by the window
+    length. ``where`` maps extra array names to row filters (for example the
+    training and test parts of a holdout split).
+    """
+    parts = where or {"": F.lit(True)}
+    aggs = []
+    for suffix, cond in parts.items():
+        entries = F.array_sort(F.collect_list(F.when(cond, F.struct(
+            F.col(order_by).alias("k"), *[F.col(v).alias(v) for v in values]))))
+        aggs.append(entries.alias(f"_e{suffix}"))
+    grouped = df.groupBy(*keys).agg(*aggs)
+    cols = list(keys)
+    for suffix in parts:
+        cols.append(F.transform(f"_e{suffix}", lambda e: e["k"]).alias(f"{order_by}{suffix}"))
+        cols += [F.transform(f"_e{suffix}", _field(v)).alias(f"{v}{suffix}") for v in values]
+    return grouped.select(*cols)
+
+
+def _field(name: str):
+    return lambda e: e[name]
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Round-robin rows over an explicit partition count.
+
+    Adaptive execution never merges such a shuffle, so CPU-heavy per-series work
+    runs on every core however small the input is in bytes.
+    """
+    return df.repartition(fit_partitions(df))
 
 
 def fit_arma(returns: DataFrame, keys: Sequence[str] = KEYS, value: str = "log_return",
@@ -53,44 +87,46 @@ def fit_arma(returns: DataFrame, keys: Sequence[str] = KEYS, value: str = "log_r
     """
     keys = list(keys)
     key_types = [dict(returns.dtypes)[k] for k in keys]
-    data = returns.select(*keys, order_by, value).repartition(fit_partitions(returns), *keys)
+    rows = spread(series_arrays(returns, keys, [value], order_by))
 
-    def fit(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values(order_by)
-        result = kernels.fit_arma11(pdf[value].to_numpy(dtype=float))
-        row = {k: pdf[k].iloc[0] for k in keys}
-        row.update(result)
-        return pd.DataFrame([row], columns=keys + list(FIT_COLUMNS))
+    def fit(batches):
+        for pdf in batches:
+            out = []
+            for rec in pdf.itertuples(index=False):
+                row = {k: getattr(rec, k) for k in keys}
+                row.update(kernels.fit_arma11(getattr(rec, value)))
+                out.append(row)
+            yield pd.DataFrame(out, columns=keys + list(FIT_COLUMNS))
 
-    return data.groupBy(*keys).applyInPandas(fit, _schema(keys, FIT_COLUMNS, FIT_TYPES, key_types))
+    return rows.mapInPandas(fit, _schema(keys, FIT_COLUMNS, FIT_TYPES, key_types))
 
 
 def rescore_arma(returns: DataFrame, models: DataFrame, keys: Sequence[str] = KEYS,
                  value: str = "log_return") -> DataFrame:
     """Likelihood, variance and end state of stored coefficients on current returns, no refit.
 
-    ``models`` holds one row per series with ``phi`` and ``theta``; the model
-    table is joined to the returns by key, so each group carries its own
-    coefficients. Series without returns get ``n_obs_now = 0`` and NULL state.
+    ``models`` holds one row per series with ``phi`` and ``theta``. Series
+    without returns get ``n_obs_now = 0`` and NULL state.
     """
     keys = list(keys)
-    coeffs = models.select(*keys, "phi", "theta")
-    data = returns.select(*keys, "date", value).join(coeffs, keys).repartition(fit_partitions(returns), *keys)
-
-    def score(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values("date")
-        row = {k: pdf[k].iloc[0] for k in keys}
-        row["n_obs_now"] = len(pdf)
-        row.update(kernels.evaluate(pdf[value].to_numpy(dtype=float), float(pdf["phi"].iloc[0]),
-                                    float(pdf["theta"].iloc[0])))
-        return pd.DataFrame([row], columns=keys + ["n_obs_now", *STATE_COLUMNS])
+    arrays = series_arrays(returns, keys, [value])
+    rows = spread(models.select(*keys, "phi", "theta").join(arrays, keys, "left"))
+
+    def score(batches):
+        for pdf in batches:
+            out = []
+            for rec in pdf.itertuples(index=False):
+                xs = getattr(rec, value)
+                xs = [] if xs is None else xs
+                row = {k: getattr(rec, k) for k in keys}
+                row["n_obs_now"] = len(xs)
+                row.update(kernels.evaluate(xs, float(rec.phi), float(rec.theta)))
+                out.append(row)
+            yield pd.DataFrame(out, columns=keys + ["n_obs_now", *STATE_COLUMNS])
 
     key_types = [dict(returns.dtypes)[k] for k in keys]
-    scored = data.groupBy(*keys).applyInPandas(
+    return rows.mapInPandas(
         score, _schema(keys, ["n_obs_now", *STATE_COLUMNS], ["bigint"] + ["double"] * 4, key_types))
-    out = models.select(*keys).join(scored, keys, "left")
-    return out.select(*keys, F.coalesce("n_obs_now", F.lit(0)).cast("bigint").alias("n_obs_now"),
-                      *STATE_COLUMNS)
 
 
 def usable(models: DataFrame) -> DataFrame:

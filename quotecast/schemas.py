@@ -124,3 +124,23 @@ FEATURES = T.StructType([
     T.StructField("body", T.DoubleType()),
     T.StructField("target_return_1d", T.DoubleType()),
 ])
+
+STORED_BACKTESTS = T.StructType([
+    T.StructField("model", T.StringType()),
+    T.StructField("pair", T.StringType()),
+    T.StructField("model_version", T.IntegerType()),
+    T.StructField("backtest_days", T.IntegerType()),
+    T.StructField("metrics", METRICS),
+    T.StructField("run_timestamp", T.TimestampType()),
+])
+
+REPORT = T.StructType([
+    T.StructField("pair", T.StringType()),
+    T.StructField("run_date", T.DateType()),
+    T.StructField("date", T.DateType()),
+    T.StructField("kind", T.StringType()),
+    T.StructField("value", T.DoubleType()),
+    T.StructField("lower", T.DoubleType()),
+    T.StructField("upper", T.DoubleType()),
+    T.StructField("winner", T.StringType()),
+])
