@@ -12,4 +12,12 @@ instrument or many thousands. The subpackages are:
 - ``streaming``: Structured Streaming versions of the ingest and scoring jobs.
 """
 
+import sys
+
+from pyspark import cloudpickle
+
+# Python tasks receive this package's functions by value, so executors need not
+# have it installed and the driver may run from any directory.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 __all__ = ["functions", "operators", "plans", "sources", "streaming"]

@@ -77,3 +77,13 @@ def finite(c: Column | str) -> Column:
     """True when the value is a number other than NaN and +/- infinity; false for NULL."""
     c = _col(c)
     return F.coalesce(~F.isnan(c) & (F.abs(c) < F.lit(float("inf"))), F.lit(False))
+
+
+def utc_date(ts: Column | str) -> Column:
+    """The UTC calendar day of a timestamp, whatever the session time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_seconds(_col(ts)) / 86400).cast("int"))
+
+
+def upper_trim(c: Column | str) -> Column:
+    """Symbols compared without case or surrounding white space."""
+    return F.upper(strip_ws(c))

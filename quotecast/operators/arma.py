@@ -15,15 +15,11 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-import quotecast
 from quotecast.functions import arma as kernels
 
-cloudpickle.register_pickle_by_value(quotecast)
-
 KEYS = ("pair",)
 FIT_COLUMNS = ("status", "n_obs", "phi", "theta", "sigma2", "loglik", "next_mean", "next_var_ratio")
 FIT_TYPES = ("string", "bigint", "double", "double", "double", "double", "double", "double")

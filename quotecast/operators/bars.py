@@ -177,7 +177,7 @@ def late_arriving_bars(snapshots: DataFrame) -> DataFrame:
     work per pair is linear in its bars plus its snapshots.
     """
     dated = snapshots.select(
-        "pair", "ingest_date", F.to_date("ingest_date").alias("_ingest_day"),
+        "pair", "ingest_date", F.try_to_date("ingest_date", "yyyy-MM-dd").alias("_ingest_day"),
         iso_date("date").alias("date"),
     )
     snaps = dated.select("pair", "ingest_date", "_ingest_day").distinct()

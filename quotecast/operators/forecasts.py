@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from quotecast.functions.parsing import is_nan_safe
+from quotecast.functions.parsing import is_nan_safe, utc_date
 
 KEYS = ("pair",)
 NAIVE_HORIZON = 10
@@ -17,7 +17,7 @@ ARMA_HORIZON = 14
 def _stamp(df: DataFrame, model: str, run_ts) -> DataFrame:
     ts = F.lit(run_ts).cast("timestamp")
     return df.select(
-        F.lit(model).alias("model"), "pair", F.to_date(ts).alias("run_date"), ts.alias("run_timestamp"),
+        F.lit(model).alias("model"), "pair", utc_date(ts).alias("run_date"), ts.alias("run_timestamp"),
         F.col("step").cast("bigint"), "mean", "lower", "upper",
     )
 

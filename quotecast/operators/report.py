@@ -5,12 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from quotecast.functions.parsing import utc_date
+
 HISTORY_DAYS = 120
 
 
 def report_forecasts(active: DataFrame, current: DataFrame) -> DataFrame:
     """Every model's current forecast made on the UTC day of each pair's active selection."""
-    sel = active.select("pair", F.to_date("selected_at").alias("run_date"), "selected_model")
+    sel = active.select("pair", utc_date("selected_at").alias("run_date"), "selected_model")
     return current.join(sel, ["pair", "run_date"]).select(
         "pair", "model", "run_date", "step", "mean", "lower", "upper", "selected_model")
 

@@ -21,6 +21,7 @@ from quotecast.operators import registry as reg
 from quotecast.operators import report
 from quotecast.operators import selection
 from quotecast.operators import series as ser
+from quotecast.functions.parsing import utc_date
 from quotecast.schemas import FORECASTS, MODEL_VERSIONS, REPORT, SELECTIONS, STORED_BACKTESTS
 from quotecast.session import latest_ingest_run, run_timestamp, store_root
 from quotecast.sources import sinks
@@ -229,7 +230,7 @@ def build_forecast_report(spark: SparkSession, root: str) -> DataFrame:
 def store_report(run: Run, table: DataFrame) -> DataFrame:
     """Replace the report partitions of each pair for the run's day; return them."""
     path = run.path("report")
-    run_date = F.to_date(F.lit(run.run_ts).cast("timestamp"))
+    run_date = utc_date(F.lit(run.run_ts).cast("timestamp"))
     sinks.overwrite_partitions(sinks.with_columns_of(table.withColumn("run_date", run_date), REPORT), path,
                                ["pair", "run_date"], ["kind", "date"])
     stored = run.spark.read.schema(REPORT).parquet(path).where(F.col("run_date") == run_date)
