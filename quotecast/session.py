@@ -37,14 +37,31 @@ def checkpoint_root(spark: SparkSession) -> str:
     return root
 
 
+def build_digest() -> str:
+    """Digest of this library's source, so tables written by other builds stay apart."""
+    package = os.path.dirname(os.path.abspath(__file__))
+    h = hashlib.sha1()
+    for folder, _, files in sorted(os.walk(package)):
+        for name in sorted(files):
+            if name.endswith(".py"):
+                path = os.path.join(folder, name)
+                h.update(os.path.relpath(path, package).encode())
+                with open(path, "rb") as f:
+                    h.update(f.read())
+    return h.hexdigest()[:12]
+
+
+BUILD = build_digest()
+
+
 def store_root(spark: SparkSession, source: str) -> str:
-    """Folder holding the tables derived from one input folder.
+    """Folder holding the tables derived from one input folder by this build.
 
     Keyed by a hash of the input path, so stores built from different inputs never
     mix, while reruns over the same input find and replace their own tables.
     """
     digest = hashlib.sha1(os.path.abspath(source).encode()).hexdigest()[:12]
-    return f"{checkpoint_root(spark)}/{STORE_FOLDER}/{digest}"
+    return f"{checkpoint_root(spark)}/{STORE_FOLDER}/{BUILD}/{digest}"
 
 
 def run_timestamp(value: datetime | str) -> datetime:

@@ -1,0 +1,40 @@
+"""Changelog tables: per-batch updates of keyed rows, read back as the newest row per key.
+
+A streaming aggregate in update mode emits, per micro-batch, only the keys whose
+value changed. Writing those rows under ``batch_id=<id>`` with a dynamic
+partition overwrite makes a replayed batch rewrite the same partition, and the
+current table is the row of each key from its highest batch.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from quotecast.sources import sinks
+from quotecast.sources.tables import is_directory
+
+
+def write_batch(updates: DataFrame, path: str, batch_id: int, partition_cols: Sequence[str] = ()) -> None:
+    """Store one micro-batch's updated rows; replaying the batch replaces them."""
+    rows = updates.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
+    (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy(*partition_cols, "batch_id").parquet(path))
+
+
+def current(spark: SparkSession, path: str, schema: T.StructType, keys: Sequence[str]) -> DataFrame | None:
+    """The newest row of each key across all stored batches, or None before the first batch."""
+    if not is_directory(spark, path):
+        return None
+    full = T.StructType(schema.fields + [T.StructField("batch_id", T.LongType())])
+    log = spark.read.schema(full).parquet(path)
+    w = Window.partitionBy(*keys).orderBy(F.col("batch_id").desc())
+    return log.withColumn("_rank", F.row_number().over(w)).where(F.col("_rank") == 1).drop("_rank", "batch_id")
+
+
+def overwrite_keyed(df: DataFrame, path: str, partition_cols: Sequence[str]) -> None:
+    """Replace whole partitions of a result table (see ``sinks.overwrite_partitions``)."""
+    sinks.overwrite_partitions(df, path, partition_cols)
