@@ -10,7 +10,7 @@ from quotecast.plans.series_sql import CALENDAR, CALENDAR_RETURNS
 
 RUN_TS = """
 run AS (
-  SELECT CAST(CAST(max(ingest_date) AS DATE) AS TIMESTAMPTZ) + INTERVAL 86399 SECOND AS run_ts
+  SELECT timezone('UTC', CAST(max(ingest_date) AS DATE) + INTERVAL 86399 SECOND) AS run_ts
   FROM fx_daily_snapshots
 )"""
 
