@@ -14,8 +14,10 @@ in one pass:
     finish  sigma2 = S / n,  loglik = -(n / 2) (ln(2 pi sigma2) + 1) - L / 2
 
 so a fitted model is summarised by ``phi, theta, sigma2`` and the end state
-``m`` (next mean) and ``r`` (next variance over sigma2). These kernels run
-inside Spark tasks on one series at a time; the series is bounded by the
+``m`` (next mean) and ``r`` (next variance over sigma2). ``innovations``
+evaluates the recursion for many candidate coefficient pairs at once with array
+operations; ``innovations_scalar`` is the plain loop for one pair. These kernels
+run inside Spark tasks on one series at a time; the series is bounded by the
 training window.
 """
 
@@ -32,22 +34,73 @@ BOUND = 0.9999
 MIN_OBS = 10
 
 
+def variance_ratios(phi: np.ndarray, theta: np.ndarray, n: int) -> np.ndarray:
+    """d_t = r_t - 1 for t = 0 .. c, shape (K, c + 1), where d_t is below 1e-17 for every t > c.
+
+    ``r_t = 1 + theta^2 - theta^2 / r_(t-1)`` reads ``d_t = theta^2 d_(t-1) / (1 + d_(t-1))``
+    with ``d_0 = (phi + theta)^2 / (1 - phi^2)``. Its reciprocal is linear,
+    ``1/d_t = (1/d_(t-1) + 1) / theta^2``, which gives the closed form
+    ``d_t = d_0 theta^(2t) / (1 + d_0 (1 + theta^2 + ... + theta^(2(t-1))))``,
+    evaluated for all t at once up to the step where every candidate has
+    converged.
+    """
+    t2 = (theta * theta)[:, None]
+    d0 = ((phi + theta) ** 2 / (1.0 - phi * phi))[:, None]
+    with np.errstate(divide="ignore", invalid="ignore"):
+        needed = np.where((d0 > 1e-17) & (t2 > 0),
+                          np.ceil(np.log(1e-17 / d0) / np.log(np.minimum(t2, 1 - 1e-16))), 1)
+    c = int(min(n, max(1, np.nanmax(needed))))
+    powers = np.power(t2, np.arange(c + 1))
+    partial = np.cumsum(powers, axis=1) - powers
+    return d0 * powers / (1.0 + d0 * partial)
+
+
+def linear_scan(a: np.ndarray, b: np.ndarray, block: int = 32) -> np.ndarray:
+    """Solve y_(t+1) = a_t y_t + b_t from y_0 = 0 for every row; returns y_0 .. y_T.
+
+    Within a block of ``block`` steps the solution is closed-form with running
+    products and sums; blocks are chained one after another. Coefficients are
+    bounded by 1 in magnitude, and tiny ones are floored so the running product
+    stays representable inside a block.
+    """
+    k, n = a.shape
+    a = np.where(np.abs(a) < 1e-8, np.copysign(1e-8, a), a)
+    y = np.zeros((k, n + 1))
+    prev = np.zeros(k)
+    for start in range(0, n, block):
+        stop = min(start + block, n)
+        prod = np.cumprod(a[:, start:stop], axis=1)
+        acc = np.cumsum(b[:, start:stop] / prod, axis=1)
+        vals = prod * (prev[:, None] + acc)
+        y[:, start + 1:stop + 1] = vals
+        prev = vals[:, -1]
+    return y
+
+
 def innovations(x: np.ndarray, phi, theta):
-    """Run the recursion for arrays of (phi, theta); return S, L, m, r per candidate."""
-    phi = np.asarray(phi, dtype=float)
-    theta = np.asarray(theta, dtype=float)
-    t2 = theta * theta
-    r = (1.0 + 2.0 * phi * theta + t2) / (1.0 - phi * phi)
-    m = np.zeros_like(r)
-    s = np.zeros_like(r)
-    log_r = np.zeros_like(r)
-    for xt in x:
-        v = xt - m
-        s += v * v / r
-        log_r += np.log(r)
-        m = phi * xt + (theta / r) * v
-        r = 1.0 + t2 - t2 / r
-    return s, log_r, m, r
+    """The innovations recursion for arrays of (phi, theta); return S, L, m, r per candidate.
+
+    Vectorised over candidates: ``variance_ratios`` gives r_t until it reaches 1,
+    and ``linear_scan`` every one-step mean m_t, since
+    ``m_(t+1) = -(theta / r_t) m_t + (phi + theta / r_t) x_t``.
+    """
+    x = np.asarray(x, dtype=float)
+    phi = np.atleast_1d(np.asarray(phi, dtype=float))
+    theta = np.atleast_1d(np.asarray(theta, dtype=float))
+    n = x.size
+    excess = variance_ratios(phi, theta, n)
+    head = 1.0 + excess
+    c = min(head.shape[1], n)
+    gain = np.repeat(theta[:, None], n, axis=1)
+    gain[:, :c] = theta[:, None] / head[:, :c]
+    m = linear_scan(-gain, (phi[:, None] + gain) * x[None, :])
+    v = x[None, :] - m[:, :n]
+    sq = v * v
+    sq[:, :c] /= head[:, :c]
+    s = np.sum(sq, axis=1)
+    log_r = np.sum(np.log1p(excess[:, :c]), axis=1)
+    r_end = head[:, n] if head.shape[1] > n else np.ones_like(phi)
+    return s, log_r, m[:, n], r_end
 
 
 def innovations_scalar(x, phi: float, theta: float):
@@ -87,65 +140,80 @@ def evaluate(x, phi: float, theta: float) -> dict:
     return {"sigma2": sigma2, "loglik": loglik, "next_mean": m, "next_var_ratio": r}
 
 
-def _negative_loglik(x, n: int):
-    def f(p):
-        phi, theta = p
-        if abs(phi) >= BOUND or abs(theta) >= BOUND:
-            return math.inf
-        s, log_r, _, _ = innovations_scalar(x, phi, theta)
-        if not s > 0:
-            return math.inf
-        return 0.5 * n * (math.log(2.0 * math.pi * s / n) + 1.0) + 0.5 * log_r
-    return f
-
-
-def nelder_mead(f, start, step: float = 0.05, xtol: float = 1e-9, ftol: float = 1e-12,
-                max_iter: int = 2000):
-    """Minimise ``f`` over R^2 from ``start`` with the Nelder-Mead simplex method."""
-    pts = [np.asarray(start, dtype=float)]
-    for i in range(len(start)):
-        p = pts[0].copy()
-        p[i] += step if p[i] + step < BOUND else -step
-        pts.append(p)
-    vals = [f(p) for p in pts]
+def _profile(x: np.ndarray, phi: np.ndarray, theta: np.ndarray) -> np.ndarray:
+    s, log_r, _, _ = innovations(x, phi, theta)
+    with np.errstate(divide="ignore", invalid="ignore"):
+        ll = profile_loglik(s, log_r, x.size)
+    return np.where(np.isfinite(ll), ll, -np.inf)
+
+
+def _profile_ridge(x: np.ndarray, phi: np.ndarray, excess: np.ndarray) -> np.ndarray:
+    """Profile likelihood in ridge coordinates (phi, s = phi + theta); -inf outside the square."""
+    theta = excess - phi
+    inside = (np.abs(phi) <= BOUND) & (np.abs(theta) <= BOUND)
+    ll = np.full(phi.shape, -np.inf)
+    if inside.any():
+        ll[inside] = _profile(x, phi[inside], theta[inside])
+    return ll
+
+
+def refine(x: np.ndarray, phi: float, excess: float, steps: tuple[float, float], width: int = 7,
+           shrink: float = 3.0, tol: float = 1e-7, max_iter: int = 300):
+    """Climb to a local maximum in (phi, s) with grids centred on the best point so far.
+
+    A grid whose best point lies on its edge is moved there and widened (the
+    maximum lies further out); otherwise it shrinks around its best point until
+    both steps are below ``tol``. Points outside the square are clipped onto
+    its boundary.
+    """
+    offsets = np.arange(width) - width // 2
+    half = width // 2
+    hp, hs = steps
+    best_ll = _profile_ridge(x, np.array([phi]), np.array([excess]))[0]
     for _ in range(max_iter):
-        order = np.argsort(vals)
-        pts = [pts[i] for i in order]
-        vals = [vals[i] for i in order]
-        spread = max(np.max(np.abs(p - pts[0])) for p in pts[1:])
-        if spread < xtol and abs(vals[-1] - vals[0]) < ftol:
+        if max(hp, hs) <= tol:
             break
-        centroid = np.mean(pts[:-1], axis=0)
-        refl = centroid + (centroid - pts[-1])
-        fr = f(refl)
-        if fr < vals[0]:
-            exp = centroid + 2.0 * (centroid - pts[-1])
-            fe = f(exp)
-            if fe < fr:
-                pts[-1], vals[-1] = exp, fe
-            else:
-                pts[-1], vals[-1] = refl, fr
-        elif fr < vals[-2]:
-            pts[-1], vals[-1] = refl, fr
-        else:
-            con = centroid + 0.5 * (pts[-1] - centroid)
-            fc = f(con)
-            if fc < vals[-1]:
-                pts[-1], vals[-1] = con, fc
-            else:
-                best = pts[0]
-                pts = [best] + [best + 0.5 * (p - best) for p in pts[1:]]
-                vals = [vals[0]] + [f(p) for p in pts[1:]]
-    i = int(np.argmin(vals))
-    return pts[i], vals[i]
-
-
-def fit_arma11(x, grid: int = 41, starts: int = 3) -> dict:
+        pg = np.clip(phi + hp * offsets[:, None], -BOUND, BOUND)
+        sg = excess + hs * offsets[None, :]
+        pg, sg = (a.ravel() for a in np.broadcast_arrays(pg, sg))
+        sg = np.clip(sg, pg - BOUND, pg + BOUND)
+        ll = _profile_ridge(x, pg, sg)
+        i = int(np.argmax(ll))
+        if ll[i] > best_ll:
+            best_ll = ll[i]
+            on_edge = (abs(pg[i] - phi) >= hp * half * (1 - 1e-9)) or (abs(sg[i] - excess) >= hs * half * (1 - 1e-9))
+            phi, excess = float(pg[i]), float(sg[i])
+            if on_edge:
+                hp, hs = 2.0 * hp, 2.0 * hs
+                continue
+        hp, hs = hp / shrink, hs / shrink
+    return phi, excess - phi, best_ll
+
+
+def search_axes() -> tuple[np.ndarray, np.ndarray]:
+    """Grid values for phi (uniform inside, dense towards +/-1) and for s = phi + theta.
+
+    Near-cancelling roots (s near 0) make the likelihood almost flat along the
+    ridge theta = -phi with narrow peaks beside it, so s is spaced
+    logarithmically around 0; peaks close to the unit circle are caught by
+    spacing phi's distance to +/-1 logarithmically down to 1e-4.
+    """
+    inner = np.linspace(-0.9, 0.9, 19)
+    edge = 1.0 - np.logspace(-4, -1, 13)[:-1]
+    phi = np.unique(np.concatenate([-edge, inner, edge]))
+    side = np.logspace(-3, np.log10(1.99), 16)
+    excess = np.concatenate([-side[::-1], [0.0], side])
+    return phi, excess
+
+
+def fit_arma11(x, starts: int = 3, margin: float = 10.0, tol: float = 1e-7) -> dict:
     """Maximum-likelihood ARMA(1,1) of one series.
 
-    A vectorised grid over (-0.98, 0.98)^2 finds the basins; Nelder-Mead from the
-    best few grid points then converges to the maximum. Returns status 'failed'
-    with NULL parameters for fewer than ``MIN_OBS`` values or a constant series.
+    A grid over (phi, s = phi + theta) finds the basins; up to ``starts`` local
+    maxima of the grid within ``margin`` log-likelihood units of the best are
+    refined by shrinking grids until the steps are below ``tol`` (1e-7 leaves
+    the likelihood flat to far below 1e-9). Returns status 'failed' with NULL
+    parameters for fewer than ``MIN_OBS`` values or a constant series.
     """
     x = np.asarray(x, dtype=float)
     n = int(x.size)
@@ -153,24 +221,30 @@ def fit_arma11(x, grid: int = 41, starts: int = 3) -> dict:
               "loglik": None, "next_mean": None, "next_var_ratio": None}
     if n < MIN_OBS or not np.all(np.isfinite(x)) or np.all(x == x[0]):
         return failed
-    axis = np.linspace(-0.98, 0.98, grid)
-    pg, tg = np.meshgrid(axis, axis, indexing="ij")
-    pg, tg = pg.ravel(), tg.ravel()
-    s, log_r, _, _ = innovations(x, pg, tg)
-    with np.errstate(divide="ignore", invalid="ignore"):
-        ll = profile_loglik(s, log_r, n)
-    ll = np.where(np.isfinite(ll), ll, -np.inf)
-    xs = [float(v) for v in x]
-    f = _negative_loglik(xs, n)
-    best_p, best_v = None, math.inf
-    for idx in np.argsort(-ll)[:starts]:
-        p, v = nelder_mead(f, (pg[idx], tg[idx]))
-        if v < best_v:
-            best_p, best_v = p, v
-    if best_p is None or not math.isfinite(best_v):
+    phi_axis, s_axis = search_axes()
+    gp, gs = phi_axis.size, s_axis.size
+    pg, sg = np.meshgrid(phi_axis, s_axis, indexing="ij")
+    ll = _profile_ridge(x, pg.ravel(), sg.ravel()).reshape(gp, gs)
+    padded = np.pad(ll, 1, constant_values=-np.inf)
+    neighbours = np.max(np.stack([padded[1 + di:1 + di + gp, 1 + dj:1 + dj + gs]
+                                  for di in (-1, 0, 1) for dj in (-1, 0, 1) if di or dj]), axis=0)
+    peaks = np.argwhere((ll >= neighbours) & np.isfinite(ll))
+    if peaks.size == 0:
+        return failed
+    peak_ll = ll[peaks[:, 0], peaks[:, 1]]
+    order = np.argsort(-peak_ll)[:starts]
+    order = order[peak_ll[order] >= peak_ll[order[0]] - margin]
+    best = None
+    for i, j in peaks[order]:
+        hp = 0.5 * max(np.diff(phi_axis[max(i - 1, 0):i + 2]).min(), 1e-5)
+        hs = 0.5 * max(np.diff(s_axis[max(j - 1, 0):j + 2]).min(), 1e-5)
+        phi, theta, value = refine(x, float(phi_axis[i]), float(s_axis[j]), (hp, hs), tol=tol)
+        if best is None or value > best[2]:
+            best = (phi, theta, value)
+    if best is None or not np.isfinite(best[2]):
         return failed
-    phi, theta = float(best_p[0]), float(best_p[1])
-    state = evaluate(xs, phi, theta)
+    phi, theta = best[0], best[1]
+    state = evaluate(x, phi, theta)
     return {"status": "ok", "n_obs": n, "phi": phi, "theta": theta, **state}
 
 
