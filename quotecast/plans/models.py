@@ -11,6 +11,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from quotecast.operators import arma
 from quotecast.operators import backtests as bt
@@ -19,7 +20,7 @@ from quotecast.operators import evaluation
 from quotecast.operators import forecasts as fc
 from quotecast.operators import registry as reg
 from quotecast.operators import report
-from quotecast.operators import selection
+from quotecast.operators import seasonal, selection
 from quotecast.operators import series as ser
 from quotecast.functions.parsing import utc_date
 from quotecast.schemas import FORECASTS, MODEL_VERSIONS, REPORT, SELECTIONS, STORED_BACKTESTS
@@ -97,9 +98,24 @@ def register_models(run: Run, rows: DataFrame) -> DataFrame:
     return stored.where(F.col("trained_at") == F.lit(run.run_ts).cast("timestamp"))
 
 
+def stored_run(run: Run, path: str, schema) -> DataFrame | None:
+    """Rows a registry already holds for this run (a restart), or None when there are none."""
+    stored = sinks.read_stored(run.spark, path, schema)
+    if stored is None:
+        return None
+    rows = stored.where(F.col("trained_at") == F.lit(run.run_ts).cast("timestamp"))
+    return rows if not rows.isEmpty() else None
+
+
 def train_arma_models(spark: SparkSession, root: str, run_ts=None) -> DataFrame:
-    """Fit each pair's ARMA(1,1) on its training returns and register it as the next version."""
+    """Fit each pair's ARMA(1,1) on its training returns and register it as the next version.
+
+    A restarted run finds its registered rows and returns them without refitting.
+    """
     run = Run(spark, root, run_ts)
+    done = stored_run(run, run.path("model_registry"), MODEL_VERSIONS)
+    if done is not None:
+        return done
     feats = run.features()
     fits = arma.fit_arma(ser.training_returns(feats, TRAIN_YEARS))
     return register_models(run, model_rows(fits, feats, run.registry(), run.run_ts))
@@ -266,3 +282,55 @@ def rolling_origin_backtest(spark: SparkSession, root: str) -> DataFrame:
     """Both models over forecast origins every 14 returns in the last 180, refitting at each."""
     run = Run(spark, root)
     return evaluation.rolling_origin_scores(evaluation.rolling_origin_errors(run.returns()))
+
+
+# ---------------------------------------------------------------- seasonal model
+
+SEASONAL_ORDER = (1, 0, 1, 26)
+SEASONAL_MODELS = T.StructType(MODEL_VERSIONS.fields[:9] + [
+    T.StructField("phi", T.DoubleType()), T.StructField("theta", T.DoubleType()),
+    T.StructField("seasonal_phi", T.DoubleType()), T.StructField("seasonal_theta", T.DoubleType()),
+    T.StructField("sigma2", T.DoubleType()), T.StructField("loglik", T.DoubleType()),
+    T.StructField("state", T.ArrayType(T.DoubleType())), T.StructField("state_cov", T.ArrayType(T.DoubleType())),
+])
+
+
+def fit_seasonal_arma(spark: SparkSession, root: str, run_ts=None) -> DataFrame:
+    """Fit ARMA(1,1) x seasonal ARMA(1,1) with period 26 to each pair's training returns; register it.
+
+    Versions continue the pair's numbering in the model registry; fits are kept
+    in the seasonal registry with their end state and state covariance, which
+    forecasting needs. A rerun of the same run registers nothing twice.
+    """
+    run = Run(spark, root, run_ts)
+    path = run.path("seasonal_registry")
+    done = stored_run(run, path, SEASONAL_MODELS)
+    if done is not None:
+        return done
+    feats = run.features()
+    fits = seasonal.fit_seasonal(ser.training_returns(feats, TRAIN_YEARS))
+    stored = sinks.read_stored(spark, path, SEASONAL_MODELS)
+    registry = run.registry().select("pair", "version")
+    if stored is not None:
+        registry = registry.unionByName(stored.select("pair", "version"))
+    versions = registry.groupBy("pair").agg((F.max("version") + 1).alias("next_version"))
+    rows = feats.select("pair").distinct().join(fits, "pair", "left").join(versions, "pair", "left").select(
+        "pair", F.lit("SARIMA").alias("model"), F.coalesce("next_version", F.lit(1)).cast("int").alias("version"),
+        F.lit(TRAIN_YEARS).cast("int").alias("train_years"),
+        F.array(*[F.lit(v) for v in ARMA_ORDER]).cast("array<int>").alias("order"),
+        F.array(*[F.lit(v) for v in SEASONAL_ORDER]).cast("array<int>").alias("seasonal_order"),
+        F.lit(run.run_ts).cast("timestamp").alias("trained_at"),
+        F.coalesce("status", F.lit("failed")).alias("status"),
+        F.coalesce("n_obs", F.lit(0)).cast("bigint").alias("n_obs"),
+        "phi", "theta", "seasonal_phi", "seasonal_theta", "sigma2", "loglik", "state", "state_cov",
+    )
+    sinks.append_new(sinks.with_columns_of(rows, SEASONAL_MODELS), path, ["pair", "model", "trained_at"])
+    return spark.read.schema(SEASONAL_MODELS).parquet(path).where(
+        F.col("trained_at") == F.lit(run.run_ts).cast("timestamp"))
+
+
+def forecast_seasonal(spark: SparkSession, root: str, run_ts=None) -> DataFrame:
+    """Return and price forecasts 14 steps ahead from each pair's seasonal fit of this run."""
+    run = Run(spark, root, run_ts)
+    fitted = fit_seasonal_arma(spark, root, run_ts)
+    return seasonal.forecast_seasonal(fitted, ser.last_observation(run.features()), fc.ARMA_HORIZON)
