@@ -106,7 +106,7 @@ def daily_forecast_run(spark: SparkSession, root: str, run_ts=None) -> DataFrame
         latest = reg.latest_models(cycle.registry())
         results = bt.backtest_arma(latest, ser.calendar_log_returns(feats)).unionByName(
             bt.backtest_naive(feats, ser.naive_one_step(feats)))
-        model_plans.store_backtests(cycle, results)
+        model_plans.store_backtests(cycle, results, ("NAIVE", "SARIMA"))
     stage(cycle, "backtests", backtests)
 
     def select() -> None:

@@ -136,16 +136,15 @@ def rescore_models(spark: SparkSession, root: str) -> DataFrame:
 # ---------------------------------------------------------------- backtests
 
 
-def store_backtests(run: Run, results: DataFrame) -> DataFrame:
-    """Replace the current backtest of each (model, pair) written; return them flattened."""
+def store_backtests(run: Run, results: DataFrame, models: tuple[str, ...]) -> DataFrame:
+    """Replace the current backtest of each (model, pair) written; return ``models``' rows flattened."""
     path = run.path("backtests")
     rows = results.select(
         "model", "pair", F.col("model_version").cast("int"), F.col("backtest_days").cast("int"),
         bt.metrics_struct().alias("metrics"), F.lit(run.run_ts).cast("timestamp").alias("run_timestamp"),
     )
     sinks.overwrite_partitions(rows, path, ["model", "pair"])
-    models = [r["model"] for r in results.select("model").distinct().collect()]
-    stored = run.spark.read.schema(STORED_BACKTESTS).parquet(path).where(F.col("model").isin(models))
+    stored = run.spark.read.schema(STORED_BACKTESTS).parquet(path).where(F.col("model").isin(*models))
     return stored.select(
         "model", "pair", "model_version", "backtest_days", F.col("metrics.observations").alias("observations"),
         F.col("metrics.mae").alias("mae"), F.col("metrics.rmse").alias("rmse"),
@@ -156,7 +155,7 @@ def store_backtests(run: Run, results: DataFrame) -> DataFrame:
 def backtest_arma(spark: SparkSession, root: str) -> DataFrame:
     """Score each pair's latest model on its last 180 returns and store the result."""
     run = Run(spark, root)
-    return store_backtests(run, bt.backtest_arma(run.latest_models(), run.returns()))
+    return store_backtests(run, bt.backtest_arma(run.latest_models(), run.returns()), ("SARIMA",))
 
 
 def arma_backtest_rows(spark: SparkSession, root: str) -> DataFrame:
@@ -169,7 +168,7 @@ def backtest_naive(spark: SparkSession, root: str) -> DataFrame:
     """Score the last-value baseline over the last 180 calendar days and store the result."""
     run = Run(spark, root)
     feats = run.features()
-    return store_backtests(run, bt.backtest_naive(feats, ser.naive_one_step(feats)))
+    return store_backtests(run, bt.backtest_naive(feats, ser.naive_one_step(feats)), ("NAIVE",))
 
 
 def common_scale_backtest(spark: SparkSession, root: str) -> DataFrame:
