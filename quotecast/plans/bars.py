@@ -50,6 +50,19 @@ def read_features(spark: SparkSession, path: str) -> DataFrame:
         *ops.FEATURE_COLUMNS)
 
 
+def load_series(spark: SparkSession, path: str, pairs: list[str] | None = None,
+                value: str = "close") -> DataFrame:
+    """``(pair, date, value)`` from a stored feature table, in date order within each pair.
+
+    A pair filter is a filter on the table's partition column, so only those
+    pairs' folders are read.
+    """
+    feats = read_features(spark, path)
+    if pairs is not None:
+        feats = feats.where(F.col("pair").isin(*pairs))
+    return feats.select("pair", "date", value).sortWithinPartitions("pair", "date")
+
+
 def preprocess_daily_features(spark: SparkSession, root: str) -> DataFrame:
     """Rebuild every pair's feature table from all snapshots, store it by pair, return it.
 
