@@ -34,6 +34,20 @@ BOUND = 0.9999
 MIN_OBS = 10
 
 
+def settle_steps(phi: np.ndarray, theta: np.ndarray, n: int) -> np.ndarray:
+    """Per candidate, the first step t (at most n) from which d_t = r_t - 1 stays below 1e-17.
+
+    ``d_t <= d_0 theta^(2t)``, so ``t = ceil(ln(1e-17 / d_0) / ln(theta^2))`` suffices.
+    """
+    t2 = theta * theta
+    d0 = (phi + theta) ** 2 / (1.0 - phi * phi)
+    with np.errstate(divide="ignore", invalid="ignore", over="ignore"):
+        needed = np.where((d0 > 1e-17) & (t2 > 0),
+                          np.ceil(np.log(1e-17 / d0) / np.log(np.minimum(t2, 1 - 1e-16))), 1)
+        needed = np.where(np.isnan(needed), 1, needed)
+    return np.clip(needed, 1, n).astype(np.int64)
+
+
 def variance_ratios(phi: np.ndarray, theta: np.ndarray, n: int) -> np.ndarray:
     """d_t = r_t - 1 for t = 0 .. c, shape (K, c + 1), where d_t is below 1e-17 for every t > c.
 
@@ -42,16 +56,21 @@ def variance_ratios(phi: np.ndarray, theta: np.ndarray, n: int) -> np.ndarray:
     ``1/d_t = (1/d_(t-1) + 1) / theta^2``, which gives the closed form
     ``d_t = d_0 theta^(2t) / (1 + d_0 (1 + theta^2 + ... + theta^(2(t-1))))``,
     evaluated for all t at once up to the step where every candidate has
-    converged.
+    converged. The powers come from one exponential each and the geometric sum
+    from its closed form ``(1 - theta^(2t)) / (1 - theta^2)``.
     """
     t2 = (theta * theta)[:, None]
     d0 = ((phi + theta) ** 2 / (1.0 - phi * phi))[:, None]
-    with np.errstate(divide="ignore", invalid="ignore"):
-        needed = np.where((d0 > 1e-17) & (t2 > 0),
-                          np.ceil(np.log(1e-17 / d0) / np.log(np.minimum(t2, 1 - 1e-16))), 1)
-    c = int(min(n, max(1, np.nanmax(needed))))
-    powers = np.power(t2, np.arange(c + 1))
-    partial = np.cumsum(powers, axis=1) - powers
+    c = int(settle_steps(phi, theta, n).max(initial=1))
+    t = np.arange(c + 1, dtype=float)
+    zero = t2[:, 0] == 0
+    log_t2 = np.log(np.where(zero[:, None], 0.5, np.minimum(t2, 1 - 1e-16)))
+    scaled = t * log_t2
+    powers = np.exp(scaled)
+    partial = np.expm1(scaled) / np.expm1(log_t2)
+    if zero.any():
+        powers[zero] = t == 0
+        partial[zero] = t > 0
     return d0 * powers / (1.0 + d0 * partial)
 
 
@@ -77,30 +96,49 @@ def linear_scan(a: np.ndarray, b: np.ndarray, block: int = 32) -> np.ndarray:
     return y
 
 
+# Candidates are handled in groups by how soon their variance ratio settles, so
+# the per-step ratio arrays of fast-settling candidates stay short.
+SETTLE_BUCKETS = (16, 64, 256, 1024)
+
+
 def innovations(x: np.ndarray, phi, theta):
     """The innovations recursion for arrays of (phi, theta); return S, L, m, r per candidate.
 
     Vectorised over candidates: ``variance_ratios`` gives r_t until it reaches 1,
     and ``linear_scan`` every one-step mean m_t, since
-    ``m_(t+1) = -(theta / r_t) m_t + (phi + theta / r_t) x_t``.
+    ``m_(t+1) = -(theta / r_t) m_t + (phi + theta / r_t) x_t``. Candidates are
+    sorted by ``settle_steps`` and their ratios computed per bucket.
     """
     x = np.asarray(x, dtype=float)
     phi = np.atleast_1d(np.asarray(phi, dtype=float))
     theta = np.atleast_1d(np.asarray(theta, dtype=float))
     n = x.size
-    excess = variance_ratios(phi, theta, n)
-    head = 1.0 + excess
-    c = min(head.shape[1], n)
+    steps = settle_steps(phi, theta, n)
+    order = np.argsort(steps, kind="stable")
+    phi, theta, steps = phi[order], theta[order], steps[order]
+    cuts = [0, *np.searchsorted(steps, SETTLE_BUCKETS, side="right"), phi.size]
+    groups = [(a, b) for a, b in zip(cuts[:-1], cuts[1:]) if b > a]
+    excesses = [variance_ratios(phi[a:b], theta[a:b], n) for a, b in groups]
+    heads = [1.0 + e for e in excesses]
     gain = np.repeat(theta[:, None], n, axis=1)
-    gain[:, :c] = theta[:, None] / head[:, :c]
+    log_r = np.zeros(phi.size)
+    r_end = np.ones(phi.size)
+    for (a, b), excess, head in zip(groups, excesses, heads):
+        c = min(head.shape[1], n)
+        gain[a:b, :c] = theta[a:b, None] / head[:, :c]
+        log_r[a:b] = np.sum(np.log1p(excess[:, :c]), axis=1)
+        if head.shape[1] > n:
+            r_end[a:b] = head[:, n]
     m = linear_scan(-gain, (phi[:, None] + gain) * x[None, :])
     v = x[None, :] - m[:, :n]
     sq = v * v
-    sq[:, :c] /= head[:, :c]
+    for (a, b), head in zip(groups, heads):
+        c = min(head.shape[1], n)
+        sq[a:b, :c] /= head[:, :c]
     s = np.sum(sq, axis=1)
-    log_r = np.sum(np.log1p(excess[:, :c]), axis=1)
-    r_end = head[:, n] if head.shape[1] > n else np.ones_like(phi)
-    return s, log_r, m[:, n], r_end
+    back = np.empty_like(order)
+    back[order] = np.arange(order.size)
+    return s[back], log_r[back], m[back, n], r_end[back]
 
 
 def innovations_scalar(x, phi: float, theta: float):
