@@ -9,7 +9,7 @@ from quotecast.operators import bars as ops
 from quotecast.schemas import FEATURES
 from quotecast.session import store_root
 from quotecast.sources import sinks
-from quotecast.sources.tables import read_table
+from quotecast.sources.tables import is_directory, read_table, source_digest
 
 BAR_COLUMNS = ("pair", "date", "ingest_date", "open", "high", "low", "close")
 AS_OF = "2024-11-15"
@@ -82,6 +82,24 @@ def preprocess_row_counts(spark: SparkSession, root: str) -> DataFrame:
     return ops.ingest_row_counts(raw, ops.clean_bars(raw), stored)
 
 
+def current_features(spark: SparkSession, root: str) -> DataFrame:
+    """The feature table of the snapshots as they are now: built once, then read back.
+
+    It is stored under a digest of the snapshot files, so a changed snapshot
+    set gets a fresh build and an unchanged one is never rebuilt. Jobs that
+    need features read this compact table instead of deduplicating every raw
+    snapshot again, and their plans start from it rather than from the raw scan.
+    A marker written after the table tells a finished build from one that
+    stopped part way, which the next call rebuilds.
+    """
+    raw = snapshots(spark, root)
+    path = f"{store_root(spark, root)}/features_by_source/{source_digest(raw)}"
+    if not is_directory(spark, f"{path}.done"):
+        write_features(ops.daily_features(raw), path)
+        spark.createDataFrame([(path,)], "table string").write.mode("overwrite").parquet(f"{path}.done")
+    return read_features(spark, path)
+
+
 def features_as_of(spark: SparkSession, root: str, as_of: str = AS_OF) -> DataFrame:
     """The feature table as it stood on ``as_of``: only snapshots ingested by then."""
     raw = snapshots(spark, root).where(F.col("ingest_date") <= F.lit(as_of))

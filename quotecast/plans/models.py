@@ -23,6 +23,7 @@ from quotecast.operators import report
 from quotecast.operators import seasonal, selection
 from quotecast.operators import series as ser
 from quotecast.functions.parsing import utc_date
+from quotecast.plans import bars as bar_plans
 from quotecast.schemas import FORECASTS, MODEL_VERSIONS, REPORT, SELECTIONS, STORED_BACKTESTS
 from quotecast.session import latest_ingest_run, run_timestamp, store_root
 from quotecast.sources import sinks
@@ -48,7 +49,7 @@ class Run:
         return read_table(self.spark, self.root, name)
 
     def features(self) -> DataFrame:
-        return bar_ops.daily_features(self.snapshots)
+        return bar_plans.current_features(self.spark, self.root)
 
     def clean(self) -> DataFrame:
         return bar_ops.clean_bars(self.snapshots)

@@ -4,14 +4,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from quotecast.operators import bars as bar_ops
 from quotecast.operators import series as ops
-from quotecast.sources.tables import read_table
+from quotecast.plans.bars import current_features
 
 
 def features(spark: SparkSession, root: str) -> DataFrame:
-    """The feature rows rebuilt from all stored snapshots."""
-    return bar_ops.daily_features(read_table(spark, root, "fx_daily_snapshots"))
+    """The feature rows of all stored snapshots, built once per snapshot state."""
+    return current_features(spark, root)
 
 
 def daily_calendar_series(spark: SparkSession, root: str) -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from quotecast.schemas import TABLES
 
@@ -19,6 +20,19 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return reader.parquet(table_path(root, name))
 
 
+def source_digest(df: DataFrame) -> str:
+    """Digest of the files a file-based table reads now: their paths, sizes and modification times.
+
+    A new, replaced or removed file changes it. Only Parquet footers are read
+    (no column values), each task folds its files to one row per file, and just
+    the count and XOR of the file hashes reach the driver.
+    """
+    meta = F.col("_metadata")
+    files = df.select(F.xxhash64(meta.file_path, meta.file_size, meta.file_modification_time).alias("h"))
+    row = files.distinct().agg(F.count(F.lit(1)).alias("n"), F.bit_xor("h").alias("x")).first()
+    return f"{row['n']}-{(row['x'] or 0) & 0xFFFFFFFFFFFFFFFF:016x}"
+
+
 def is_directory(spark: SparkSession, path: str) -> bool:
     """Ask the path's Hadoop file system, so local, HDFS and object-store paths all work."""
     jvm = spark.sparkContext._jvm
