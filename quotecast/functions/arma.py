@@ -77,13 +77,18 @@ def variance_ratios(phi: np.ndarray, theta: np.ndarray, n: int) -> np.ndarray:
 def linear_scan(a: np.ndarray, b: np.ndarray, block: int = 32) -> np.ndarray:
     """Solve y_(t+1) = a_t y_t + b_t from y_0 = 0 for every row; returns y_0 .. y_T.
 
-    Within a block of ``block`` steps the solution is closed-form with running
-    products and sums; blocks are chained one after another. Coefficients are
-    bounded by 1 in magnitude, and tiny ones are floored so the running product
-    stays representable inside a block.
+    Within a block of steps the solution is closed-form with running products
+    and sums; blocks are chained one after another. Coefficients are bounded by
+    1 in magnitude, and tiny ones are floored so the running product stays
+    representable inside a block: blocks are as long as the smallest coefficient
+    allows while that product stays above 1e-250, and at least ``block`` steps.
     """
     k, n = a.shape
     a = np.where(np.abs(a) < 1e-8, np.copysign(1e-8, a), a)
+    if a.size:
+        smallest = float(np.min(np.abs(a)))
+        reach = n if smallest >= 1.0 else int(575.0 / -math.log(smallest))
+        block = max(block, min(n, reach))
     y = np.zeros((k, n + 1))
     prev = np.zeros(k)
     for start in range(0, n, block):

@@ -184,3 +184,21 @@ def test_return_quantiles_rank_error(spark, sf001):
         for q, v in zip((0.01, 0.05, 0.5, 0.95, 0.99), qs):
             rank = np.searchsorted(values, v, side="right")
             assert abs(rank - q * n) <= 0.01 * n + 1
+
+
+@pytest.mark.parametrize("low, high", [(0.9, 0.9999), (0.05, 0.3), (0.0, 1e-6), (0.0, 0.9999)])
+def test_linear_scan_matches_the_plain_recursion(low, high):
+    rng = np.random.default_rng(11)
+    k, n = 6, 2000
+    a = rng.uniform(low, high, (k, n)) * rng.choice([-1.0, 1.0], (k, n))
+    b = rng.normal(0.0, 0.01, (k, n))
+    y = kernels.linear_scan(a, b)
+    expected = np.zeros((k, n + 1))
+    for t in range(n):
+        expected[:, t + 1] = a[:, t] * expected[:, t] + b[:, t]
+    scale = np.max(np.abs(expected)) + 1e-300
+    if high <= 1e-6:
+        # Coefficients below 1e-8 are floored to 1e-8, which moves y by at most 1e-8 of its size.
+        assert np.max(np.abs(y - expected)) <= 2e-8 * scale
+    else:
+        assert np.max(np.abs(y - expected)) <= 1e-12 * scale
