@@ -82,22 +82,32 @@ def preprocess_row_counts(spark: SparkSession, root: str) -> DataFrame:
     return ops.ingest_row_counts(raw, ops.clean_bars(raw), stored)
 
 
-def current_features(spark: SparkSession, root: str) -> DataFrame:
-    """The feature table of the snapshots as they are now: built once, then read back.
-
-    It is stored under a digest of the snapshot files, so a changed snapshot
-    set gets a fresh build and an unchanged one is never rebuilt. Jobs that
-    need features read this compact table instead of deduplicating every raw
-    snapshot again, and their plans start from it rather than from the raw scan.
-    A marker written after the table tells a finished build from one that
-    stopped part way, which the next call rebuilds.
+def built_per_snapshot_state(spark: SparkSession, root: str, name: str, build) -> DataFrame:
+    """``build(snapshots)`` for the snapshots as they are now: computed once, then read back.
+
+    The result is stored by pair under a digest of the snapshot files, so a
+    changed snapshot set gets a fresh build and an unchanged one is never
+    rebuilt; jobs downstream read this compact table instead of deduplicating
+    every raw snapshot again. A marker written after the table tells a finished
+    build from one that stopped part way, which the next call rebuilds.
     """
     raw = snapshots(spark, root)
-    path = f"{store_root(spark, root)}/features_by_source/{source_digest(raw)}"
+    result = build(raw)
+    path = f"{store_root(spark, root)}/{name}_by_source/{source_digest(raw)}"
     if not is_directory(spark, f"{path}.done"):
-        write_features(ops.daily_features(raw), path)
+        sinks.overwrite_partitions(result, path, ["pair"], ["date"])
         spark.createDataFrame([(path,)], "table string").write.mode("overwrite").parquet(f"{path}.done")
-    return read_features(spark, path)
+    return spark.read.schema(result.schema).parquet(path).select(*result.columns)
+
+
+def current_features(spark: SparkSession, root: str) -> DataFrame:
+    """The feature table of all stored snapshots, built once per snapshot state."""
+    return built_per_snapshot_state(spark, root, "features", ops.daily_features)
+
+
+def current_clean_bars(spark: SparkSession, root: str) -> DataFrame:
+    """The clean daily bars of all stored snapshots, built once per snapshot state."""
+    return built_per_snapshot_state(spark, root, "clean_bars", ops.clean_bars)
 
 
 def features_as_of(spark: SparkSession, root: str, as_of: str = AS_OF) -> DataFrame:
@@ -155,17 +165,15 @@ def snapshot_inventory(spark: SparkSession, root: str) -> DataFrame:
 
 def ingest_row_counts(spark: SparkSession, root: str) -> DataFrame:
     """Per pair: raw rows, snapshots, clean bars and feature rows."""
-    raw = snapshots(spark, root)
-    clean = ops.clean_bars(raw)
-    feats = ops.drop_incomplete(ops.bar_features(clean))
-    return ops.ingest_row_counts(raw, clean, feats)
+    return ops.ingest_row_counts(snapshots(spark, root), current_clean_bars(spark, root),
+                                 current_features(spark, root))
 
 
 def series_summary(spark: SparkSession, root: str) -> DataFrame:
     """Each pair's clean history: date range, bars and bar-to-bar return mean and spread."""
-    return ops.series_summary(ops.clean_bars(snapshots(spark, root)))
+    return ops.series_summary(current_clean_bars(spark, root))
 
 
 def missing_weekdays(spark: SparkSession, root: str) -> DataFrame:
     """Weekdays inside each pair's clean history without a clean bar."""
-    return ops.missing_weekdays(ops.clean_bars(snapshots(spark, root)))
+    return ops.missing_weekdays(current_clean_bars(spark, root))

@@ -15,7 +15,6 @@ from pyspark.sql import types as T
 
 from quotecast.operators import arma
 from quotecast.operators import backtests as bt
-from quotecast.operators import bars as bar_ops
 from quotecast.operators import evaluation
 from quotecast.operators import forecasts as fc
 from quotecast.operators import registry as reg
@@ -52,7 +51,7 @@ class Run:
         return bar_plans.current_features(self.spark, self.root)
 
     def clean(self) -> DataFrame:
-        return bar_ops.clean_bars(self.snapshots)
+        return bar_plans.current_clean_bars(self.spark, self.root)
 
     def returns(self) -> DataFrame:
         return ser.calendar_log_returns(self.features())

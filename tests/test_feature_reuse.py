@@ -56,3 +56,11 @@ def test_a_new_snapshot_file_triggers_a_rebuild(spark, sf0001):
     expected = bars.daily_features(read_table(spark, root, "fx_daily_snapshots"))
     assert same_rows(after, expected)
     assert not same_rows(after, before)
+
+
+def test_reused_clean_bars_equal_a_fresh_build(spark, odd):
+    fresh = bars.clean_bars(read_table(spark, odd, "fx_daily_snapshots"))
+    stored = bar_plans.current_clean_bars(spark, odd)
+    assert stored.columns == fresh.columns
+    assert stored.count() == fresh.count()
+    assert stored.exceptAll(fresh).isEmpty() and fresh.exceptAll(stored).isEmpty()
