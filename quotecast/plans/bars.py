@@ -82,32 +82,34 @@ def preprocess_row_counts(spark: SparkSession, root: str) -> DataFrame:
     return ops.ingest_row_counts(raw, ops.clean_bars(raw), stored)
 
 
-def built_per_snapshot_state(spark: SparkSession, root: str, name: str, build) -> DataFrame:
+def built_per_snapshot_state(spark: SparkSession, root: str, name: str, build,
+                             digest: str | None = None) -> DataFrame:
     """``build(snapshots)`` for the snapshots as they are now: computed once, then read back.
 
     The result is stored by pair under a digest of the snapshot files, so a
     changed snapshot set gets a fresh build and an unchanged one is never
     rebuilt; jobs downstream read this compact table instead of deduplicating
     every raw snapshot again. A marker written after the table tells a finished
-    build from one that stopped part way, which the next call rebuilds.
+    build from one that stopped part way, which the next call rebuilds. A
+    caller that already holds the snapshots' ``source_digest`` passes it.
     """
     raw = snapshots(spark, root)
     result = build(raw)
-    path = f"{store_root(spark, root)}/{name}_by_source/{source_digest(raw)}"
+    path = f"{store_root(spark, root)}/{name}_by_source/{digest or source_digest(raw)}"
     if not is_directory(spark, f"{path}.done"):
         sinks.overwrite_partitions(result, path, ["pair"], ["date"])
         spark.createDataFrame([(path,)], "table string").write.mode("overwrite").parquet(f"{path}.done")
     return spark.read.schema(result.schema).parquet(path).select(*result.columns)
 
 
-def current_features(spark: SparkSession, root: str) -> DataFrame:
+def current_features(spark: SparkSession, root: str, digest: str | None = None) -> DataFrame:
     """The feature table of all stored snapshots, built once per snapshot state."""
-    return built_per_snapshot_state(spark, root, "features", ops.daily_features)
+    return built_per_snapshot_state(spark, root, "features", ops.daily_features, digest)
 
 
-def current_clean_bars(spark: SparkSession, root: str) -> DataFrame:
+def current_clean_bars(spark: SparkSession, root: str, digest: str | None = None) -> DataFrame:
     """The clean daily bars of all stored snapshots, built once per snapshot state."""
-    return built_per_snapshot_state(spark, root, "clean_bars", ops.clean_bars)
+    return built_per_snapshot_state(spark, root, "clean_bars", ops.clean_bars, digest)
 
 
 def features_as_of(spark: SparkSession, root: str, as_of: str = AS_OF) -> DataFrame:

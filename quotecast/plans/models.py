@@ -24,9 +24,9 @@ from quotecast.operators import series as ser
 from quotecast.functions.parsing import utc_date
 from quotecast.plans import bars as bar_plans
 from quotecast.schemas import FORECASTS, MODEL_VERSIONS, REPORT, SELECTIONS, STORED_BACKTESTS
-from quotecast.session import latest_ingest_run, run_timestamp, store_root
+from quotecast.session import end_of_ingest_day, run_timestamp, store_root
 from quotecast.sources import sinks
-from quotecast.sources.tables import read_table
+from quotecast.sources.tables import read_table, source_digest, source_digest_and_max
 
 TRAIN_YEARS = 5
 ARMA_ORDER = (1, 0, 1)
@@ -42,16 +42,28 @@ class Run:
         self.root = root
         self.store = store_root(spark, root)
         self.snapshots = read_table(spark, root, "fx_daily_snapshots")
-        self.run_ts = run_timestamp(run_ts) if run_ts is not None else latest_ingest_run(self.snapshots)
+        self._digest = None
+        if run_ts is not None:
+            self.run_ts = run_timestamp(run_ts)
+        else:
+            self._digest, newest = source_digest_and_max(self.snapshots, "ingest_date")
+            self.run_ts = end_of_ingest_day(newest)
+
+    @property
+    def digest(self) -> str:
+        """Digest of the stored snapshot files, which keys the tables built from them."""
+        if self._digest is None:
+            self._digest = source_digest(read_table(self.spark, self.root, "fx_daily_snapshots"))
+        return self._digest
 
     def table(self, name: str) -> DataFrame:
         return read_table(self.spark, self.root, name)
 
     def features(self) -> DataFrame:
-        return bar_plans.current_features(self.spark, self.root)
+        return bar_plans.current_features(self.spark, self.root, self.digest)
 
     def clean(self) -> DataFrame:
-        return bar_plans.current_clean_bars(self.spark, self.root)
+        return bar_plans.current_clean_bars(self.spark, self.root, self.digest)
 
     def returns(self) -> DataFrame:
         return ser.calendar_log_returns(self.features())

@@ -80,7 +80,12 @@ def latest_ingest_run(snapshots: DataFrame) -> datetime:
     aggregated value reaches the driver.
     """
     row = snapshots.agg(F.max("ingest_date").alias("d")).first()
-    if row is None or row["d"] is None:
+    return end_of_ingest_day(None if row is None else row["d"])
+
+
+def end_of_ingest_day(ingest_date: str | None) -> datetime:
+    """The last second of an ingest day written YYYY-MM-DD; the epoch when there is none."""
+    if ingest_date is None:
         return datetime(1970, 1, 1, tzinfo=timezone.utc)
-    day = datetime.strptime(row["d"], "%Y-%m-%d").replace(tzinfo=timezone.utc)
+    day = datetime.strptime(ingest_date, "%Y-%m-%d").replace(tzinfo=timezone.utc)
     return day.replace(hour=23, minute=59, second=59)
