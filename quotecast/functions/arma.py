@@ -84,12 +84,16 @@ def linear_scan(a: np.ndarray, b: np.ndarray, block: int = 32) -> np.ndarray:
     allows while that product stays above 1e-250, and at least ``block`` steps.
     """
     k, n = a.shape
-    a = np.where(np.abs(a) < 1e-8, np.copysign(1e-8, a), a)
     if a.size:
-        smallest = float(np.min(np.abs(a)))
+        magnitude = np.abs(a)
+        smallest = float(magnitude.min())
+        if smallest < 1e-8:
+            a = np.where(magnitude < 1e-8, np.copysign(1e-8, a), a)
+            smallest = 1e-8
         reach = n if smallest >= 1.0 else int(575.0 / -math.log(smallest))
         block = max(block, min(n, reach))
-    y = np.zeros((k, n + 1))
+    y = np.empty((k, n + 1))
+    y[:, 0] = 0.0
     prev = np.zeros(k)
     for start in range(0, n, block):
         stop = min(start + block, n)
