@@ -204,37 +204,53 @@ def _profile_ridge(x: np.ndarray, phi: np.ndarray, excess: np.ndarray) -> np.nda
     return ll
 
 
-def refine(x: np.ndarray, phi: float, excess: float, steps: tuple[float, float], width: int = 7,
-           shrink: float = 3.0, tol: float = 1e-7, max_iter: int = 300):
-    """Climb to a local maximum in (phi, s) with grids centred on the best point so far.
-
-    A grid whose best point lies on its edge is moved there and widened (the
-    maximum lies further out); otherwise it shrinks around its best point until
-    both steps are below ``tol``. Points outside the square are clipped onto
-    its boundary.
+def refine(x: np.ndarray, starts: list[tuple[float, float, float, float]], width: int = 7,
+           shrink: float = 3.0, tol: float = 1e-7, max_iter: int = 300) -> list[tuple[float, float, float]]:
+    """Climb from each start to a local maximum in (phi, s) with grids centred on its best point so far.
+
+    ``starts`` holds ``(phi, s, phi step, s step)`` per start; the result holds
+    ``(phi, theta, loglik)`` per start, in the same order. A grid whose best
+    point lies on its edge is moved there and widened (the maximum lies further
+    out); otherwise it shrinks around its best point until both steps are below
+    ``tol``. Points outside the square are clipped onto its boundary. Starts
+    climb independently, but the grids of all starts still climbing are
+    evaluated in one likelihood call per round.
     """
     offsets = np.arange(width) - width // 2
     half = width // 2
-    hp, hs = steps
-    best_ll = _profile_ridge(x, np.array([phi]), np.array([excess]))[0]
-    for _ in range(max_iter):
-        if max(hp, hs) <= tol:
+    size = width * width
+    phi = np.array([st[0] for st in starts], dtype=float)
+    excess = np.array([st[1] for st in starts], dtype=float)
+    hp = np.array([st[2] for st in starts], dtype=float)
+    hs = np.array([st[3] for st in starts], dtype=float)
+    best = _profile_ridge(x, phi.copy(), excess.copy())
+    rounds = np.zeros(len(starts), dtype=np.int64)
+    while True:
+        active = np.flatnonzero((np.maximum(hp, hs) > tol) & (rounds < max_iter))
+        if active.size == 0:
             break
-        pg = np.clip(phi + hp * offsets[:, None], -BOUND, BOUND)
-        sg = excess + hs * offsets[None, :]
-        pg, sg = (a.ravel() for a in np.broadcast_arrays(pg, sg))
-        sg = np.clip(sg, pg - BOUND, pg + BOUND)
-        ll = _profile_ridge(x, pg, sg)
-        i = int(np.argmax(ll))
-        if ll[i] > best_ll:
-            best_ll = ll[i]
-            on_edge = (abs(pg[i] - phi) >= hp * half * (1 - 1e-9)) or (abs(sg[i] - excess) >= hs * half * (1 - 1e-9))
-            phi, excess = float(pg[i]), float(sg[i])
-            if on_edge:
-                hp, hs = 2.0 * hp, 2.0 * hs
-                continue
-        hp, hs = hp / shrink, hs / shrink
-    return phi, excess - phi, best_ll
+        grids = []
+        for j in active:
+            pg = np.clip(phi[j] + hp[j] * offsets[:, None], -BOUND, BOUND)
+            sg = excess[j] + hs[j] * offsets[None, :]
+            pg, sg = (a.ravel() for a in np.broadcast_arrays(pg, sg))
+            grids.append((pg, np.clip(sg, pg - BOUND, pg + BOUND)))
+        ll = _profile_ridge(x, np.concatenate([g[0] for g in grids]), np.concatenate([g[1] for g in grids]))
+        for slot, j in enumerate(active):
+            rounds[j] += 1
+            pg, sg = grids[slot]
+            part = ll[slot * size:(slot + 1) * size]
+            i = int(np.argmax(part))
+            if part[i] > best[j]:
+                best[j] = part[i]
+                on_edge = (abs(pg[i] - phi[j]) >= hp[j] * half * (1 - 1e-9)) or (
+                    abs(sg[i] - excess[j]) >= hs[j] * half * (1 - 1e-9))
+                phi[j], excess[j] = pg[i], sg[i]
+                if on_edge:
+                    hp[j], hs[j] = 2.0 * hp[j], 2.0 * hs[j]
+                    continue
+            hp[j], hs[j] = hp[j] / shrink, hs[j] / shrink
+    return [(float(phi[j]), float(excess[j] - phi[j]), float(best[j])) for j in range(len(starts))]
 
 
 def search_axes() -> tuple[np.ndarray, np.ndarray]:
@@ -281,11 +297,11 @@ def fit_arma11(x, starts: int = 3, margin: float = 10.0, tol: float = 1e-7) -> d
     peak_ll = ll[peaks[:, 0], peaks[:, 1]]
     order = np.argsort(-peak_ll)[:starts]
     order = order[peak_ll[order] >= peak_ll[order[0]] - margin]
+    climbs = [(float(phi_axis[i]), float(s_axis[j]),
+               0.5 * max(np.diff(phi_axis[max(i - 1, 0):i + 2]).min(), 1e-5),
+               0.5 * max(np.diff(s_axis[max(j - 1, 0):j + 2]).min(), 1e-5)) for i, j in peaks[order]]
     best = None
-    for i, j in peaks[order]:
-        hp = 0.5 * max(np.diff(phi_axis[max(i - 1, 0):i + 2]).min(), 1e-5)
-        hs = 0.5 * max(np.diff(s_axis[max(j - 1, 0):j + 2]).min(), 1e-5)
-        phi, theta, value = refine(x, float(phi_axis[i]), float(s_axis[j]), (hp, hs), tol=tol)
+    for phi, theta, value in refine(x, climbs, tol=tol):
         if best is None or value > best[2]:
             best = (phi, theta, value)
     if best is None or not np.isfinite(best[2]):
