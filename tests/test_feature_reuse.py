@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 
 from quotecast.operators import bars
 from quotecast.plans import bars as bar_plans
-from quotecast.session import store_root
-from quotecast.sources.tables import read_table, source_digest
+from quotecast.session import end_of_ingest_day, latest_ingest_run, store_root
+from quotecast.sources.tables import read_table, source_digest, source_digest_and_max
 
 
 def same_rows(a, b) -> bool:
@@ -64,3 +64,11 @@ def test_reused_clean_bars_equal_a_fresh_build(spark, odd):
     assert stored.columns == fresh.columns
     assert stored.count() == fresh.count()
     assert stored.exceptAll(fresh).isEmpty() and fresh.exceptAll(stored).isEmpty()
+
+
+def test_one_scan_gives_the_digest_and_the_newest_snapshot(spark, odd):
+    raw = read_table(spark, odd, "fx_daily_snapshots")
+    digest, newest = source_digest_and_max(raw, "ingest_date")
+    assert digest == source_digest(raw)
+    assert newest == raw.agg(F.max("ingest_date")).first()[0]
+    assert end_of_ingest_day(newest) == latest_ingest_run(raw)
