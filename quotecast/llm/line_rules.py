@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 SPACES = " \t\n\x0b\x0c\r"
 SYMBOLS = "#*$%&|<>"
+MARKS = "!#*$%&|<>{}=~^\\"
 REPEAT_WINDOW = 5
 MOST_LOST = 0.5
 
@@ -26,22 +27,18 @@ BOILERPLATE = (
 def line_fails(line: Column) -> Column:
     """Whether a line should go.
 
-    Punctuation: more than one mark of emphasis or markup for every two words. Navigation: items
-    between bars, arrows or bullets, or a fragment under 3 words that ends no sentence.
-    Boilerplate: a known phrase in a line of at most 40 words. Blank lines never fail.
+    Punctuation: more than one mark of emphasis or markup for every two words. Navigation: two or
+    more bars with few words between them, or a fragment under 3 words that ends no sentence.
+    Boilerplate: a known phrase in a line of at most 40 words. Blank lines never fail. The cheap
+    tests come first, so that most lines are passed over only twice.
     """
-    text = F.trim(F.translate(line, SPACES, " " * len(SPACES)))
-    words = F.length(F.regexp_replace(text, "[^ ]+ *", "w"))
-    marks = F.length(text) - F.length(F.translate(text, "!#*$%&|<>{}=~^\\", ""))
-    bars = F.length(text) - F.length(F.translate(text, "|»›•→", ""))
-    lower = F.lower(text)
-    phrase = F.lit(False)
-    for x in BOILERPLATE:
-        phrase = phrase | F.contains(lower, F.lit(x))
-    return (text != "") & (
-        (2 * marks > words) | (bars >= 2) & (bars * 6 > words)
-        | (words < 3) & ~F.rlike(text, F.lit("[.!?:;…。！？][\"'”’»)]*$"))
-        | (words <= 40) & phrase)
+    size = F.length(line)
+    words = size - F.length(F.translate(line, " ", "")) + 1
+    marks = size - F.length(F.translate(line, MARKS, ""))
+    bars = size - F.length(F.translate(line, "|", ""))
+    ends = F.rlike(line, F.lit("[.!?:;…。！？][\"'”’»)]*\\s*$|^\\s*$"))
+    phrase = F.rlike(line, F.lit("(?i)" + "|".join(BOILERPLATE)))
+    return (2 * marks > words) | F.contains(line, F.lit("|")) & (bars >= 2) & (6 * bars > words) | (words < 3) & ~ends | (words <= 40) & phrase
 
 
 def clean_lines(documents: DataFrame, text: str = "text") -> DataFrame:
@@ -60,11 +57,16 @@ def clean_lines(documents: DataFrame, text: str = "text") -> DataFrame:
     rows = documents.select(F.struct("*").alias("_row"), F.coalesce(F.col(text), F.lit("")).alias("_text"))
     body = F.col("_text")
     spaced = F.translate(body, SPACES, " " * len(SPACES))
-    rows = rows.withColumns({"_words": F.array_remove(F.split(spaced, " "), ""), "_lines": F.split(body, "\n")})
-    rows = rows.withColumn("_bits", F.length(F.bin(F.size("_words"))))
-    windows = F.transform(F.sequence(F.lit(1), F.size("_words") - (REPEAT_WINDOW - 1)), lambda i: F.call_function(
-        "shiftleft", F.xxhash64(F.slice("_words", i, REPEAT_WINDOW)), F.col("_bits")).bitwiseOR(i.cast("bigint")))
-    rows = rows.withColumn("_windows", F.when(F.size("_words") >= REPEAT_WINDOW, F.sort_array(windows)).otherwise(F.array().cast("array<bigint>")))
+    rows = rows.withColumns({
+        "_hashes": F.transform(F.array_remove(F.split(spaced, " "), ""), lambda x: F.xxhash64(x)), "_lines": F.split(body, "\n")})
+    after = [F.lit(i) for i in range(1, REPEAT_WINDOW)]
+    windows = F.transform("_hashes", lambda x, i: F.xxhash64(x, *[F.get("_hashes", i + j) for j in after]))
+    rows = rows.withColumns({
+        "_size": F.size("_hashes"), "_codes": F.slice(windows, F.lit(1), F.greatest(F.size("_hashes") - (REPEAT_WINDOW - 1), F.lit(0)))})
+    rows = rows.withColumn("_bits", F.length(F.bin("_size")))
+    placed = F.transform("_codes", lambda x, i: F.call_function("shiftleft", x, F.col("_bits")).bitwiseOR(i.cast("bigint")))
+    repeats = F.size(F.array_distinct("_codes")) < F.size("_codes")
+    rows = rows.withColumn("_windows", F.when(repeats, F.sort_array(placed)).otherwise(F.array().cast("array<bigint>")))
     code = lambda x: F.call_function("shiftright", x, F.col("_bits"))
     again = F.filter("_windows", lambda x, i: F.coalesce(code(x) == code(F.get("_windows", i - 1)), F.lit(False)) | F.coalesce(code(x) == code(F.get("_windows", i + 1)), F.lit(False)))
     place = lambda x: x.bitwiseAND(F.call_function("shiftleft", F.lit(1).cast("bigint"), F.col("_bits")) - 1)
@@ -75,7 +77,7 @@ def clean_lines(documents: DataFrame, text: str = "text") -> DataFrame:
     kept_lines = F.filter("_lines", lambda x: ~line_fails(x))
     count = lambda x: x.cast("bigint")
     rows = rows.withColumns({
-        "n_words": count(F.size("_words")), "word_chars": count(F.length(F.translate(body, SPACES, ""))),
+        "n_words": count(F.col("_size")), "word_chars": count(F.length(F.translate(body, SPACES, ""))),
         "n_symbols": count(F.length(body) - F.length(F.translate(body, SYMBOLS, ""))),
         "n_repeat_words": covered, "_worded": worded, "cleaned": F.array_join(kept_lines, "\n"),
     })
