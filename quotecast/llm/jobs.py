@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quotecast.llm import byte_bpe, decontamination, language_id, line_rules
+from quotecast.llm import byte_bpe, decontamination, language_id, line_rules, near_dedup
 
 
 def read(spark: SparkSession, root: str, table: str) -> DataFrame:
@@ -45,3 +45,8 @@ def byte_bpe_round_trip(spark: SparkSession, root: str) -> DataFrame:
     """Digests of every document's token ids and of the bytes they decode to."""
     ranks = byte_bpe.read_ranks(tokenizer_file("byte_bpe_50k.tiktoken"))
     return byte_bpe.round_trip_digests(read(spark, root, "documents"), ranks)
+
+
+def near_duplicate_classes(spark: SparkSession, root: str) -> DataFrame:
+    """Class of near-duplicates of every document."""
+    return near_dedup.near_duplicates(read(spark, root, "documents"))
