@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quotecast.llm import byte_bpe, decontamination, language_id, line_rules, near_dedup
+from quotecast.llm import byte_bpe, decontamination, language_id, line_dedup, line_rules, near_dedup
 
 
 def read(spark: SparkSession, root: str, table: str) -> DataFrame:
@@ -50,3 +50,9 @@ def byte_bpe_round_trip(spark: SparkSession, root: str) -> DataFrame:
 def near_duplicate_classes(spark: SparkSession, root: str) -> DataFrame:
     """Class of near-duplicates of every document."""
     return near_dedup.near_duplicates(read(spark, root, "documents"))
+
+
+def line_dedup_documents(spark: SparkSession, root: str) -> DataFrame:
+    """What fuzzy line deduplication leaves of every document."""
+    cut = line_dedup.drop_repeated_lines(read(spark, root, "documents").select("doc_id", "text"))
+    return cut.select("doc_id", F.size("removed").cast("bigint").alias("n_removed"), "removed", F.sha2("text", 256).alias("kept_sha256"))
