@@ -16,6 +16,7 @@ import pyarrow as pa
 import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, IntegerType, StructField, StructType
 
 #: Split pattern that belongs to the rank files.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -59,7 +60,6 @@ def encode_documents(documents: DataFrame, ranks: dict[bytes, int], pattern: str
     """
     shared = documents.sparkSession.sparkContext.broadcast(ranks)
     kept = documents.drop("tokens")
-    schema = kept.schema
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         coder = encoder(shared.value, pattern)
@@ -70,7 +70,7 @@ def encode_documents(documents: DataFrame, ranks: dict[bytes, int], pattern: str
                 rows = batch.slice(start, 256)
                 yield pa.RecordBatch.from_arrays([*rows.columns, pa.array(ids, pa.list_(pa.int32()))], [*rows.schema.names, "tokens"])
 
-    return kept.mapInArrow(run, type(schema)([*schema.fields]).add("tokens", "array<int>"))
+    return kept.mapInArrow(run, StructType([*kept.schema.fields, StructField("tokens", ArrayType(IntegerType()))]))
 
 
 def decode_documents(encoded: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
@@ -84,7 +84,7 @@ def decode_documents(encoded: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
             out = [coder.decode_bytes(x or []) for x in batch.column("tokens").to_pylist()]
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(out, pa.binary())], [*batch.schema.names, "decoded"])
 
-    return kept.mapInArrow(run, type(kept.schema)([*kept.schema.fields]).add("decoded", "binary"))
+    return kept.mapInArrow(run, StructType([*kept.schema.fields, StructField("decoded", BinaryType())]))
 
 
 def round_trip_digests(documents: DataFrame, ranks: dict[bytes, int], pattern: str = PATTERN) -> DataFrame:

@@ -16,6 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from quotecast.llm.tables import drop_rows, text_hash
 from quotecast.llm.words import WordHasher, ascii_words, grams, pieces
 
 WINDOW = 10
@@ -118,8 +119,8 @@ def shared_words(a: str, b: str) -> F.Column:
 def find_contamination(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     """Find the words of each document that lie in a window of a benchmark item.
 
-    Returns one row per row of ``documents``: doc_id, n_words, spans (sorted, merged-on-count
-    word ranges ``[start, end)``), n_hit (words inside any span) and items (sorted distinct
+    Returns one row per row of ``documents``: doc_id, text_hash, n_words, spans (sorted
+    word ranges ``[start, end)``, which may overlap), n_hit (words inside any span) and items (sorted distinct
     item_ids as strings). A window is 10 consecutive words of an item; an item of 1 to 9 words is
     one window. Null and wordless texts have no words and no hits; rows with a repeated or null
     doc_id keep rows of their own; an empty benchmark hits nothing. Extra columns are ignored.
@@ -142,22 +143,27 @@ def find_contamination(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield from fingerprints(short, shared.value, False)(batches)
 
-    numbered = documents.select(F.monotonically_increasing_id().alias("row"), F.col("doc_id").cast("bigint").alias("doc_id"), "text")
-    scanned = numbered.mapInArrow(scan, f"row bigint, doc_id bigint, n_words bigint, prints {PRINTS_DDL}")
+    numbered = documents.select(F.monotonically_increasing_id().alias("row"), F.col("doc_id").cast("bigint").alias("doc_id"), text_hash().alias("text_hash"), "text")
+    scanned = numbered.mapInArrow(scan, f"row bigint, doc_id bigint, text_hash bigint, n_words bigint, prints {PRINTS_DDL}")
     if sum(row["n"] for row in slots) <= BROADCAST_CONTEXTS:
         prints = F.broadcast(prints)
-    matched = (scanned.select("row", "doc_id", "n_words", F.explode_outer("prints").alias("p"))
-               .select("row", "doc_id", "n_words", "p.*")
+    matched = (scanned.select("row", "doc_id", "text_hash", "n_words", F.explode_outer("prints").alias("p"))
+               .select("row", "doc_id", "text_hash", "n_words", "p.*")
                .join(prints, ["need", "key"], "left")
                .withColumns({"left": shared_words("before", "item_before"), "right": shared_words("after", "item_after")})
                .withColumn("hit", F.coalesce(F.col("left") + F.col("right") >= F.col("need"), F.lit(False)))
-               .select("row", "doc_id", "n_words", F.when(F.col("hit"), F.transform("at", lambda at: F.struct(
+               .select("row", "doc_id", "text_hash", "n_words", F.when(F.col("hit"), F.transform("at", lambda at: F.struct(
                    (at - F.col("left")).alias("start"), (at + F.col("right")).alias("end")))).alias("spans"),
                    F.when(F.col("hit"), F.col("items")).alias("items")))
     covered = F.aggregate("spans", F.struct(F.lit(0).cast("bigint").alias("n"), F.lit(0).cast("bigint").alias("end")), lambda a, s: F.struct(
         (a["n"] + F.greatest(F.lit(0), s["end"] - F.greatest(s["start"], a["end"]))).alias("n"), F.greatest(a["end"], s["end"]).alias("end")))
     return (matched.groupBy("row").agg(
-                F.first("doc_id").alias("doc_id"), F.first("n_words").alias("n_words"),
+                F.first("doc_id").alias("doc_id"), F.first("text_hash").alias("text_hash"), F.first("n_words").alias("n_words"),
                 F.array_sort(F.array_distinct(F.flatten(F.collect_set("spans")))).alias("spans"),
                 F.array_sort(F.array_distinct(F.flatten(F.collect_set("items")))).alias("items"))
-            .select("doc_id", "n_words", "spans", covered["n"].alias("n_hit"), "items"))
+            .select("doc_id", "text_hash", "n_words", "spans", covered["n"].alias("n_hit"), "items"))
+
+
+def drop_contaminated(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
+    """Documents that share no window with the benchmark; columns and texts stay as they are."""
+    return drop_rows(documents, find_contamination(documents, benchmark).where("n_hit > 0"))

@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quotecast.llm import byte_bpe, decontamination, language_id, line_dedup, line_rules, near_dedup
+from quotecast.llm import byte_bpe, decontamination, language_id, line_dedup, line_rules, near_dedup, toxicity
 
 
 def read(spark: SparkSession, root: str, table: str) -> DataFrame:
@@ -49,10 +49,23 @@ def byte_bpe_round_trip(spark: SparkSession, root: str) -> DataFrame:
 
 def near_duplicate_classes(spark: SparkSession, root: str) -> DataFrame:
     """Class of near-duplicates of every document."""
-    return near_dedup.near_duplicates(read(spark, root, "documents"))
+    return near_dedup.near_duplicates(read(spark, root, "documents")).select("doc_id", "class_id")
 
 
 def line_dedup_documents(spark: SparkSession, root: str) -> DataFrame:
     """What fuzzy line deduplication leaves of every document."""
     cut = line_dedup.drop_repeated_lines(read(spark, root, "documents").select("doc_id", "text"))
     return cut.select("doc_id", F.size("removed").cast("bigint").alias("n_removed"), "removed", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def toxicity_chain(labels: DataFrame, documents: DataFrame) -> toxicity.Chain:
+    """Chain that predicts low quality first and toxicity second, from a bounded sample of labelled documents."""
+    sample = toxicity.sample_labels(labels.select("doc_id", (1 - F.col("quality")).alias("low_quality"), "toxic"))
+    return toxicity.train(documents.select("doc_id", "text").join(sample, "doc_id"), ["low_quality", "toxic"])
+
+
+def toxic_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Probabilities of low quality and toxicity of every document, and the verdict."""
+    documents = read(spark, root, "documents").select("doc_id", "text")
+    scored = toxicity.score(documents, toxicity_chain(read(spark, root, "labels"), documents))
+    return scored.select("doc_id", "p_low_quality", "p_toxic", (F.col("p_toxic") >= 0.5).alias("toxic"))

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quotecast.llm.linkage import group
-from quotecast.llm.tables import small, stored
+from quotecast.llm.tables import drop_rows, small, stored, text_hash
 from quotecast.llm.words import WordHasher, ascii_words, grams, pieces
 
 SHINGLE = 5
@@ -120,13 +120,14 @@ class WeightedSampler:
 def near_duplicates(documents: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
     """Give every document the class of near-duplicates that it belongs to.
 
-    Returns one row (doc_id, class_id) per row of ``documents``; class_id is the least doc_id of the class.
+    Returns one row (doc_id, text_hash, class_id, first) per row of ``documents``; class_id is the least
+    doc_id of the class and ``first`` marks the document that has it.
     Two texts are near when their weighted Jaccard similarity is at least ``similarity``; a class joins all
     that are linked through others. Equal texts are always in one class. Documents without a word (null
     and empty texts too) are classes of their own.
     """
     spark = documents.sparkSession
-    texts = documents.select(F.col("doc_id").cast("bigint").alias("doc_id"), F.md5("text").alias("node"), "text")
+    texts = documents.select(F.col("doc_id").cast("bigint").alias("doc_id"), text_hash().alias("text_hash"), F.md5("text").alias("node"), "text")
     rarity = spark.sparkContext.broadcast(document_frequencies(texts.select("text")))
 
     def draw(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -139,9 +140,9 @@ def near_duplicates(documents: DataFrame, similarity: float = SIMILARITY) -> Dat
                 ends = np.zeros(rows.num_rows + 1, np.int32)
                 ends[worded + 1] = BANDS
                 lists = pa.ListArray.from_arrays(pa.array(np.cumsum(ends, dtype=np.int32)), pa.array(keys.view(np.int64).ravel()))
-                yield pa.RecordBatch.from_arrays([rows.column("doc_id"), rows.column("node"), lists], ["doc_id", "node", "bands"])
+                yield pa.RecordBatch.from_arrays([*rows.columns[:3], lists], ["doc_id", "text_hash", "node", "bands"])
 
-    drawn = stored(texts.mapInArrow(draw, "doc_id bigint, node string, bands array<bigint>"))
+    drawn = stored(texts.mapInArrow(draw, "doc_id bigint, text_hash bigint, node string, bands array<bigint>"))
     nodes = drawn.where(F.size("bands") > 0).dropDuplicates(["node"])
     keys = stored(nodes.select("node", F.explode("bands").alias("key")))
     crowded = keys.groupBy("key").agg(F.count("*").alias("n")).where("n > 1").select("key")
@@ -178,7 +179,24 @@ def near_duplicates(documents: DataFrame, similarity: float = SIMILARITY) -> Dat
         return pairs.mapInArrow(compare, "a string, b string")
 
     parts = group(keys, verify)
-    rows = drawn.select("doc_id", F.when(F.size("bands") > 0, F.col("node")).alias("node")).join(parts, "node", "left")
-    rows = rows.select("doc_id", F.coalesce("part", "node").alias("part"))
-    classes = rows.where("part is not null").groupBy("part").agg(F.min("doc_id").alias("class_id"), F.count("*").alias("n")).where("n > 1").select("part", "class_id")
-    return rows.join(classes, "part", "left").select("doc_id", F.coalesce("class_id", "doc_id").alias("class_id"))
+    worded = F.size("bands") > 0
+    rows = drawn.select("doc_id", "text_hash", F.when(worded, F.col("node")).alias("node")).join(parts, "node", "left")
+    rows = rows.select("doc_id", "text_hash", F.coalesce("part", "node").alias("part"))
+    place = F.struct("doc_id", "text_hash")
+    classes = (rows.where("part is not null").groupBy("part").agg(F.min(place).alias("first"), F.min("doc_id").alias("class_id"), F.count("*").alias("n"))
+               .where("n > 1").drop("n"))
+    return rows.join(classes, "part", "left").select(
+        "doc_id", "text_hash", F.coalesce("class_id", "doc_id").alias("class_id"), F.coalesce(place == F.col("first"), F.lit(True)).alias("first"))
+
+
+def drop_near_duplicates(documents: DataFrame) -> DataFrame:
+    """One document of each class, the one with the least doc_id; columns and texts stay as they are.
+
+    Of rows repeated with the same doc_id and text one stays, unless they hold no word.
+    """
+    classes = stored(near_duplicates(documents))
+    left = drop_rows(documents, classes.where("not first"))
+    repeated = classes.where("first and class_id is not null").groupBy("doc_id", "text_hash").agg(F.count("*").alias("n")).where("n > 1")
+    if repeated.isEmpty():
+        return left
+    return left.dropDuplicates(["doc_id", "text"])

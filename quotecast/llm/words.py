@@ -72,9 +72,14 @@ class WordHasher:
         ends = np.flatnonzero(inside & (~after | edge[1:])) + 1
         sums = np.zeros(len(data) + 1, np.uint64)
         np.cumsum(mapped * self.powers[:len(data)], out=sums[1:])
-        hashes = mix((sums[ends] - sums[starts]) * self.inverses[starts])
+        self.sums = sums
+        hashes = self.spans(starts, ends)
         return mapped, starts, ends, hashes, np.searchsorted(starts, offsets)
 
+    def spans(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        """Hashes of byte ranges of the texts hashed last."""
+        return mix((self.sums[ends] - self.sums[starts]) * self.inverses[starts])
+
 
 def grams(hashes: np.ndarray, k: int) -> np.ndarray:
     """Hash of the k words from each position on (as if all texts were one)."""
