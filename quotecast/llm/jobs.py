@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quotecast.llm import byte_bpe, decontamination, language_id, line_dedup, line_rules, near_dedup, toxicity
+from quotecast.llm import byte_bpe, decontamination, language_id, line_dedup, line_rules, near_dedup, token_store, toxicity
+from quotecast.session import checkpoint_root
 
 
 def read(spark: SparkSession, root: str, table: str) -> DataFrame:
@@ -69,3 +71,10 @@ def toxic_documents(spark: SparkSession, root: str) -> DataFrame:
     documents = read(spark, root, "documents").select("doc_id", "text")
     scored = toxicity.score(documents, toxicity_chain(read(spark, root, "labels"), documents))
     return scored.select("doc_id", "p_low_quality", "p_toxic", (F.col("p_toxic") >= 0.5).alias("toxic"))
+
+
+def token_store_round_trip(spark: SparkSession, root: str) -> DataFrame:
+    """Write every document's token ids to a grammar-compressed store and return what is read back."""
+    path = f"{checkpoint_root(spark)}/token-stores/{uuid.uuid4().hex}"
+    token_store.write_tokens(read(spark, root, "documents"), tokenizer_file("word_bpe_49k.json"), path)
+    return token_store.read_tokens(spark, path).select("doc_id", "start", "n_tokens", "ids_crc32")

@@ -13,7 +13,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quotecast.llm.tables import stored
+from quotecast.llm.tables import small, stored
 
 PIVOT_ROUNDS = 2
 
@@ -35,13 +35,17 @@ def components(edges: DataFrame) -> DataFrame:
             return labels
 
 
-def group(keys: DataFrame, verify: Callable[[DataFrame], DataFrame]) -> DataFrame:
-    """Group the nodes of keys (node, key); ``verify`` keeps the pairs (a, b) that are similar.
+def crowded(keys: DataFrame) -> DataFrame:
+    """Store the rows of keys (node, key) whose key has at least two nodes."""
+    ends = keys.groupBy("key").agg(F.min("node").alias("lo"), F.max("node").alias("hi"))
+    return stored(keys.join(small(stored(ends.where("lo != hi").select("key"))), "key").distinct())
 
-    Returns (node, part) for the nodes that have a partner. Keys and nodes may repeat.
+
+def group(shared: DataFrame, verify: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Group the nodes of crowded keys (node, key); ``verify`` keeps the pairs (a, b) that are similar.
+
+    Returns (node, part) for the nodes that have a partner.
     """
-    shared = keys.distinct()
-    shared = stored(shared.join(shared.groupBy("key").agg(F.count("*").alias("n")).where("n > 1").select("key"), "key"))
     links = None
     labels = None
     for turn in range(PIVOT_ROUNDS + 1):

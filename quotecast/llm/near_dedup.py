@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quotecast.llm.linkage import group
+from quotecast.llm.linkage import crowded, group
 from quotecast.llm.tables import drop_rows, small, stored, text_hash
 from quotecast.llm.words import WordHasher, ascii_words, grams, pieces
 
@@ -144,9 +144,8 @@ def near_duplicates(documents: DataFrame, similarity: float = SIMILARITY) -> Dat
 
     drawn = stored(texts.mapInArrow(draw, "doc_id bigint, text_hash bigint, node string, bands array<bigint>"))
     nodes = drawn.where(F.size("bands") > 0).dropDuplicates(["node"])
-    keys = stored(nodes.select("node", F.explode("bands").alias("key")))
-    crowded = keys.groupBy("key").agg(F.count("*").alias("n")).where("n > 1").select("key")
-    candidates = small(stored(keys.join(crowded, "key").select("node").distinct()))
+    keys = crowded(nodes.select("node", F.explode("bands").alias("key")))
+    candidates = small(stored(keys.select("node").distinct()))
 
     def weigh(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hasher = WordHasher(ascii_words())

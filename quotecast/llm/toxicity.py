@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from quotecast.llm.tables import stored
 from quotecast.llm.words import WordHasher, ascii_words, pieces
 
-TRAIN_ROWS = 20_000
+TRAIN_ROWS = 10_000
 FEATURES = 3000
 LEAST_ROWS = 5
 FOLDS = 3
@@ -60,7 +60,7 @@ def sigmoid(x: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(-np.clip(x, -35, 35)))
 
 
-def fit_linear(rows: np.ndarray, columns: np.ndarray, width: int, dense: np.ndarray, target: np.ndarray, steps: int = 300) -> tuple[np.ndarray, np.ndarray]:
+def fit_linear(rows: np.ndarray, columns: np.ndarray, width: int, dense: np.ndarray, target: np.ndarray, steps: int = 200) -> tuple[np.ndarray, np.ndarray]:
     """Logistic regression with an L2 penalty on 0/1 features at (rows, columns) and some dense columns."""
     n, size = len(target), width + 1 + dense.shape[1]
     parameters, speed, scale = np.zeros(size), np.zeros(size), np.zeros(size)
@@ -87,7 +87,7 @@ def train(labelled: DataFrame, categories: list[str]) -> Chain:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hasher = WordHasher(ascii_words())
         for batch in batches:
-            for part, data, offsets in pieces(batch, "text", 16 << 20):
+            for part, data, offsets in pieces(batch, "text"):
                 texts, found = word_features(hasher, data, offsets)
                 values, index = np.unique(found, return_inverse=True)
                 once = np.unique(index.astype(np.int64) * part.num_rows + texts)
