@@ -8,7 +8,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quotecast.llm import byte_bpe, decontamination, language_id, line_dedup, line_rules, near_dedup, token_store, toxicity
+from quotecast.llm import byte_bpe, decontamination, language_id, line_dedup, line_rules, near_dedup, repeated_passages, token_store, toxicity
 from quotecast.session import checkpoint_root
 
 
@@ -78,3 +78,9 @@ def token_store_round_trip(spark: SparkSession, root: str) -> DataFrame:
     path = f"{checkpoint_root(spark)}/token-stores/{uuid.uuid4().hex}"
     token_store.write_tokens(read(spark, root, "documents"), tokenizer_file("word_bpe_49k.json"), path)
     return token_store.read_tokens(spark, path).select("doc_id", "start", "n_tokens", "ids_crc32")
+
+
+def repeated_passages_removed(spark: SparkSession, root: str) -> DataFrame:
+    """What is left of every document without strings of 400 bytes that occur twice or more."""
+    cut = repeated_passages.remove_repeats(read(spark, root, "documents"))
+    return cut.select("doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256")
