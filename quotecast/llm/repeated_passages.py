@@ -23,6 +23,7 @@ from quotecast.llm.words import MULTIPLIER, WordHasher, pieces
 
 LENGTH = 400
 CORE = 200
+BROADCAST_RUNS = 1_000_000
 
 
 class ByteHasher(WordHasher):
@@ -79,8 +80,8 @@ def hash_strings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for i, runs in enumerate(rows.column("runs").to_pylist()):
                 starts = np.concatenate([np.arange(r["first"], r["last"] + 1) for r in runs])
                 codes = hasher.spans(starts + offsets[i], starts + offsets[i] + LENGTH)
-                key = rows.slice(i, 1).select(["doc_id", "text_hash"]).take(pa.array(np.zeros(len(starts), np.int64)))
-                yield pa.RecordBatch.from_arrays([*key.columns, pa.array(codes.view(np.int64)), pa.array(starts, pa.int64())], ["doc_id", "text_hash", "string", "first"])
+                number = np.full(len(starts), rows.column("no")[i].as_py(), np.int64)
+                yield pa.RecordBatch.from_arrays([pa.array(number), pa.array(codes.view(np.int64)), pa.array(starts, pa.int64())], ["no", "string", "first"])
 
 
 def cut_spans(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -111,7 +112,8 @@ def remove_repeats(documents: DataFrame) -> DataFrame:
     """
     texts = documents.select(F.col("doc_id").cast("bigint").alias("doc_id"), text_hash().alias("text_hash"), "text")
     place, key = "doc_id bigint, text_hash bigint, ", ["doc_id", "text_hash"]
-    runs = stored(texts.where(F.octet_length("text") >= LENGTH).mapInArrow(find_anchors, place + "core bigint, around bigint, first bigint, last bigint"))
+    # Scanning the texts again is cheaper than keeping what comes of it: hashes don't compress.
+    runs = texts.where(F.octet_length("text") >= LENGTH).mapInArrow(find_anchors, place + "core bigint, around bigint, first bigint, last bigint")
     cores = runs.groupBy("core").agg(F.count("*").alias("n"), F.min("around").alias("lo"), F.max("around").alias("hi")).where("n > 1").select("core", (F.col("lo") == F.col("hi")).alias("alike"))
     shared = stored(runs.join(cores, "core").drop("core"))
     mixed = shared.where("not alike")
@@ -119,11 +121,12 @@ def remove_repeats(documents: DataFrame) -> DataFrame:
     decided = mixed.groupBy("around").agg(F.count("*").alias("n"), F.min(here).alias("one"))
     mixed = stored(mixed.join(decided, "around"))
     span = F.struct("first", "last")
-    open_runs = mixed.where(here == F.col("one"))  # one run of each kind, so that edges meet the inside of copies
-    open_runs = open_runs.groupBy(*key).agg(F.collect_list(span).alias("runs"))
-    strings = stored(join_texts(texts, open_runs, "inner").mapInArrow(hash_strings, place + "string bigint, first bigint"))
+    edges = mixed.where(here == F.col("one"))  # one run of each kind, so that edges meet the inside of copies
+    edges = stored(edges.groupBy(*key).agg(F.collect_list(span).alias("runs")).withColumn("no", F.monotonically_increasing_id()))
+    few = edges.agg(F.coalesce(F.sum(F.size("runs")), F.lit(0))).first()[0] <= BROADCAST_RUNS
+    strings = join_texts(texts, F.broadcast(edges) if few else edges, "inner").mapInArrow(hash_strings, "no bigint, string bigint, first bigint")
     again = strings.groupBy("string").agg(F.count("*").alias("n")).where("n > 1").select("string")
-    found = strings.join(again, "string").select(*key, "first", F.col("first").alias("last"))
+    found = strings.join(again, "string").join(edges.select("no", *key), "no").select(*key, "first", F.col("first").alias("last"))
     found = found.union(shared.where("alike").select(*key, "first", "last")).union(mixed.where("n > 1").select(*key, "first", "last"))
     spans = found.groupBy(*key).agg(F.collect_set(span).alias("spans"))
     return join_texts(texts, spans, "left").mapInArrow(cut_spans, "doc_id bigint, n_bytes bigint, n_removed bigint, n_spans bigint, kept binary, kept_sha256 string")

@@ -22,6 +22,8 @@ from quotecast.llm.words import WordHasher, ascii_words, pieces
 
 TRAIN_ROWS = 10_000
 FEATURES = 3000
+#: Standard deviations by which a feature's labels must differ from chance.
+LEAST_SURPRISE = 5.0
 LEAST_ROWS = 5
 FOLDS = 3
 BEGINNINGS = (4, 5, 6, 7)
@@ -100,7 +102,7 @@ def train(labelled: DataFrame, categories: list[str]) -> Chain:
         return Chain(categories)
     counts = rows.mapInArrow(count, "feature bigint, n double, " + ", ".join(f"{y} double" for y in names)).groupBy("feature").agg(F.sum("n").alias("n"), *[F.sum(y).alias(y) for y in names])
     surprise = F.greatest(F.lit(0.0), *[F.abs(F.col(y) - F.col("n") * (total[y] / total["n"])) / F.sqrt(F.col("n") * max(total[y] / total["n"] * (1 - total[y] / total["n"]), 1e-9)) for y in names])
-    best = counts.where(F.col("n") >= LEAST_ROWS).orderBy(surprise.desc(), "feature").limit(FEATURES).select("feature").toPandas()
+    best = counts.where((F.col("n") >= LEAST_ROWS) & (surprise >= LEAST_SURPRISE)).orderBy(surprise.desc(), "feature").limit(FEATURES).select("feature").toPandas()
     chain = Chain(categories, np.sort(best["feature"].to_numpy(np.int64).view(np.uint64)))
     shared = chain.features
 
