@@ -1,7 +1,7 @@
 """Groups of similar items from shared keys, without pairing up whole buckets.
 
 Items that share a key are candidates. In each bucket one item is compared with all others, which
-links most of a large group at once; this is repeated with another item. What is then still apart
+links most of a large group at once; this is repeated with other items. What is then still apart
 is compared in full: every item outside a bucket's main group with every item of another group. So
 each two items that share a key end in one group or have been compared, and no bucket is capped.
 """
@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from quotecast.llm.tables import small, stored
 
-PIVOT_ROUNDS = 2
+PIVOT_ROUNDS = 3
 
 
 def components(edges: DataFrame) -> DataFrame:
@@ -52,7 +52,7 @@ def group(shared: DataFrame, verify: Callable[[DataFrame], DataFrame]) -> DataFr
         now = shared.withColumn("part", F.col("node")) if labels is None else (
             shared.join(labels, "node", "left").withColumn("part", F.coalesce("part", "node")))
         if turn < PIVOT_ROUNDS:
-            pivots = (now.groupBy("key").agg(F.min_by(F.struct("node", "part"), F.xxhash64("node", F.lit(turn))).alias("p"), F.min("part").alias("lo"), F.max("part").alias("hi"))
+            pivots = (now.groupBy("key").agg(F.min_by(F.struct("node", "part"), F.xxhash64("node", F.pmod("key", F.lit(4)), F.lit(turn))).alias("p"), F.min("part").alias("lo"), F.max("part").alias("hi"))
                       .where("lo != hi").select("key", F.col("p.node").alias("b"), F.col("p.part").alias("b_part")))
             pairs = now.join(pivots, "key").where("part != b_part").select(F.col("node").alias("a"), "b")
         else:
