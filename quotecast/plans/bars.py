@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -44,8 +46,18 @@ def write_features(features: DataFrame, path: str) -> None:
     sinks.overwrite_partitions(features, path, ["pair"], ["date"])
 
 
+def rebuild_features(raw: DataFrame, path: str) -> None:
+    """Store the features of every pair in ``raw``, also of those that have none left."""
+    write_features(with_markers(ops.daily_features(raw), raw.select("pair").distinct()), path)
+
+
+def with_markers(features: DataFrame, pairs: DataFrame) -> DataFrame:
+    """Add one NULL-dated row per pair, so that the old partition of a pair without features is replaced too."""
+    return features.unionByName(pairs, allowMissingColumns=True)
+
+
 def read_features(spark: SparkSession, path: str) -> DataFrame:
-    """The stored feature rows; a pair's tombstone row (NULL date) marks it as emptied."""
+    """The stored feature rows; the NULL-dated row that marks each pair as written is left out."""
     return spark.read.schema(FEATURES).parquet(path).where(F.col("date").isNotNull()).select(
         *ops.FEATURE_COLUMNS)
 
@@ -69,17 +81,24 @@ def preprocess_daily_features(spark: SparkSession, root: str) -> DataFrame:
     The stored table is partitioned by pair and each partition is replaced as a
     whole, so pairs not in this run's input stay as they were.
     """
-    features = ops.daily_features(snapshots(spark, root))
+    raw = snapshots(spark, root)
     path = features_path(spark, root)
-    write_features(features, path)
-    return read_features(spark, path)
+    rebuild_features(raw, path)
+    features = read_features(spark, path)
+    sinks.overwrite_table(row_counts(raw, features), f"{path}_row_counts")
+    return features
+
+
+def row_counts(raw: DataFrame, features: DataFrame) -> DataFrame:
+    """Per pair, the snapshot rows read and the feature rows kept."""
+    read = raw.groupBy("pair").agg(F.count(F.lit(1)).alias("rows_read"))
+    kept = features.groupBy("pair").agg(F.count(F.lit(1)).alias("rows_kept"))
+    return read.join(kept, "pair", "left").select("pair", "rows_read", F.coalesce("rows_kept", F.lit(0)).alias("rows_kept"))
 
 
 def preprocess_row_counts(spark: SparkSession, root: str) -> DataFrame:
-    """Rows read and kept per pair by the feature rebuild, from the stored feature table."""
-    raw = snapshots(spark, root)
-    stored = read_features(spark, features_path(spark, root))
-    return ops.ingest_row_counts(raw, ops.clean_bars(raw), stored)
+    """Rows read and kept per pair, as the last feature rebuild counted them."""
+    return spark.read.parquet(f"{features_path(spark, root)}_row_counts")
 
 
 def built_per_snapshot_state(spark: SparkSession, root: str, name: str, build,
@@ -89,17 +108,20 @@ def built_per_snapshot_state(spark: SparkSession, root: str, name: str, build,
     The result is stored by pair under a digest of the snapshot files, so a
     changed snapshot set gets a fresh build and an unchanged one is never
     rebuilt; jobs downstream read this compact table instead of deduplicating
-    every raw snapshot again. A marker written after the table tells a finished
-    build from one that stopped part way, which the next call rebuilds. A
-    caller that already holds the snapshots' ``source_digest`` passes it.
+    every raw snapshot again. Every attempt has a folder of its own, and a marker
+    written afterwards names the finished ones, so attempts that stop part way or
+    run at the same time don't disturb each other. A caller that already holds
+    the snapshots' ``source_digest`` passes it.
     """
     raw = snapshots(spark, root)
     result = build(raw)
-    path = f"{store_root(spark, root)}/{name}_by_source/{digest or source_digest(raw)}"
+    path = f"{store_root(spark, root)}/{name}_by_source/{digest or source_digest(spark, root, 'fx_daily_snapshots')}"
     if not is_directory(spark, f"{path}.done"):
-        sinks.overwrite_partitions(result, path, ["pair"], ["date"])
-        spark.createDataFrame([(path,)], "table string").write.mode("overwrite").parquet(f"{path}.done")
-    return spark.read.schema(result.schema).parquet(path).select(*result.columns)
+        attempt = uuid.uuid4().hex
+        sinks.overwrite_partitions(result, f"{path}/{attempt}", ["pair"], ["date"])
+        spark.createDataFrame([(attempt,)], "attempt string").write.mode("append").parquet(f"{path}.done")
+    finished = spark.read.schema("attempt string").parquet(f"{path}.done").agg(F.min("attempt")).first()[0]
+    return spark.read.schema(result.schema).parquet(f"{path}/{finished}").select(*result.columns)
 
 
 def current_features(spark: SparkSession, root: str, digest: str | None = None) -> DataFrame:
@@ -130,7 +152,7 @@ def incremental_features_refresh(spark: SparkSession, root: str, cutoff: str = R
     raw = snapshots(spark, root)
     path = f"{store_root(spark, root)}/features_incremental"
     initial = ops.daily_features(raw.where(F.col("ingest_date") < F.lit(cutoff)))
-    write_features(initial, path)
+    sinks.overwrite_table(initial, path, ["date"], ["pair"])
     return refresh_features(raw, path, F.col("ingest_date") >= F.lit(cutoff))
 
 
@@ -138,10 +160,7 @@ def refresh_features(raw: DataFrame, path: str, arrived) -> DataFrame:
     """Recompute the pairs having rows matching ``arrived`` and merge them into the table at ``path``."""
     touched = raw.where(arrived).select("pair").distinct()
     recomputed = ops.daily_features(raw.join(touched, "pair", "left_semi"))
-    # A touched pair left without rows keeps one NULL-dated row, so its partition
-    # is still replaced and its old rows disappear.
-    emptied = touched.join(recomputed.select("pair"), "pair", "left_anti")
-    write_features(recomputed.unionByName(emptied, allowMissingColumns=True), path)
+    write_features(with_markers(recomputed, touched), path)
     return read_features(raw.sparkSession, path)
 
 

@@ -13,15 +13,12 @@ from __future__ import annotations
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from quotecast.operators import arma
 from quotecast.operators import backtests as bt
-from quotecast.operators import bars as bar_ops
 from quotecast.operators import forecasts as fc
 from quotecast.operators import registry as reg
 from quotecast.operators import report
-from quotecast.operators import selection
 from quotecast.operators import series as ser
 from quotecast.plans import bars as bar_plans
 from quotecast.plans import models as model_plans
@@ -29,17 +26,24 @@ from quotecast.plans.payloads import read_raw_snapshots, write_raw_snapshots
 from quotecast.schemas import FORECASTS, SELECTIONS
 from quotecast.session import latest_ingest_run, run_timestamp
 from quotecast.sources import payloads as payload_ops
-from quotecast.sources import sinks
-from quotecast.sources.tables import is_directory, read_table
+from quotecast.sources.tables import is_directory, source_digest
 
 STAGES = ("ingest", "features", "train", "backtests", "select", "forecasts", "report")
 
 
+#: Tables whose change makes a repeated run start over.
+INPUTS = ("quote_payloads", "fx_daily_snapshots", "model_versions", "forecasts", "selections")
+
+
 class Cycle(model_plans.Run):
     """A daily run: stored snapshots plus those ingested today, one run time, stage markers."""
 
+    service = "daily"
+
     def __init__(self, spark: SparkSession, root: str, run_ts: datetime | str | None = None):
         super().__init__(spark, root, run_ts=datetime(1970, 1, 1))
+        self.store = f"{self.store}/daily"
+        self.inputs = source_digest(spark, root, *INPUTS)
         self.given_snapshots = self.snapshots
         self._run_ts = run_ts
 
@@ -49,11 +53,15 @@ class Cycle(model_plans.Run):
 
     @property
     def run_dir(self) -> str:
-        return self.path(f"runs/{self.run_ts.strftime('%Y%m%dT%H%M%S')}")
+        return self.path(f"runs/{self.name}/{self.inputs}")
 
     def marker(self, stage: str) -> str:
         return f"{self.run_dir}/{stage}.done"
 
+    def published(self, table: str, schema) -> DataFrame:
+        """What this run stored in a history table."""
+        return self.spark.read.schema(schema).parquet(f"{self.history}/{table}/run={self.name}")
+
     def done(self, stage: str) -> bool:
         return is_directory(self.spark, self.marker(stage))
 
@@ -61,17 +69,13 @@ class Cycle(model_plans.Run):
         self.spark.createDataFrame([(stage,)], "stage string").write.mode("overwrite").parquet(self.marker(stage))
 
     def features(self) -> DataFrame:
-        return bar_plans.read_features(self.spark, self.path("features"))
+        return bar_plans.read_features(self.spark, f"{self.run_dir}/features")
 
     def forecasts_table(self) -> DataFrame:
-        given = self.table("forecasts")
-        stored = sinks.read_stored(self.spark, self.path("forecasts"), FORECASTS)
-        return given if stored is None else given.unionByName(stored.select(*FORECASTS.fieldNames()))
+        return self.with_earlier(self.table("forecasts"), "forecasts_both", FORECASTS, own=True)
 
     def selections_table(self) -> DataFrame:
-        given = self.table("selections")
-        stored = sinks.read_stored(self.spark, self.path("selections"), SELECTIONS)
-        return given if stored is None else given.unionByName(stored)
+        return self.with_earlier(self.table("selections"), "selections", SELECTIONS, own=True)
 
 
 def stage(cycle: Cycle, name: str, work) -> None:
@@ -92,8 +96,7 @@ def daily_forecast_run(spark: SparkSession, root: str, run_ts=None) -> DataFrame
     cycle.resolve_run_ts()
     cycle.mark("ingest")
 
-    stage(cycle, "features", lambda: bar_plans.write_features(
-        bar_ops.daily_features(cycle.snapshots), cycle.path("features")))
+    stage(cycle, "features", lambda: bar_plans.rebuild_features(cycle.snapshots, f"{cycle.run_dir}/features"))
 
     def train() -> None:
         feats = cycle.features()
@@ -103,24 +106,21 @@ def daily_forecast_run(spark: SparkSession, root: str, run_ts=None) -> DataFrame
 
     def backtests() -> None:
         feats = cycle.features()
-        latest = reg.latest_models(cycle.registry())
+        latest = reg.latest_models(cycle.registry(own=True))
         results = bt.backtest_arma(latest, ser.calendar_log_returns(feats)).unionByName(
             bt.backtest_naive(feats, ser.naive_one_step(feats)))
-        model_plans.store_backtests(cycle, results, ("NAIVE", "SARIMA"))
+        model_plans.store_backtests(cycle, results, "both")
     stage(cycle, "backtests", backtests)
 
     def select() -> None:
-        stored = spark.read.schema(model_plans.STORED_BACKTESTS).parquet(cycle.path("backtests")).where(
-            F.col("run_timestamp") == F.lit(cycle.run_ts).cast("timestamp"))
-        current = reg.latest_backtests(stored)
-        model_plans.publish_selection(cycle, selection.selection_rows(selection.select_best(current), cycle.run_ts))
+        model_plans.select_current(cycle, cycle.published("backtests_both", model_plans.STORED_BACKTESTS))
     stage(cycle, "select", select)
 
     def forecasts() -> None:
         last = ser.last_observation(cycle.features())
-        latest = reg.latest_models(cycle.registry())
+        latest = reg.latest_models(cycle.registry(own=True))
         prices = fc.forecast_arma(arma.forecast_returns(latest, fc.ARMA_HORIZON), last, cycle.run_ts)
-        model_plans.store_forecasts(cycle, prices.unionByName(fc.forecast_naive(last, cycle.run_ts)), "SARIMA")
+        model_plans.store_forecasts(cycle, prices.unionByName(fc.forecast_naive(last, cycle.run_ts)), "both")
     stage(cycle, "forecasts", forecasts)
 
     def build_report() -> None:
@@ -129,6 +129,4 @@ def daily_forecast_run(spark: SparkSession, root: str, run_ts=None) -> DataFrame
         model_plans.store_report(cycle, report.forecast_report(ser.daily_calendar(cycle.features()), fetched))
     stage(cycle, "report", build_report)
 
-    run_date = F.to_date(F.lit(cycle.run_ts.strftime("%Y-%m-%d")))
-    stored = spark.read.schema(model_plans.REPORT).parquet(cycle.path("report")).where(F.col("run_date") == run_date)
-    return stored.select("pair", "date", "kind", "value", "lower", "upper", "winner")
+    return cycle.published("report", model_plans.REPORT).select("pair", "date", "kind", "value", "lower", "upper", "winner")

@@ -1,8 +1,8 @@
 """Modelling jobs: train and register, score, select, forecast, report and evaluate.
 
 All jobs share one run time (``run_ts``). By default it is the last second of
-the newest snapshot's UTC day, so a job rerun over the same tables is the same
-run and its writes replace or skip what the first attempt stored.
+the newest snapshot's UTC day. A job run again at the same run time computes
+its result from the tables as they are now and replaces what it stored before.
 """
 
 from __future__ import annotations
@@ -24,36 +24,37 @@ from quotecast.operators import series as ser
 from quotecast.functions.parsing import utc_date
 from quotecast.plans import bars as bar_plans
 from quotecast.schemas import FORECASTS, MODEL_VERSIONS, REPORT, SELECTIONS, STORED_BACKTESTS
-from quotecast.session import end_of_ingest_day, run_timestamp, store_root
+from quotecast.session import history_root, latest_ingest_run, run_timestamp, store_root
 from quotecast.sources import sinks
-from quotecast.sources.tables import read_table, source_digest, source_digest_and_max
+from quotecast.sources.tables import read_table, source_digest
 
 TRAIN_YEARS = 5
 ARMA_ORDER = (1, 0, 1)
 NO_SEASON = (0, 0, 0, 0)
+UNSCORED = T.StructType([T.StructField(c, T.StringType()) for c in ("pair", "model", "reason")])
 METRIC_COLUMNS = ("model", "pair", "model_version", "backtest_days", "observations", "mae", "rmse", "mape")
 
 
 class Run:
     """The tables and store of one job run over a root folder."""
 
+    #: Runs of one service share their history tables; other services don't see them.
+    service = "jobs"
+
     def __init__(self, spark: SparkSession, root: str, run_ts: datetime | str | None = None):
         self.spark = spark
         self.root = root
         self.store = store_root(spark, root)
+        self.history = f"{history_root(spark, root)}/{self.service}"
         self.snapshots = read_table(spark, root, "fx_daily_snapshots")
         self._digest = None
-        if run_ts is not None:
-            self.run_ts = run_timestamp(run_ts)
-        else:
-            self._digest, newest = source_digest_and_max(self.snapshots, "ingest_date")
-            self.run_ts = end_of_ingest_day(newest)
+        self.run_ts = latest_ingest_run(self.snapshots) if run_ts is None else run_timestamp(run_ts)
 
     @property
     def digest(self) -> str:
         """Digest of the stored snapshot files, which keys the tables built from them."""
         if self._digest is None:
-            self._digest = source_digest(read_table(self.spark, self.root, "fx_daily_snapshots"))
+            self._digest = source_digest(self.spark, self.root, "fx_daily_snapshots")
         return self._digest
 
     def table(self, name: str) -> DataFrame:
@@ -74,12 +75,24 @@ class Run:
     def path(self, name: str) -> str:
         return f"{self.store}/{name}"
 
-    def registry(self) -> DataFrame:
-        """The stored model registry: the given versions plus those this service appended."""
-        given = self.table("model_versions")
-        stored = sinks.read_stored(self.spark, self.path("model_registry"), MODEL_VERSIONS)
+    @property
+    def name(self) -> str:
+        """Names the run's folder in every history table."""
+        return self.run_ts.strftime("%Y%m%dT%H%M%S.%f")
+
+    def publish(self, table: str, rows: DataFrame, schema: T.StructType, partition_cols=(), sort_cols=()) -> DataFrame:
+        """Store what this run computed in a history table and return exactly that."""
+        return sinks.replace_run(rows, f"{self.history}/{table}", self.name, schema, partition_cols, sort_cols)
+
+    def with_earlier(self, given: DataFrame, table: str, schema: T.StructType, own: bool = False) -> DataFrame:
+        """A given table plus what runs of this service stored, this run only if ``own``."""
+        stored = sinks.read_runs(self.spark, f"{self.history}/{table}", schema, None if own else self.name)
         return given if stored is None else given.unionByName(stored)
 
+    def registry(self, own: bool = False) -> DataFrame:
+        """The model registry: the given versions plus those of other runs, and of this one if ``own``."""
+        return self.with_earlier(self.table("model_versions"), "model_registry", MODEL_VERSIONS, own)
+
 
 # ---------------------------------------------------------------- training
 
@@ -103,31 +116,16 @@ def model_rows(fits: DataFrame, series: DataFrame, registry: DataFrame, run_ts)
 
 
 def register_models(run: Run, rows: DataFrame) -> DataFrame:
-    """Append this run's fits to the registry once; return what the registry holds for this run."""
-    path = run.path("model_registry")
-    sinks.append_new(sinks.with_columns_of(rows, MODEL_VERSIONS), path, ["pair", "model", "trained_at"])
-    stored = sinks.read_stored(run.spark, path, MODEL_VERSIONS)
-    return stored.where(F.col("trained_at") == F.lit(run.run_ts).cast("timestamp"))
-
-
-def stored_run(run: Run, path: str, schema) -> DataFrame | None:
-    """Rows a registry already holds for this run (a restart), or None when there are none."""
-    stored = sinks.read_stored(run.spark, path, schema)
-    if stored is None:
-        return None
-    rows = stored.where(F.col("trained_at") == F.lit(run.run_ts).cast("timestamp"))
-    return rows if not rows.isEmpty() else None
+    """Store this run's fits in the model registry; earlier versions stay."""
+    return run.publish("model_registry", rows, MODEL_VERSIONS)
 
 
 def train_arma_models(spark: SparkSession, root: str, run_ts=None) -> DataFrame:
     """Fit each pair's ARMA(1,1) on its training returns and register it as the next version.
 
-    A restarted run finds its registered rows and returns them without refitting.
+    A repeated run fits the returns as they are now, under the same version numbers.
     """
     run = Run(spark, root, run_ts)
-    done = stored_run(run, run.path("model_registry"), MODEL_VERSIONS)
-    if done is not None:
-        return done
     feats = run.features()
     fits = arma.fit_arma(ser.training_returns(feats, TRAIN_YEARS))
     return register_models(run, model_rows(fits, feats, run.registry(), run.run_ts))
@@ -148,16 +146,13 @@ def rescore_models(spark: SparkSession, root: str) -> DataFrame:
 # ---------------------------------------------------------------- backtests
 
 
-def store_backtests(run: Run, results: DataFrame, models: tuple[str, ...]) -> DataFrame:
-    """Replace the current backtest of each (model, pair) written; return ``models``' rows flattened."""
-    path = run.path("backtests")
+def store_backtests(run: Run, results: DataFrame, kind: str) -> DataFrame:
+    """Store this run's backtests of one kind in place of an earlier attempt; return them flattened."""
     rows = results.select(
         "model", "pair", F.col("model_version").cast("int"), F.col("backtest_days").cast("int"),
         bt.metrics_struct().alias("metrics"), F.lit(run.run_ts).cast("timestamp").alias("run_timestamp"),
     )
-    sinks.overwrite_partitions(rows, path, ["model", "pair"])
-    stored = run.spark.read.schema(STORED_BACKTESTS).parquet(path).where(F.col("model").isin(*models))
-    return stored.select(
+    return run.publish(f"backtests_{kind}", rows, STORED_BACKTESTS).select(
         "model", "pair", "model_version", "backtest_days", F.col("metrics.observations").alias("observations"),
         F.col("metrics.mae").alias("mae"), F.col("metrics.rmse").alias("rmse"),
         F.col("metrics.mape").alias("mape"),
@@ -167,7 +162,7 @@ def store_backtests(run: Run, results: DataFrame, models: tuple[str, ...]) -> Da
 def backtest_arma(spark: SparkSession, root: str) -> DataFrame:
     """Score each pair's latest model on its last 180 returns and store the result."""
     run = Run(spark, root)
-    return store_backtests(run, bt.backtest_arma(run.latest_models(), run.returns()), ("SARIMA",))
+    return store_backtests(run, bt.backtest_arma(run.latest_models(), run.returns()), "arma")
 
 
 def arma_backtest_rows(spark: SparkSession, root: str) -> DataFrame:
@@ -180,7 +175,7 @@ def backtest_naive(spark: SparkSession, root: str) -> DataFrame:
     """Score the last-value baseline over the last 180 calendar days and store the result."""
     run = Run(spark, root)
     feats = run.features()
-    return store_backtests(run, bt.backtest_naive(feats, ser.naive_one_step(feats)), ("NAIVE",))
+    return store_backtests(run, bt.backtest_naive(feats, ser.naive_one_step(feats)), "naive")
 
 
 def common_scale_backtest(spark: SparkSession, root: str) -> DataFrame:
@@ -194,18 +189,21 @@ def common_scale_backtest(spark: SparkSession, root: str) -> DataFrame:
 
 
 def publish_selection(run: Run, chosen: DataFrame) -> DataFrame:
-    """Append selections to the history once per pair and run; return this run's rows."""
-    path = run.path("selections")
-    sinks.append_new(sinks.with_columns_of(chosen, SELECTIONS), path, ["pair", "selected_at"])
-    stored = run.spark.read.schema(SELECTIONS).parquet(path)
-    return stored.where(F.col("selected_at") == F.lit(run.run_ts).cast("timestamp"))
+    """Store this run's winners in the selection history and return them."""
+    return run.publish("selections", chosen, SELECTIONS)
+
+
+def select_current(run: Run, backtests: DataFrame) -> DataFrame:
+    """Publish the winners by current mae; pairs that lack a score are stored as ``unscored`` with the reason."""
+    current = reg.latest_backtests(backtests)
+    run.publish("unscored", reg.missing_candidates(current, current), UNSCORED)
+    return publish_selection(run, selection.selection_rows(selection.select_best(current), run.run_ts))
 
 
 def select_models(spark: SparkSession, root: str) -> DataFrame:
     """Pick each pair's winner by the lower current mae and publish it to the selection history."""
     run = Run(spark, root)
-    current = reg.latest_backtests(run.table("backtests"))
-    return publish_selection(run, selection.selection_rows(selection.select_best(current), run.run_ts))
+    return select_current(run, run.table("backtests"))
 
 
 def select_models_common_scale(spark: SparkSession, root: str) -> DataFrame:
@@ -220,21 +218,15 @@ def select_models_common_scale(spark: SparkSession, root: str) -> DataFrame:
 # ---------------------------------------------------------------- forecasts
 
 
-def store_forecasts(run: Run, forecast: DataFrame, model: str) -> DataFrame:
-    """Replace the forecast partitions (model, pair, run date) written; return this run's rows."""
-    path = run.path("forecasts")
-    sinks.overwrite_partitions(sinks.with_columns_of(forecast, FORECASTS), path, ["model", "pair", "run_date"],
-                               ["step"])
-    stored = run.spark.read.schema(FORECASTS).parquet(path)
-    return stored.where(
-        (F.col("model") == model) & (F.col("run_timestamp") == F.lit(run.run_ts).cast("timestamp"))
-    ).select(*FORECASTS.fieldNames())
+def store_forecasts(run: Run, forecast: DataFrame, kind: str) -> DataFrame:
+    """Store this run's forecasts of one kind by model, pair and run date; return them."""
+    return run.publish(f"forecasts_{kind}", forecast, FORECASTS, ["model", "pair", "run_date"], ["step"])
 
 
 def forecast_naive(spark: SparkSession, root: str) -> DataFrame:
     """Repeat each pair's last close 10 days ahead and store it."""
     run = Run(spark, root)
-    return store_forecasts(run, fc.forecast_naive(ser.last_observation(run.features()), run.run_ts), "NAIVE")
+    return store_forecasts(run, fc.forecast_naive(ser.last_observation(run.features()), run.run_ts), "naive")
 
 
 def forecast_arma(spark: SparkSession, root: str) -> DataFrame:
@@ -242,7 +234,7 @@ def forecast_arma(spark: SparkSession, root: str) -> DataFrame:
     run = Run(spark, root)
     rets = arma.forecast_returns(run.latest_models(), fc.ARMA_HORIZON)
     prices = fc.forecast_arma(rets, ser.last_observation(run.features()), run.run_ts)
-    return store_forecasts(run, prices, "SARIMA")
+    return store_forecasts(run, prices, "arma")
 
 
 def build_forecast_report(spark: SparkSession, root: str) -> DataFrame:
@@ -255,13 +247,9 @@ def build_forecast_report(spark: SparkSession, root: str) -> DataFrame:
 
 
 def store_report(run: Run, table: DataFrame) -> DataFrame:
-    """Replace the report partitions of each pair for the run's day; return them."""
-    path = run.path("report")
-    run_date = utc_date(F.lit(run.run_ts).cast("timestamp"))
-    sinks.overwrite_partitions(sinks.with_columns_of(table.withColumn("run_date", run_date), REPORT), path,
-                               ["pair", "run_date"], ["kind", "date"])
-    stored = run.spark.read.schema(REPORT).parquet(path).where(F.col("run_date") == run_date)
-    return stored.select("pair", "date", "kind", "value", "lower", "upper", "winner")
+    """Store this run's report by pair and run date; return it."""
+    rows = table.withColumn("run_date", utc_date(F.lit(run.run_ts).cast("timestamp")))
+    return run.publish("report", rows, REPORT, ["pair", "run_date"], ["kind", "date"]).select("pair", "date", "kind", "value", "lower", "upper", "winner")
 
 
 def forecast_accuracy_realized(spark: SparkSession, root: str) -> DataFrame:
@@ -314,17 +302,11 @@ def fit_seasonal_arma(spark: SparkSession, root: str, run_ts=None) -> DataFrame:
     forecasting needs. A rerun of the same run registers nothing twice.
     """
     run = Run(spark, root, run_ts)
-    path = run.path("seasonal_registry")
-    done = stored_run(run, path, SEASONAL_MODELS)
-    if done is not None:
-        return done
     feats = run.features()
     fits = seasonal.fit_seasonal(ser.training_returns(feats, TRAIN_YEARS))
-    stored = sinks.read_stored(spark, path, SEASONAL_MODELS)
-    registry = run.registry().select("pair", "version")
-    if stored is not None:
-        registry = registry.unionByName(stored.select("pair", "version"))
-    versions = registry.groupBy("pair").agg((F.max("version") + 1).alias("next_version"))
+    numbered = T.StructType([f for f in SEASONAL_MODELS.fields if f.name in ("pair", "version")])
+    registry = run.registry(own=True).select("pair", "version")
+    versions = run.with_earlier(registry, "seasonal_registry", numbered).groupBy("pair").agg((F.max("version") + 1).alias("next_version"))
     rows = feats.select("pair").distinct().join(fits, "pair", "left").join(versions, "pair", "left").select(
         "pair", F.lit("SARIMA").alias("model"), F.coalesce("next_version", F.lit(1)).cast("int").alias("version"),
         F.lit(TRAIN_YEARS).cast("int").alias("train_years"),
@@ -335,9 +317,7 @@ def fit_seasonal_arma(spark: SparkSession, root: str, run_ts=None) -> DataFrame:
         F.coalesce("n_obs", F.lit(0)).cast("bigint").alias("n_obs"),
         "phi", "theta", "seasonal_phi", "seasonal_theta", "sigma2", "loglik", "state", "state_cov",
     )
-    sinks.append_new(sinks.with_columns_of(rows, SEASONAL_MODELS), path, ["pair", "model", "trained_at"])
-    return spark.read.schema(SEASONAL_MODELS).parquet(path).where(
-        F.col("trained_at") == F.lit(run.run_ts).cast("timestamp"))
+    return run.publish("seasonal_registry", rows, SEASONAL_MODELS)
 
 
 def forecast_seasonal(spark: SparkSession, root: str, run_ts=None) -> DataFrame:

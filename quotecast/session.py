@@ -54,14 +54,28 @@ def build_digest() -> str:
 BUILD = build_digest()
 
 
+def source_key(spark: SparkSession, source: str) -> str:
+    """Hash of an input folder's full address, the same from every working directory."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(source)
+    full = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).makeQualified(path)
+    return hashlib.sha1(full.toString().encode()).hexdigest()[:12]
+
+
 def store_root(spark: SparkSession, source: str) -> str:
     """Folder holding the tables derived from one input folder by this build.
 
     Keyed by a hash of the input path, so stores built from different inputs never
     mix, while reruns over the same input find and replace their own tables.
     """
-    digest = hashlib.sha1(os.path.abspath(source).encode()).hexdigest()[:12]
-    return f"{checkpoint_root(spark)}/{STORE_FOLDER}/{BUILD}/{digest}"
+    return f"{checkpoint_root(spark)}/{STORE_FOLDER}/{BUILD}/{source_key(spark, source)}"
+
+
+def history_root(spark: SparkSession, source: str) -> str:
+    """Folder holding what runs over one input folder published: models, scores, selections, forecasts.
+
+    It doesn't depend on the build, so an upgraded library still finds every stored version.
+    """
+    return f"{checkpoint_root(spark)}/{STORE_FOLDER}/history/{source_key(spark, source)}"
 
 
 def run_timestamp(value: datetime | str) -> datetime:

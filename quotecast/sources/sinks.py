@@ -2,8 +2,8 @@
 
 Partitioned tables are replaced partition by partition (dynamic overwrite), so a
 rerun replaces exactly the partitions it writes and leaves the rest intact.
-History tables (the model registry, the selection history) are append-only and
-skip rows already stored for the same key, so a restarted run adds nothing twice.
+History tables (the model registry, backtests, selections, forecasts) have one folder
+per run, which a repeated run replaces, so it adds nothing twice.
 Rows are hash-partitioned by the partition columns before writing, which gives
 one file per table partition, sorted by date inside.
 """
@@ -28,10 +28,12 @@ def overwrite_partitions(df: DataFrame, path: str, partition_cols: Sequence[str]
      .partitionBy(*parts).parquet(path))
 
 
-def overwrite_table(df: DataFrame, path: str, sort_cols: Sequence[str] = ()) -> None:
-    """Replace a whole table."""
-    out = df.sortWithinPartitions(*sort_cols) if sort_cols else df
-    out.write.mode("overwrite").parquet(path)
+def overwrite_table(df: DataFrame, path: str, sort_cols: Sequence[str] = (), partition_cols: Sequence[str] = ()) -> None:
+    """Replace a whole table, partitions that ``df`` no longer has included."""
+    parts = list(partition_cols)
+    out = df.repartition(*parts) if parts else df
+    out = out.sortWithinPartitions(*parts, *sort_cols) if parts or sort_cols else out
+    out.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(*parts).parquet(path)
 
 
 def read_stored(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame | None:
@@ -44,16 +46,27 @@ def read_stored(spark: SparkSession, path: str, schema: T.StructType | None = No
     return reader.parquet(path)
 
 
-def append_new(df: DataFrame, path: str, key_cols: Sequence[str],
-               partition_cols: Sequence[str] = ()) -> None:
-    """Append rows whose key is not stored yet, making a rerun of the same write a no-op."""
-    spark = df.sparkSession
-    stored = read_stored(spark, path)
-    fresh = df if stored is None else df.join(stored.select(*key_cols).distinct(), list(key_cols), "left_anti")
-    writer = fresh.write.mode("append")
-    if partition_cols:
-        writer = writer.partitionBy(*partition_cols)
-    writer.parquet(path)
+def replace_run(df: DataFrame, path: str, run: str, schema: T.StructType,
+                partition_cols: Sequence[str] = (), sort_cols: Sequence[str] = ()) -> DataFrame:
+    """Store one run's rows of a history table and return exactly them.
+
+    Each run has its own folder. Repeating a run replaces what it stored before, rows that it no longer
+    has included; other runs stay as they are.
+    """
+    folder = f"{path}/run={run}"
+    parts = list(partition_cols)
+    rows = with_columns_of(df, schema)
+    if parts:
+        rows = rows.repartition(*parts).sortWithinPartitions(*parts, *sort_cols)
+    rows.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(*parts).parquet(folder)
+    return df.sparkSession.read.schema(schema).parquet(folder).select(*schema.fieldNames())
+
+
+def read_runs(spark: SparkSession, path: str, schema: T.StructType, but: str | None = None) -> DataFrame | None:
+    """The rows of all runs of a history table except run ``but``; None when nothing was stored yet."""
+    full = T.StructType([*schema.fields, T.StructField("run", T.StringType())])
+    stored = read_stored(spark, path, full)
+    return None if stored is None else stored.where(~F.col("run").eqNullSafe(F.lit(but))).select(*schema.fieldNames())
 
 
 def with_columns_of(df: DataFrame, schema: T.StructType) -> DataFrame:

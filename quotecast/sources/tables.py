@@ -20,32 +20,16 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return reader.parquet(table_path(root, name))
 
 
-def _file_hash():
-    meta = F.col("_metadata")
-    return F.xxhash64(meta.file_path, meta.file_size, meta.file_modification_time).alias("h")
+def source_digest(spark: SparkSession, root: str, *names: str) -> str:
+    """Digest of the files that hold the named tables now: their paths, sizes and modification times.
 
-
-def _digest(row) -> str:
-    return f"{row['n']}-{(row['x'] or 0) & 0xFFFFFFFFFFFFFFFF:016x}"
-
-
-def source_digest(df: DataFrame) -> str:
-    """Digest of the files a file-based table reads now: their paths, sizes and modification times.
-
-    A new, replaced or removed file changes it. Only Parquet footers are read
-    (no column values), each task folds its files to one row per file, and just
-    the count and XOR of the file hashes reach the driver.
+    A new, replaced or removed file changes it. Spark lists the files without opening them, and only
+    their number and the XOR of their hashes reach the driver.
     """
-    row = df.select(_file_hash()).distinct().agg(
-        F.count(F.lit(1)).alias("n"), F.bit_xor("h").alias("x")).first()
-    return _digest(row)
-
-
-def source_digest_and_max(df: DataFrame, column: str):
-    """``source_digest(df)`` and the largest value of ``column``, from one scan."""
-    per_file = df.select(_file_hash(), F.col(column).alias("v")).groupBy("h").agg(F.max("v").alias("v"))
-    row = per_file.agg(F.count(F.lit(1)).alias("n"), F.bit_xor("h").alias("x"), F.max("v").alias("v")).first()
-    return _digest(row), row["v"]
+    files = (spark.read.format("binaryFile").option("recursiveFileLookup", "true")
+             .load([table_path(root, n) for n in names]).select("path", "length", "modificationTime"))
+    row = files.agg(F.count(F.lit(1)).alias("n"), F.bit_xor(F.xxhash64("path", "length", "modificationTime")).alias("x")).first()
+    return f"{row['n']}-{(row['x'] or 0) & 0xFFFFFFFFFFFFFFFF:016x}"
 
 
 def is_directory(spark: SparkSession, path: str) -> bool:

@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 
 from quotecast.operators import bars
 from quotecast.plans import bars as bar_plans
-from quotecast.session import end_of_ingest_day, latest_ingest_run, store_root
-from quotecast.sources.tables import read_table, source_digest, source_digest_and_max
+from quotecast.session import store_root
+from quotecast.sources.tables import read_table, source_digest
 
 
 def same_rows(a, b) -> bool:
@@ -21,7 +21,7 @@ def same_rows(a, b) -> bool:
 
 
 def marker(spark, root: str) -> str:
-    digest = source_digest(read_table(spark, root, "fx_daily_snapshots"))
+    digest = source_digest(spark, root, "fx_daily_snapshots")
     return f"{store_root(spark, root)}/features_by_source/{digest}.done"
 
 
@@ -40,7 +40,7 @@ def test_a_new_snapshot_file_triggers_a_rebuild(spark, sf0001):
     os.makedirs(table)
     shutil.copy(os.path.join(sf0001, "fx_daily_snapshots.parquet"), os.path.join(table, "part-first.parquet"))
     before = bar_plans.current_features(spark, root)
-    first_digest = source_digest(read_table(spark, root, "fx_daily_snapshots"))
+    first_digest = source_digest(spark, root, "fx_daily_snapshots")
     assert same_rows(before, bars.daily_features(read_table(spark, root, "fx_daily_snapshots")))
 
     # A later snapshot that revises every close of one pair (made up for the test).
@@ -52,7 +52,7 @@ def test_a_new_snapshot_file_triggers_a_rebuild(spark, sf0001):
     revised.write.mode("append").parquet(table)
 
     after = bar_plans.current_features(spark, root)
-    assert source_digest(read_table(spark, root, "fx_daily_snapshots")) != first_digest
+    assert source_digest(spark, root, "fx_daily_snapshots") != first_digest
     expected = bars.daily_features(read_table(spark, root, "fx_daily_snapshots"))
     assert same_rows(after, expected)
     assert not same_rows(after, before)
@@ -64,11 +64,3 @@ def test_reused_clean_bars_equal_a_fresh_build(spark, odd):
     assert stored.columns == fresh.columns
     assert stored.count() == fresh.count()
     assert stored.exceptAll(fresh).isEmpty() and fresh.exceptAll(stored).isEmpty()
-
-
-def test_one_scan_gives_the_digest_and_the_newest_snapshot(spark, odd):
-    raw = read_table(spark, odd, "fx_daily_snapshots")
-    digest, newest = source_digest_and_max(raw, "ingest_date")
-    assert digest == source_digest(raw)
-    assert newest == raw.agg(F.max("ingest_date")).first()[0]
-    assert end_of_ingest_day(newest) == latest_ingest_run(raw)
