@@ -29,8 +29,8 @@ import numpy as np
 
 # Normal quantile for a two-sided 80% interval (alpha = 0.2).
 Z_80 = 1.2815515655446
-# Coefficients are searched inside (-BOUND, BOUND).
-BOUND = 0.9999
+# Coefficients are searched up to here: nearer to 1 the likelihood no longer changes noticeably.
+BOUND = 1 - 1e-9
 MIN_OBS = 10
 
 
@@ -259,23 +259,42 @@ def search_axes() -> tuple[np.ndarray, np.ndarray]:
     Near-cancelling roots (s near 0) make the likelihood almost flat along the
     ridge theta = -phi with narrow peaks beside it, so s is spaced
     logarithmically around 0; peaks close to the unit circle are caught by
-    spacing phi's distance to +/-1 logarithmically down to 1e-4.
+    spacing phi's distance to +/-1 logarithmically down to 1e-5. ``corner_starts``
+    covers what lies beyond.
     """
     inner = np.linspace(-0.9, 0.9, 19)
-    edge = 1.0 - np.logspace(-4, -1, 13)[:-1]
+    edge = 1.0 - np.logspace(-5, -1, 17)[:-1]
     phi = np.unique(np.concatenate([-edge, inner, edge]))
     side = np.logspace(-3, np.log10(1.99), 16)
     excess = np.concatenate([-side[::-1], [0.0], side])
     return phi, excess
 
 
-def fit_arma11(x, starts: int = 3, margin: float = 10.0, tol: float = 1e-7) -> dict:
+def corner_starts(x: np.ndarray) -> list[tuple[float, float, float, float]]:
+    """The best start beside each corner where phi and -theta approach 1 or -1 together.
+
+    There the likelihood depends on how they approach: on ``(phi + theta)^2 / (1 - phi^2)``, the share
+    of a component that never decays. That share is spaced logarithmically, at several distances.
+    """
+    gap, share = np.meshgrid(np.logspace(-9, -5, 5), np.logspace(-6, 3, 28), indexing="ij")
+    found = []
+    for sign in (-1.0, 1.0):
+        phi = sign * (1.0 - gap.ravel())
+        for side in (-1.0, 1.0):
+            excess = side * np.sqrt(share * gap * (2.0 - gap)).ravel()
+            ll = _profile_ridge(x, phi, excess)
+            i = int(np.argmax(ll))
+            if np.isfinite(ll[i]):
+                found.append((float(phi[i]), float(excess[i]), 0.5 * float(gap.ravel()[i]), 0.2 * abs(float(excess[i]))))
+    return found
+
+
+def fit_arma11(x, margin: float = 10.0, tol: float = 1e-7) -> dict:
     """Maximum-likelihood ARMA(1,1) of one series.
 
-    A grid over (phi, s = phi + theta) finds the basins; up to ``starts`` local
-    maxima of the grid within ``margin`` log-likelihood units of the best are
-    refined by shrinking grids until the steps are below ``tol`` (1e-7 leaves
-    the likelihood flat to far below 1e-9). Returns status 'failed' with NULL
+    A grid over (phi, s = phi + theta) finds the basins. Every local maximum of the grid within
+    ``margin`` log-likelihood units of the best, and the best start beside each corner, is climbed
+    with growing precision, while its likelihood can still win, until the steps are below ``tol`` (1e-7 leaves the likelihood flat to far below 1e-9). Returns status 'failed' with NULL
     parameters for fewer than ``MIN_OBS`` values or a constant series.
     """
     x = np.asarray(x, dtype=float)
@@ -295,17 +314,21 @@ def fit_arma11(x, starts: int = 3, margin: float = 10.0, tol: float = 1e-7) -> d
     if peaks.size == 0:
         return failed
     peak_ll = ll[peaks[:, 0], peaks[:, 1]]
-    order = np.argsort(-peak_ll)[:starts]
-    order = order[peak_ll[order] >= peak_ll[order[0]] - margin]
+    order = np.flatnonzero(peak_ll >= peak_ll.max() - margin)
     climbs = [(float(phi_axis[i]), float(s_axis[j]),
                0.5 * max(np.diff(phi_axis[max(i - 1, 0):i + 2]).min(), 1e-5),
                0.5 * max(np.diff(s_axis[max(j - 1, 0):j + 2]).min(), 1e-5)) for i, j in peaks[order]]
-    best = None
-    for phi, theta, value in refine(x, climbs, tol=tol):
-        if best is None or value > best[2]:
-            best = (phi, theta, value)
-    if best is None or not np.isfinite(best[2]):
-        return failed
+    climbs += corner_starts(x)
+    for precision, lead in ((1e-3, 1.0), (1e-4, 0.1), (1e-5, 0.01), (tol, 0.0)):
+        ends = refine(x, climbs, tol=precision)
+        top = max(value for _, _, value in ends)
+        if not np.isfinite(top):
+            return failed
+        # Climbs that ended at the same point go on as one.
+        still = {(round(phi / precision), round((phi + theta) / precision)): (phi, phi + theta, min(precision, start[2]), min(precision, start[3]))
+                 for (phi, theta, value), start in zip(ends, climbs) if value >= top - lead}
+        climbs = list(still.values())
+    best = max(ends, key=lambda end: end[2])
     phi, theta = best[0], best[1]
     state = evaluate(x, phi, theta)
     return {"status": "ok", "n_obs": n, "phi": phi, "theta": theta, **state}

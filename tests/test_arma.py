@@ -202,3 +202,16 @@ def test_linear_scan_matches_the_plain_recursion(low, high):
         assert np.max(np.abs(y - expected)) <= 2e-8 * scale
     else:
         assert np.max(np.abs(y - expected)) <= 1e-12 * scale
+
+
+@pytest.mark.parametrize("level", [0.0, 0.2])
+def test_fit_reaches_the_supremum_at_the_edge(level):
+    """A constant level in white noise is best explained where phi and -theta approach 1 together."""
+    x = level + np.random.default_rng(3).normal(size=500)
+    fit = kernels.fit_arma11(x)
+    edge = 1 - np.logspace(-7, -0.3, 40)
+    axis = np.concatenate([-edge, np.linspace(-0.5, 0.5, 11), edge])
+    phi, theta = (a.ravel() for a in np.meshgrid(axis, axis))
+    s, log_r, _, _ = kernels.innovations(x, phi, theta)
+    best = kernels.profile_loglik(s, log_r, x.size).max()
+    assert fit["loglik"] >= best - 1e-6 * abs(best)
