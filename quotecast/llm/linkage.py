@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quotecast.llm.tables import small, stored
@@ -36,32 +36,37 @@ def components(edges: DataFrame) -> DataFrame:
 
 
 def crowded(keys: DataFrame) -> DataFrame:
-    """Store the rows of keys (node, key) whose key has at least two nodes."""
+    """Store the rows of keys (node, key, ...) whose key has at least two nodes."""
     ends = keys.groupBy("key").agg(F.min("node").alias("lo"), F.max("node").alias("hi"))
     return stored(keys.join(small(stored(ends.where("lo != hi").select("key"))), "key").distinct())
 
 
-def group(shared: DataFrame, verify: Callable[[DataFrame], DataFrame]) -> DataFrame:
+def group(shared: DataFrame, verify: Callable[[DataFrame], DataFrame], maybe: Callable[[Column, Column], Column] | None = None) -> DataFrame:
     """Group the nodes of crowded keys (node, key); ``verify`` keeps the pairs (a, b) that are similar.
 
+    ``maybe`` tells from the column ``sketch`` of two nodes whether they can be similar. It is asked while
+    pairs are joined, so that the others are never shuffled; without it all pairs are verified.
     Returns (node, part) for the nodes that have a partner.
     """
+    if maybe is None:
+        shared, maybe = shared.withColumn("sketch", F.lit(0)), lambda a, b: F.lit(True)
     links = None
     labels = None
     for turn in range(PIVOT_ROUNDS + 1):
         now = shared.withColumn("part", F.col("node")) if labels is None else (
             shared.join(labels, "node", "left").withColumn("part", F.coalesce("part", "node")))
         if turn < PIVOT_ROUNDS:
-            pivots = (now.groupBy("key").agg(F.min_by(F.struct("node", "part"), F.xxhash64("node", F.pmod("key", F.lit(4)), F.lit(turn))).alias("p"), F.min("part").alias("lo"), F.max("part").alias("hi"))
-                      .where("lo != hi").select("key", F.col("p.node").alias("b"), F.col("p.part").alias("b_part")))
-            pairs = now.join(pivots, "key").where("part != b_part").select(F.col("node").alias("a"), "b")
+            pivots = (now.groupBy("key").agg(F.min_by(F.struct("node", "part", "sketch"), F.xxhash64("node", F.pmod("key", F.lit(4)), F.lit(turn))).alias("p"), F.min("part").alias("lo"), F.max("part").alias("hi"))
+                      .where("lo != hi").select("key", F.col("p.node").alias("b"), F.col("p.part").alias("b_part"), F.col("p.sketch").alias("b_sketch")))
+            pairs = now.join(pivots, "key").where("part != b_part").where(maybe(F.col("sketch"), F.col("b_sketch"))).select(F.col("node").alias("a"), "b")
         else:
             sizes = now.groupBy("key", "part").agg(F.count("*").alias("n"))
             main = (sizes.groupBy("key").agg(F.max(F.struct("n", "part")).alias("m"), F.count("*").alias("parts"))
                     .where("parts > 1").select("key", F.col("m.part").alias("main")))
             apart = now.join(main, "key")
-            outside = apart.where("part != main").select("key", F.col("node").alias("b"), F.col("part").alias("b_part"))
-            pairs = (apart.join(outside, "key").where("part != b_part and (part = main or node < b)").select(F.col("node").alias("a"), "b"))
+            outside = apart.where("part != main").select("key", F.col("node").alias("b"), F.col("part").alias("b_part"), F.col("sketch").alias("b_sketch"))
+            pairs = (apart.join(outside, "key").where("part != b_part and (part = main or node < b)")
+                     .where(maybe(F.col("sketch"), F.col("b_sketch"))).select(F.col("node").alias("a"), "b"))
         found = stored(verify(pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()))
         if found.isEmpty():
             continue

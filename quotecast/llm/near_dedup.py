@@ -3,7 +3,8 @@
 Shingles are runs of five words. A shingle's weight in a document is its count times a damped
 inverse document frequency. Improved consistent weighted sampling draws one (shingle, level) per
 hash function, so two documents draw alike with a probability equal to their weighted Jaccard
-similarity. Draws are joined in bands; documents that share a band are verified exactly.
+similarity. Draws are joined in bands; documents that share a band are verified exactly, but for those
+of which fewer than ``LEAST_DRAWS`` of the 80 draws agree.
 """
 
 from __future__ import annotations
@@ -12,7 +13,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quotecast.llm.linkage import crowded, group
@@ -27,6 +28,11 @@ FREQUENCY_BITS = 18
 #: Power of the inverse document frequency. At 1, a passage that very many documents share would
 #: weigh less than one edited word, and the copies of a widely copied text would no longer be near.
 DAMPING = 0.1
+#: Draws of which four bits agree. At a similarity of 0.8 that are 65 on average; less than 48 would be
+#: five standard deviations off.
+LEAST_DRAWS = 48
+#: Bytes of text drawn at once, so that the arrays stay in the processor's cache.
+DRAW_BYTES = 1 << 18
 DRAW_BITS = 16
 HASH_BITS = 44
 
@@ -95,9 +101,10 @@ class WeightedSampler:
         self.cost = np.log(random.gamma(2, 1, size)).astype(np.float32)
         self.factors = random.integers(1, 1 << 62, BANDS * ROWS, np.uint64) * np.uint64(2) + np.uint64(1)
 
-    def bands(self, codes: np.ndarray, weights: np.ndarray, starts: np.ndarray) -> np.ndarray:
-        """Band keys of the texts whose shingles begin at ``starts``: an array texts x BANDS."""
+    def bands(self, codes: np.ndarray, weights: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Band keys of the texts whose shingles begin at ``starts`` (texts x BANDS), and four bits of each draw (texts x 5)."""
         out = np.zeros((len(starts), BANDS), np.uint64)
+        sketch = np.zeros((len(starts), BANDS * ROWS // 16), np.uint64)
         for i, factor in enumerate(self.factors):
             spread = codes * factor
             spread ^= spread >> np.uint64(29)
@@ -110,11 +117,23 @@ class WeightedSampler:
             order = np.where(bits < 0, ~bits & 0xFFFFFFFF, bits | 0x80000000).astype(np.uint64)
             name = (spread + level.astype(np.int64).astype(np.uint64) * np.uint64(0x9E3779B1)) & np.uint64(0xFFFFFFFF)
             least = np.minimum.reduceat(order << np.uint64(32) | name, starts) & np.uint64(0xFFFFFFFF)
+            sketch[:, i // 16] |= (least >> np.uint64(8) & np.uint64(15)) << np.uint64(4 * (i % 16))
             band = out[:, i // ROWS]
             band += least + np.uint64(i // ROWS + 1)
             band *= np.uint64(0xD6E8FEB86659FD93)
             band ^= band >> np.uint64(32)
-        return out
+        return out, sketch
+
+
+def draws_agree(a: Column, b: Column) -> Column:
+    """Whether the sketches of two texts agree in at least LEAST_DRAWS draws."""
+    differing = F.lit(0)
+    for i in range(BANDS * ROWS // 16):
+        bits = a[i].bitwiseXOR(b[i])
+        bits = bits.bitwiseOR(F.shiftrightunsigned(bits, 1))
+        bits = bits.bitwiseOR(F.shiftrightunsigned(bits, 2)).bitwiseAND(0x1111111111111111)
+        differing = differing + F.bit_count(bits)
+    return differing <= BANDS * ROWS - LEAST_DRAWS
 
 
 def near_duplicates(documents: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
@@ -127,24 +146,26 @@ def near_duplicates(documents: DataFrame, similarity: float = SIMILARITY) -> Dat
     and empty texts too) are classes of their own.
     """
     spark = documents.sparkSession
-    texts = documents.select(F.col("doc_id").cast("bigint").alias("doc_id"), text_hash().alias("text_hash"), F.md5("text").alias("node"), "text")
+    texts = documents.select(F.col("doc_id").cast("bigint").alias("doc_id"), text_hash().alias("text_hash"), F.unhex(F.md5("text")).alias("node"), "text")
     rarity = spark.sparkContext.broadcast(document_frequencies(texts.select("text")))
 
     def draw(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hasher, sampler = WordHasher(ascii_words()), WeightedSampler()
         for batch in batches:
-            for rows, data, offsets in pieces(batch, "text"):
+            for rows, data, offsets in pieces(batch, "text", DRAW_BYTES):
                 of, codes, counts = shingles(hasher, data, offsets)
                 worded, starts = np.unique(of, return_index=True)
-                keys = sampler.bands(codes, log_weights(codes, counts, rarity.value), starts) if len(of) else np.zeros((0, BANDS), np.uint64)
-                ends = np.zeros(rows.num_rows + 1, np.int32)
-                ends[worded + 1] = BANDS
-                lists = pa.ListArray.from_arrays(pa.array(np.cumsum(ends, dtype=np.int32)), pa.array(keys.view(np.int64).ravel()))
-                yield pa.RecordBatch.from_arrays([*rows.columns[:3], lists], ["doc_id", "text_hash", "node", "bands"])
-
-    drawn = stored(texts.mapInArrow(draw, "doc_id bigint, text_hash bigint, node string, bands array<bigint>"))
+                drawn = sampler.bands(codes, log_weights(codes, counts, rarity.value), starts) if len(of) else (np.zeros((0, 1), np.uint64),) * 2
+                lists = []
+                for values in drawn:
+                    ends = np.zeros(rows.num_rows + 1, np.int32)
+                    ends[worded + 1] = values.shape[1]
+                    lists.append(pa.ListArray.from_arrays(pa.array(np.cumsum(ends, dtype=np.int32)), pa.array(values.view(np.int64).ravel())))
+                yield pa.RecordBatch.from_arrays([*rows.columns[:3], *lists], ["doc_id", "text_hash", "node", "bands", "sketch"])
+
+    drawn = stored(texts.mapInArrow(draw, "doc_id bigint, text_hash bigint, node binary, bands array<bigint>, sketch array<bigint>"))
     nodes = drawn.where(F.size("bands") > 0).dropDuplicates(["node"])
-    keys = crowded(nodes.select("node", F.explode("bands").alias("key")))
+    keys = crowded(nodes.select("node", F.explode("bands").alias("key"), "sketch"))
     candidates = small(stored(keys.select("node").distinct()))
 
     def weigh(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -159,7 +180,7 @@ def near_duplicates(documents: DataFrame, similarity: float = SIMILARITY) -> Dat
                     pa.ListArray.from_arrays(ends, pa.array(weights, pa.float32()))], ["node", "codes", "weights"])
 
     sets = stored(texts.join(candidates, "node", "left_semi").select("node", "text")
-                  .mapInArrow(weigh, "node string, codes array<bigint>, weights array<float>").dropDuplicates(["node"]))
+                  .mapInArrow(weigh, "node binary, codes array<bigint>, weights array<float>").dropDuplicates(["node"]))
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -175,9 +196,9 @@ def near_duplicates(documents: DataFrame, similarity: float = SIMILARITY) -> Dat
     def verify(pairs: DataFrame) -> DataFrame:
         for side in ("b", "a"):
             pairs = pairs.join(sets.select(F.col("node").alias(side), F.col("codes").alias(f"{side}_codes"), F.col("weights").alias(f"{side}_weights")), side)
-        return pairs.mapInArrow(compare, "a string, b string")
+        return pairs.mapInArrow(compare, "a binary, b binary")
 
-    parts = group(keys, verify)
+    parts = group(keys, verify, draws_agree)
     worded = F.size("bands") > 0
     rows = drawn.select("doc_id", "text_hash", F.when(worded, F.col("node")).alias("node")).join(parts, "node", "left")
     rows = rows.select("doc_id", "text_hash", F.coalesce("part", "node").alias("part"))
