@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from quotecast.llm.tables import small, stored
 
-PIVOT_ROUNDS = 3
+PIVOT_ROUNDS = 2
 
 
 def components(edges: DataFrame) -> DataFrame:
@@ -35,6 +35,18 @@ def components(edges: DataFrame) -> DataFrame:
             return labels
 
 
+def merged(labels: DataFrame | None, edges: DataFrame) -> DataFrame:
+    """Labels (node, part) after new edges (a, b): only the parts that the edges join are worked on."""
+    if labels is None:
+        return components(edges)
+    for side in ("a", "b"):
+        own = labels.select(F.col("node").alias(side), F.col("part").alias(f"{side}_part"))
+        edges = edges.join(own, side, "left").withColumn(f"{side}_part", F.coalesce(f"{side}_part", side))
+    joined = components(edges.select(F.col("a_part").alias("a"), F.col("b_part").alias("b")))
+    moved = labels.join(joined.select(F.col("node").alias("part"), F.col("part").alias("low")), "part", "left")
+    return stored(moved.select("node", F.coalesce("low", "part").alias("part")).union(joined.join(labels, "node", "left_anti").select("node", "part")))
+
+
 def crowded(keys: DataFrame) -> DataFrame:
     """Store the rows of keys (node, key, ...) whose key has at least two nodes."""
     ends = keys.groupBy("key").agg(F.min("node").alias("lo"), F.max("node").alias("hi"))
@@ -50,7 +62,6 @@ def group(shared: DataFrame, verify: Callable[[DataFrame], DataFrame], maybe: Ca
     """
     if maybe is None:
         shared, maybe = shared.withColumn("sketch", F.lit(0)), lambda a, b: F.lit(True)
-    links = None
     labels = None
     for turn in range(PIVOT_ROUNDS + 1):
         now = shared.withColumn("part", F.col("node")) if labels is None else (
@@ -70,6 +81,5 @@ def group(shared: DataFrame, verify: Callable[[DataFrame], DataFrame], maybe: Ca
         found = stored(verify(pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()))
         if found.isEmpty():
             continue
-        links = found if links is None else links.union(found)
-        labels = components(links)
+        labels = merged(labels, found)
     return labels if labels is not None else shared.select("node", F.col("node").alias("part")).limit(0)

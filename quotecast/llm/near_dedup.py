@@ -32,8 +32,10 @@ DAMPING = 0.1
 #: five standard deviations off.
 LEAST_DRAWS = 48
 #: Bytes of text drawn at once, so that the arrays stay in the processor's cache.
-DRAW_BYTES = 1 << 18
+DRAW_BYTES = 1 << 20
 DRAW_BITS = 16
+#: Shingles below this height are looked at first. It changes the speed only.
+LIKELY = -4.5
 HASH_BITS = 44
 
 
@@ -90,8 +92,19 @@ def log_weights(codes: np.ndarray, counts: np.ndarray, rarity: np.ndarray) -> np
     return np.log(counts.astype(np.float32)) + rarity[(codes >> np.uint64(HASH_BITS - FREQUENCY_BITS)).astype(np.int64)]
 
 
+def sortable(heights: np.ndarray) -> np.ndarray:
+    """32-bit floats as integers in the same order, in the upper half of 64 bits."""
+    bits = heights.astype(np.float32).view(np.int32).astype(np.int64)
+    return np.where(bits < 0, ~bits & 0xFFFFFFFF, bits | 0x80000000).astype(np.uint64) << np.uint64(32)
+
+
 class WeightedSampler:
-    """Improved consistent weighted sampling, with one table of random draws for all shingles."""
+    """Improved consistent weighted sampling, with one table of random draws for all shingles.
+
+    A shingle's height is at least ``cost - rate`` of its table entry less its log weight, so only the few
+    shingles for which that is below ``LIKELY`` are evaluated first. Texts whose least height could still be
+    undercut by another shingle are evaluated in full; the draws are those of a full evaluation.
+    """
 
     def __init__(self):
         random = np.random.default_rng(20)
@@ -99,24 +112,38 @@ class WeightedSampler:
         self.rate = random.gamma(2, 1, size).astype(np.float32)
         self.shift = random.random(size, np.float32)
         self.cost = np.log(random.gamma(2, 1, size)).astype(np.float32)
+        self.likely = self.cost - self.rate < LIKELY
         self.factors = random.integers(1, 1 << 62, BANDS * ROWS, np.uint64) * np.uint64(2) + np.uint64(1)
 
+    def lower(self, least: np.ndarray, texts: np.ndarray, spread: np.ndarray, weights: np.ndarray) -> None:
+        """Set ``least`` of each text that occurs in ``texts`` (ascending) to its least height and that shingle's name."""
+        if not len(texts):
+            return
+        draw = (spread >> np.uint64(64 - DRAW_BITS)).view(np.int64)
+        rate, shift = self.rate[draw], self.shift[draw]
+        level = np.floor(weights / rate + shift)
+        height = self.cost[draw] - rate * (level - shift + 1)
+        name = ((spread >> np.uint64(16)) + level.astype(np.int64).view(np.uint64) * np.uint64(0x9E3779B1)) & np.uint64(0xFFFFFFFF)
+        first = np.flatnonzero(np.r_[True, texts[1:] != texts[:-1]])
+        least[texts[first]] = np.minimum.reduceat(sortable(height) | name, first)
+
     def bands(self, codes: np.ndarray, weights: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Band keys of the texts whose shingles begin at ``starts`` (texts x BANDS), and four bits of each draw (texts x 5)."""
         out = np.zeros((len(starts), BANDS), np.uint64)
         sketch = np.zeros((len(starts), BANDS * ROWS // 16), np.uint64)
+        sizes = np.diff(np.r_[starts, len(codes)])
+        texts = np.repeat(np.arange(len(starts)), sizes)
+        settled = sortable(LIKELY - np.maximum.reduceat(weights, starts) - 0.001)
         for i, factor in enumerate(self.factors):
             spread = codes * factor
-            spread ^= spread >> np.uint64(29)
-            spread *= np.uint64(0xBF58476D1CE4E5B9)
-            draw = (spread >> np.uint64(64 - DRAW_BITS)).astype(np.int64)
-            rate, shift = self.rate[draw], self.shift[draw]
-            level = np.floor(weights / rate + shift)
-            height = self.cost[draw] - rate * (level - shift + 1)
-            bits = height.view(np.int32).astype(np.int64)
-            order = np.where(bits < 0, ~bits & 0xFFFFFFFF, bits | 0x80000000).astype(np.uint64)
-            name = (spread + level.astype(np.int64).astype(np.uint64) * np.uint64(0x9E3779B1)) & np.uint64(0xFFFFFFFF)
-            least = np.minimum.reduceat(order << np.uint64(32) | name, starts) & np.uint64(0xFFFFFFFF)
+            likely = np.flatnonzero(self.likely.take((spread >> np.uint64(64 - DRAW_BITS)).view(np.int64), mode="clip"))
+            least = np.full(len(starts), ~np.uint64(0))
+            self.lower(least, texts[likely], spread[likely], weights[likely])
+            unsure = np.flatnonzero(least >= settled)
+            ends = np.cumsum(sizes[unsure])
+            rest = np.repeat(starts[unsure] - ends + sizes[unsure], sizes[unsure]) + np.arange(ends[-1] if len(ends) else 0)
+            self.lower(least, texts[rest], spread[rest], weights[rest])
+            least &= np.uint64(0xFFFFFFFF)
             sketch[:, i // 16] |= (least >> np.uint64(8) & np.uint64(15)) << np.uint64(4 * (i % 16))
             band = out[:, i // ROWS]
             band += least + np.uint64(i // ROWS + 1)

@@ -10,6 +10,7 @@ import random
 import re
 import zlib
 
+import numpy as np
 import pytest
 import tiktoken
 from pyspark.sql import functions as F
@@ -235,3 +236,26 @@ def test_byte_bpe_equals_the_library(documents, rows, empty):
     assert byte_bpe.encode_documents(empty, ranks).count() == 0
     mixed = "it's  \n\n a1b2 \t x!? " * 50
     assert [i for part in byte_bpe.parts(mixed, 7) for i in plain.encode_ordinary(part)] == plain.encode_ordinary(mixed)
+
+
+def test_edit_distance_bound_equals_the_full_table():
+    draw = np.random.default_rng(3)
+    for _ in range(300):
+        a, b = ("".join(draw.choice(list("abé"), draw.integers(0, 12))) for _ in range(2))
+        row = list(range(len(b) + 1))
+        for i, x in enumerate(a, 1):
+            before, row = row, [i]
+            for j, y in enumerate(b, 1):
+                row.append(min(before[j] + 1, row[-1] + 1, before[j - 1] + (x != y)))
+        assert [line_dedup.within(a, b, most) for most in range(13)] == [row[-1] <= most for most in range(13)]
+
+
+def test_draws_do_not_depend_on_which_shingles_are_tried_first(monkeypatch):
+    draw = np.random.default_rng(4)
+    codes = draw.integers(0, 1 << near_dedup.HASH_BITS, 5000, np.uint64)
+    weights = np.log(draw.integers(1, 9, 5000)).astype(np.float32)
+    starts = np.r_[0, 1, 3, 40, 700, 701]
+    fast = near_dedup.WeightedSampler().bands(codes, weights, starts)
+    monkeypatch.setattr(near_dedup, "LIKELY", 99.0)
+    full = near_dedup.WeightedSampler().bands(codes, weights, starts)
+    assert all((a == b).all() for a, b in zip(fast, full))
