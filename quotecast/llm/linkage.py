@@ -1,8 +1,7 @@
 """Groups of similar items from shared keys, without pairing up whole buckets.
 
 Items that share a key are candidates. In each bucket one item is compared with all others, which
-links most of a large group at once; this is repeated with other items, another one in each bucket,
-while it joins many. What is then still apart
+links most of a large group at once; this is repeated with other items. What is then still apart
 is compared in full: every item outside a bucket's main group with every item of another group. So
 each two items that share a key end in one group or have been compared, and no bucket is capped.
 """
@@ -16,8 +15,7 @@ from pyspark.sql import functions as F
 
 from quotecast.llm.tables import small, stored
 
-#: Items are compared with single ones while a round still finds this share of the first round's links.
-WORTHWHILE = 0.01
+PIVOT_ROUNDS = 2
 
 
 def components(edges: DataFrame) -> DataFrame:
@@ -65,12 +63,11 @@ def group(shared: DataFrame, verify: Callable[[DataFrame], DataFrame], maybe: Ca
     if maybe is None:
         shared, maybe = shared.withColumn("sketch", F.lit(0)), lambda a, b: F.lit(True)
     labels = None
-    most, turn, single = 0, 0, True
-    while True:
+    for turn in range(PIVOT_ROUNDS + 1):
         now = shared.withColumn("part", F.col("node")) if labels is None else (
             shared.join(labels, "node", "left").withColumn("part", F.coalesce("part", "node")))
-        if single:
-            pivots = (now.groupBy("key").agg(F.min_by(F.struct("node", "part", "sketch"), F.xxhash64("node", "key", F.lit(turn))).alias("p"), F.min("part").alias("lo"), F.max("part").alias("hi"))
+        if turn < PIVOT_ROUNDS:
+            pivots = (now.groupBy("key").agg(F.min_by(F.struct("node", "part", "sketch"), F.xxhash64("node", F.pmod("key", F.lit(4)), F.lit(turn))).alias("p"), F.min("part").alias("lo"), F.max("part").alias("hi"))
                       .where("lo != hi").select("key", F.col("p.node").alias("b"), F.col("p.part").alias("b_part"), F.col("p.sketch").alias("b_sketch")))
             pairs = now.join(pivots, "key").where("part != b_part").where(maybe(F.col("sketch"), F.col("b_sketch"))).select(F.col("node").alias("a"), "b")
         else:
@@ -82,10 +79,7 @@ def group(shared: DataFrame, verify: Callable[[DataFrame], DataFrame], maybe: Ca
             pairs = (apart.join(outside, "key").where("part != b_part and (part = main or node < b)")
                      .where(maybe(F.col("sketch"), F.col("b_sketch"))).select(F.col("node").alias("a"), "b"))
         found = stored(verify(pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()))
-        links = found.count()
-        if links:
-            labels = merged(labels, found)
-        if not single:
-            break
-        most, turn, single = max(most, links), turn + 1, links > WORTHWHILE * most
+        if found.isEmpty():
+            continue
+        labels = merged(labels, found)
     return labels if labels is not None else shared.select("node", F.col("node").alias("part")).limit(0)
