@@ -211,6 +211,25 @@ def test_line_dedup_keeps_first_occurrence(spark, documents, empty):
     assert line_dedup.drop_repeated_lines(empty).count() == 0
 
 
+def test_line_dedup_finds_edited_lines_of_any_length(spark):
+    # Made-up lines, each with a copy in which one word in 20, at least one, has another syllable.
+    draw, rows = random.Random(8), []
+    for i in range(300):
+        words = " ".join(made_text(1000 + i, (6, 10, 20, 30, 50)[i % 5]).split()).split()
+        edited = list(words)
+        for j in draw.sample(range(len(words)), max(1, len(words) // 20)):
+            edited[j] = "zu" + words[j][2:]
+        rows += [(i, " ".join(words)), (1000 + i, " ".join(edited))]
+    text = dict(rows)
+    similar = {1000 + i for i in range(300) if line_dedup.within(text[i], text[1000 + i], int(len(text[i]) * 0.1 + 1e-9))}
+    cut = line_dedup.repeated_lines(spark.createDataFrame(rows, "doc_id bigint, text string"))
+    found = {r["doc_id"] for r in cut.collect()}
+    assert len(similar) > 250 and found <= similar
+    for kind in range(5):
+        own = {i for i in similar if i % 5 == kind}
+        assert len(own & found) >= 0.98 * len(own)
+
+
 def test_near_duplicates_join_edited_copies(spark, documents, rows, empty):
     words = made_text(70, 400).split()
     copies = [(i, " ".join(w if j != 13 * i % 400 else f"edit{i}" for j, w in enumerate(words))) for i in range(60)]
