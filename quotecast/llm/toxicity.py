@@ -21,10 +21,11 @@ from quotecast.llm.tables import stored
 from quotecast.llm.words import WordHasher, ascii_words, pieces
 
 TRAIN_ROWS = 10_000
-FEATURES = 3000
-#: Standard deviations by which a feature's labels must differ from chance.
-LEAST_SURPRISE = 5.0
-LEAST_ROWS = 5
+FEATURES = 20_000
+#: Standard deviations from chance at which a feature's labels are fully trusted. The penalty of others grows with
+#: the power 2 * CAUTION, so that the rare words of a language with few labels count, but chance finds hardly do.
+SURE = 5.0
+CAUTION = 6
 FOLDS = 3
 BEGINNINGS = (4, 5, 6, 7)
 PENALTY = 0.02
@@ -62,19 +63,22 @@ def sigmoid(x: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(-np.clip(x, -35, 35)))
 
 
-def fit_linear(rows: np.ndarray, columns: np.ndarray, width: int, dense: np.ndarray, target: np.ndarray, steps: int = 200) -> tuple[np.ndarray, np.ndarray]:
-    """Logistic regression with an L2 penalty on 0/1 features at (rows, columns) and some dense columns."""
+def fit_linear(rows: np.ndarray, columns: np.ndarray, width: int, dense: np.ndarray, target: np.ndarray, trust: np.ndarray, steps: int = 200) -> tuple[np.ndarray, np.ndarray]:
+    """Logistic regression with an L2 penalty on 0/1 features at (rows, columns) and some dense columns.
+
+    A feature counts as its ``trust`` (0 to 1) instead of 1, so it needs a larger weight for the same effect.
+    """
     n, size = len(target), width + 1 + dense.shape[1]
     parameters, speed, scale = np.zeros(size), np.zeros(size), np.zeros(size)
     for step in range(1, steps + 1):
-        score = np.bincount(rows, parameters[columns], n) + parameters[width] + dense @ parameters[width + 1:]
+        score = np.bincount(rows, (trust * parameters[:width])[columns], n) + parameters[width] + dense @ parameters[width + 1:]
         error = sigmoid(score) - target
-        slope = np.r_[np.bincount(columns, error[rows], width), error.sum(), error @ dense]
+        slope = np.r_[trust * np.bincount(columns, error[rows], width), error.sum(), error @ dense]
         slope += PENALTY * np.r_[parameters[:width], 0, parameters[width + 1:]]
         speed = 0.9 * speed + 0.1 * slope
         scale = 0.99 * scale + 0.01 * slope**2
         parameters -= 0.1 * (speed / (1 - 0.9**step)) / (np.sqrt(scale / (1 - 0.99**step)) + 1e-8)
-    return parameters[:width], parameters[width:]
+    return trust * parameters[:width], parameters[width:]
 
 
 def train(labelled: DataFrame, categories: list[str]) -> Chain:
@@ -101,9 +105,9 @@ def train(labelled: DataFrame, categories: list[str]) -> Chain:
     if not total["n"]:
         return Chain(categories)
     counts = rows.mapInArrow(count, "feature bigint, n double, " + ", ".join(f"{y} double" for y in names)).groupBy("feature").agg(F.sum("n").alias("n"), *[F.sum(y).alias(y) for y in names])
-    surprise = F.greatest(F.lit(0.0), *[F.abs(F.col(y) - F.col("n") * (total[y] / total["n"])) / F.sqrt(F.col("n") * max(total[y] / total["n"] * (1 - total[y] / total["n"]), 1e-9)) for y in names])
-    best = counts.where((F.col("n") >= LEAST_ROWS) & (surprise >= LEAST_SURPRISE)).orderBy(surprise.desc(), "feature").limit(FEATURES).select("feature").toPandas()
-    chain = Chain(categories, np.sort(best["feature"].to_numpy(np.int64).view(np.uint64)))
+    surprise = [F.abs(F.col(y) - F.col("n") * (total[y] / total["n"])) / F.sqrt(F.col("n") * max(total[y] / total["n"] * (1 - total[y] / total["n"]), 1e-9)) for y in names]
+    best = counts.select("feature", *[x.alias(y) for x, y in zip(surprise, names)]).orderBy(F.greatest(F.lit(0.0), *names).desc(), "feature").limit(FEATURES).toPandas().sort_values("feature", key=lambda f: f.to_numpy(np.int64).view(np.uint64))
+    chain = Chain(categories, best["feature"].to_numpy(np.int64).view(np.uint64))
     shared = chain.features
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -118,12 +122,13 @@ def train(labelled: DataFrame, categories: list[str]) -> Chain:
     earlier = np.zeros((len(table), 0))
     for y in names:
         target, ahead = table[y].to_numpy(), np.zeros(len(table))
+        trust = np.minimum(best[y].to_numpy() / SURE, 1) ** CAUTION
         for k in range(FOLDS):
             inside = fold != k
             place = np.cumsum(inside) - 1
-            weights, tail = fit_linear(place[of[inside[of]]], columns[inside[of]], width, earlier[inside], target[inside])
+            weights, tail = fit_linear(place[of[inside[of]]], columns[inside[of]], width, earlier[inside], target[inside], trust)
             ahead[~inside] = sigmoid(np.bincount(of, weights[columns], len(table)) + tail[0] + earlier @ tail[1:])[~inside]
-        chain.models.append(fit_linear(of, columns, width, earlier, target))
+        chain.models.append(fit_linear(of, columns, width, earlier, target, trust))
         earlier = np.c_[earlier, ahead]
     return chain
 

@@ -125,6 +125,17 @@ def test_toxicity_chain_learns_words_and_stems(spark, documents, empty):
     assert toxicity.score(empty, toxicity.train(labelled.limit(0), ["rude", "toxic"])).count() == 0
 
 
+def test_toxicity_chain_learns_words_with_few_labels(spark):
+    # Made-up slurs: "zug" with any ending is common, "grox" stands in four labelled texts only.
+    def text(i, slur=""):
+        return made_text(i, 40) + (f" {slur}{SYLLABLES[i % 10]}" if slur else "")
+
+    rows = [(text(i, "groxxa" if i < 4 else "zugga" if i < 30 else ""), int(i < 30)) for i in range(300)]
+    chain = toxicity.train(spark.createDataFrame(rows, "text string, toxic int"), ["toxic"])
+    asked = spark.createDataFrame([(i, text(i, "groxxa" if i % 2 else "")) for i in range(1000, 1040)], "doc_id int, text string")
+    assert all((r["p_toxic"] >= 0.5) == (r["doc_id"] % 2 == 1) for r in toxicity.score(asked, chain).collect())
+
+
 def test_token_store_round_trip(spark, documents, rows, empty, tmp_path):
     file = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     token_store.write_tokens(documents, file, str(tmp_path / "store"))
