@@ -26,18 +26,21 @@ WORDS = ["name_before", "word_before", "word_after", "path"]
 
 
 def find_candidates(documents: DataFrame) -> DataFrame:
-    """One row per candidate: doc_id, path, word_no, value and the names and words around it.
+    """One row per candidate: doc_id, path, word_no, match_no, value and the names and words around it.
 
-    A null text has none. A value repeated in a text is found each time.
+    A null text has none. A value repeated in a text is found each time. ``match_no`` counts the candidates
+    of one blank-separated word, as compact JSON or a URL can hold several.
     """
     words = documents.select("doc_id", F.coalesce(F.col("path").cast("string"), F.lit("")).alias("path"), F.split(F.translate("text", "\n\t\r", "   "), " ").alias("words"))
     places = F.filter(F.sequence(F.lit(0), F.size("words") - 1), lambda i: (F.length(F.get("words", i)) >= 16) & F.rlike(F.get("words", i), F.lit(CANDIDATE)))
     near = lambda i, by: F.lower(F.coalesce(F.get("words", i + by), F.lit("")))
     found = words.where("size(words) > 0").select("doc_id", "path", F.explode(F.transform(places, lambda i: F.struct(
         i.alias("word_no"), F.get("words", i).alias("word"), F.concat_ws(" ", near(i, -2), near(i, -1)).alias("before"), near(i, 1).alias("word_after")))).alias("f"))
-    found = found.select("doc_id", "path", "f.*").withColumn("value", F.regexp_extract("word", CANDIDATE, 0))
-    lead = F.concat_ws(" ", "before", F.lower(F.expr("substring_index(word, value, 1)")))
-    return found.select("doc_id", "path", "word_no", "value", F.regexp_extract(lead, r"([\p{L}_.-]+)\W*[:=]\W*$", 1).alias("name_before"),
+    found = found.select("doc_id", "path", "f.*").withColumn("between", F.split("word", CANDIDATE))  # the text before each match and the rest
+    found = found.select("*", F.posexplode(F.regexp_extract_all("word", F.lit(CANDIDATE), F.lit(0))).alias("match_no", "value"))
+    own = F.lower(F.get("between", F.col("match_no")))
+    lead = F.when(F.col("match_no") == 0, F.concat_ws(" ", "before", own)).otherwise(own)
+    return found.select("doc_id", "path", "word_no", "match_no", "value", F.regexp_extract(lead, r"([\p{L}_.-]+)\W*[:=]\W*$", 1).alias("name_before"),
                         F.regexp_extract("before", r"(\S*)$", 1).alias("word_before"), "word_after")
 
 
@@ -64,7 +67,7 @@ def train(findings: DataFrame, dictionary: list[str]) -> PipelineModel | None:
 
     At most TRAIN_FINDINGS rows, chosen by hash, are used. None without both labels.
     """
-    sample = findings.where("label is not null").orderBy(F.xxhash64("value", "doc_id", "word_no")).limit(TRAIN_FINDINGS)
+    sample = findings.where("label is not null").orderBy(F.xxhash64("value", "doc_id", "word_no", "match_no")).limit(TRAIN_FINDINGS)
     sample = describe(sample, dictionary).withColumn("label", F.col("label").cast("double")).cache()
     if sample.select("label").distinct().count() < 2:
         return None

@@ -171,6 +171,15 @@ def test_secret_forest_removes_false_findings(spark, empty):
     assert secret_scan.find_candidates(empty.withColumn("path", F.lit("x"))).count() == 0
 
 
+def test_every_secret_of_a_word_is_found_with_its_name(spark):
+    # Made-up credentials.
+    a, b = (hashlib.sha1(x).hexdigest() for x in (b"a", b"b"))
+    texts = [f'{{"key":"{a}","token":"{b}"}}', f"see http://x.example?key={a}&token={b} now", f"key = {a},{b}"]
+    found = secret_scan.find_candidates(spark.createDataFrame([(i, "x", t) for i, t in enumerate(texts)], "doc_id int, path string, text string"))
+    rows = sorted((r["doc_id"], r["match_no"], r["value"], r["name_before"]) for r in found.collect())
+    assert rows == [(0, 0, a, "key"), (0, 1, b, "token"), (1, 0, a, "key"), (1, 1, b, "token"), (2, 0, a, "key"), (2, 1, b, "")]
+
+
 def test_repeated_passages(documents, rows, empty):
     data = [(i, (t or "").encode()) for i, t in rows]
     counts = collections.Counter(b[j:j + 400] for _, b in data for j in range(len(b) - 399))
