@@ -18,7 +18,6 @@ from pyspark.sql import functions as F
 CANDIDATE = r"(?=[A-Za-z_+/=-]*[0-9])[A-Za-z0-9_+/-]{16,}={0,2}"
 TRAIN_FINDINGS = 20_000
 DICTIONARY_WORDS = 300
-DICTIONARY_DOCUMENTS = 2000
 TREES = 30
 DEPTH = 8
 NUMBERS = ["length", "digits", "capitals", "transitions", "variety", "hexadecimal", "covered"]
@@ -45,9 +44,8 @@ def find_candidates(documents: DataFrame) -> DataFrame:
 
 
 def frequent_words(documents: DataFrame) -> list[str]:
-    """The most frequent words of 3 or more letters in a bounded sample of texts."""
-    sample = documents.select("text").where("text is not null").orderBy(F.xxhash64("text")).limit(DICTIONARY_DOCUMENTS)
-    words = sample.select(F.explode(F.split(F.lower("text"), r"[^\p{L}]+")).alias("word")).where("length(word) >= 3")
+    """The most frequent words of 3 or more letters in all texts."""
+    words = documents.select(F.explode(F.split(F.lower("text"), r"[^\p{L}]+")).alias("word")).where("length(word) >= 3")
     return [r["word"] for r in words.groupBy("word").count().orderBy(F.desc("count"), "word").limit(DICTIONARY_WORDS).collect()]
 
 

@@ -180,6 +180,12 @@ def test_every_secret_of_a_word_is_found_with_its_name(spark):
     assert rows == [(0, 0, a, "key"), (0, 1, b, "token"), (1, 0, a, "key"), (1, 1, b, "token"), (2, 0, a, "key"), (2, 1, b, "")]
 
 
+def test_dictionary_counts_the_words_of_all_texts(spark):
+    words = [SYLLABLES[k // 10] + SYLLABLES[k % 10] for k in range(50)]
+    texts = [(f"{w} {i}",) for k, w in enumerate(words) for i in range(100 - k)]
+    assert secret_scan.frequent_words(spark.createDataFrame(texts, "text string")) == words
+
+
 def test_repeated_passages(documents, rows, empty):
     data = [(i, (t or "").encode()) for i, t in rows]
     counts = collections.Counter(b[j:j + 400] for _, b in data for j in range(len(b) - 399))
