@@ -86,12 +86,13 @@ class ContextTree:
 def train(labelled: DataFrame, documents: int = TRAIN_DOCUMENTS) -> dict[str, ContextTree]:
     """Fit a context tree per language from whole texts.
 
-    ``documents`` bounds the sample per language; rows are chosen by the hash of their text, so the
-    choice doesn't depend on order or partitions. Rows without a text or language are left out.
+    ``documents`` bounds the number of different texts per language; they are chosen by their hash, so the
+    choice doesn't depend on order or partitions. Copies count once. Rows without a text or language are left out.
     """
-    order = Window.partitionBy("lang").orderBy(F.xxhash64("text"), "text")
-    sample = (labelled.where("text is not null and text != '' and lang is not null").select("lang", "text")
-              .withColumn("place", F.row_number().over(order)).where(F.col("place") <= documents).select("lang", "text"))
+    rows = labelled.where("text is not null and text != '' and lang is not null").select("lang", "text", F.xxhash64("text").alias("text_hash"))
+    order = Window.partitionBy("lang").orderBy("text_hash")
+    chosen = rows.select("lang", "text_hash").distinct().withColumn("place", F.row_number().over(order)).where(F.col("place") <= documents)
+    sample = rows.join(F.broadcast(chosen), ["lang", "text_hash"], "left_semi").select("lang", "text").distinct()
     table = (sample.mapInArrow(count_grams, "lang string, gram bigint, n bigint")
              .groupBy("lang", "gram").agg(F.sum("n").alias("n")).toPandas())  # bounded by the sample
     return {lang: ContextTree(own["gram"].to_numpy(np.uint32), own["n"].to_numpy(np.float64)) for lang, own in sorted(table.groupby("lang"))}

@@ -102,6 +102,14 @@ def test_language_is_found_for_texts_not_learned_from(spark, empty):
     assert {r["lang_pred"] for r in language_id.identify(asked, {}).collect()} == {"und"}
 
 
+def test_copies_take_one_place_among_the_texts_learned_from(spark):
+    texts = [made_text(i, 5) for i in range(3)]
+    learned = spark.createDataFrame([(t, "x") for t in texts for _ in range(5)], "text string, lang string")
+    once = spark.createDataFrame([(t, "x") for t in texts], "text string, lang string")
+    found, expected = (language_id.train(rows, 3)["x"].levels[-1] for rows in (learned, once))
+    assert all(np.array_equal(a, b) for a, b in zip(found, expected))
+
+
 def test_code_lengths_are_a_distribution(spark):
     model = language_id.train(spark.createDataFrame([("banana bandana", "x")], "text string, lang string"))["x"]
     import numpy as np
