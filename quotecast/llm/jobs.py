@@ -8,7 +8,9 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quotecast.llm import byte_bpe, decontamination, language_id, line_dedup, line_rules, near_dedup, repeated_passages, token_store, toxicity
+from quotecast.llm import (
+    alignment, byte_bpe, collocations, decontamination, language_id, line_dedup, line_rules, near_dedup, packing, repeated_passages, token_store, toxicity,
+)
 from quotecast.session import checkpoint_root
 
 
@@ -84,3 +86,21 @@ def repeated_passages_removed(spark: SparkSession, root: str) -> DataFrame:
     """What is left of every document without strings of 400 bytes that occur twice or more."""
     cut = repeated_passages.remove_repeats(read(spark, root, "documents"))
     return cut.select("doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256")
+
+
+def packed_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Where every piece of every document stands in training sequences of 2048 tokens."""
+    with open(tokenizer_file("byte_bpe_50k.json"), encoding="utf-8") as f:
+        pieces = packing.pack_documents(read(spark, root, "documents"), f.read(), end_id=1)
+    return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
+
+
+def aligned_documents(spark: SparkSession, root: str) -> DataFrame:
+    """How the tokens of a byte-level and a piece vocabulary line up in every document."""
+    with open(tokenizer_file("byte_bpe_50k.json"), encoding="utf-8") as f, open(tokenizer_file("piece_bpe_32k.model"), "rb") as g:
+        return alignment.align_tokens(read(spark, root, "documents"), f.read(), g.read())
+
+
+def common_phrases(spark: SparkSession, root: str) -> DataFrame:
+    """The 2000 phrases of every language whose words keep together most."""
+    return collocations.mine_phrases(read(spark, root, "documents"))
