@@ -4,41 +4,32 @@ Both tokenise a text's bytes without gaps. All tokens of both are sorted by thei
 the running maximum of the ends before it, both have a boundary, and a new group begins. Within groups,
 each token is linked with every token of the other side whose bytes overlap its own.
 
-Texts are aligned in parts that begin at a space, where both sides always have a boundary, and each different part
-of a batch is aligned once.
+Texts are aligned in parts of about a word, which begin where both sides always have a boundary, and each
+different part of a batch is aligned once.
 """
 
 from __future__ import annotations
 
 import hashlib
 import itertools
-import json
+import re
 from collections import defaultdict
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 import sentencepiece
-from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
-from quotecast.llm.parts import BEFORE_SPACES, segments
-from quotecast.llm.tables import stored
+from quotecast.llm.byte_bpe import encode, encoder, read_vocabulary
+from quotecast.llm.parts import boundaries, segments
+from quotecast.llm.tables import small, stored
 
 #: Texts of so many characters are aligned together.
 BATCH_CHARS = 4 << 20
-#: Most linked id pairs sent to every task (16 bytes each); the counts of the others are joined.
-SENT_PAIRS = 1_000_000
-
-
-def byte_level_lengths(tokenizer_json: str) -> np.ndarray:
-    """Bytes of each id of a byte-level vocabulary, whose entries have one character per byte."""
-    vocabulary = json.loads(tokenizer_json)["model"]["vocab"]
-    lengths = np.zeros(max(vocabulary.values(), default=-1) + 1, np.int64)
-    lengths[list(vocabulary.values())] = [len(token) for token in vocabulary]
-    return lengths
+#: Pair counts (24 bytes each) that every executor may hold.
+BROADCAST_ROWS = 2_000_000
 
 
 def piece_bytes(model: sentencepiece.SentencePieceProcessor) -> list[bytes]:
@@ -68,21 +59,24 @@ class Aligned:
 
 
 class Aligner:
-    """Aligns parts of texts that each begin with a space."""
+    """Aligns parts of texts that begin at one of ``boundary``."""
 
-    def __init__(self, tokenizer_json: str, piece_model: bytes):
-        self.one = Tokenizer.from_str(tokenizer_json)
-        self.one.encode_special_tokens = True
-        self.one_lengths = byte_level_lengths(tokenizer_json)
+    def __init__(self, ranks: dict[bytes, int], piece_model: bytes):
+        self.one = encoder(ranks)
+        self.one_lengths = np.zeros(max(ranks.values(), default=-1) + 1, np.int64)
+        self.one_lengths[list(ranks.values())] = list(map(len, ranks))
         self.other = sentencepiece.SentencePieceProcessor(model_proto=piece_model)
         self.pieces = piece_bytes(self.other)
         self.other_lengths = np.array([len(p) for p in self.pieces])
         self.space = [self.other.piece_to_id("▁")]
+        self.boundary = boundaries(p.decode("latin-1") for p in self.pieces if len(p) > 1)
 
     def __call__(self, parts: list[str]) -> Aligned:
-        ids_a = [e.ids for e in self.one.encode_batch_fast(parts, add_special_tokens=False)]
-        # The piece tokeniser puts a space before each text itself.
-        ids_b = [ids or self.space for ids in self.other.encode([p[1:] for p in parts], num_threads=1)] if parts else []
+        ids_a = [encode(self.one, p) for p in parts]
+        # The piece tokeniser puts a space before each text itself. A line break keeps it away from other parts.
+        spaced = [p[0] == " " for p in parts]
+        ids_b = self.other.encode([p[1:] if s else "\n" + p for p, s in zip(parts, spaced)], num_threads=1) if parts else []
+        ids_b = [(ids or self.space) if s else ids[2:] for ids, s in zip(ids_b, spaced)]
         valid = np.array([b"".join([self.pieces[i] for i in ids]) == p.encode() for p, ids in zip(parts, ids_b)], bool)
         for i in np.flatnonzero(~valid):
             ids_a[i] = ids_b[i] = []
@@ -108,7 +102,7 @@ class Aligner:
         return Aligned(valid, n_a, n_b, a, b, group_a, group_b, first_group, pairs, np.r_[0, each][first_a])
 
 
-def batches_of_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, list[str], list[list[np.ndarray]]]]:
+def batches_of_parts(batches: Iterator[pa.RecordBatch], boundary: re.Pattern) -> Iterator[tuple[pa.RecordBatch, list[str], list[list[np.ndarray]]]]:
     """Yield (rows, different parts, numbers): ``numbers`` holds, for each text, the parts of its segments in order.
 
     A text counts with a space before it; null and empty texts have no parts.
@@ -120,100 +114,64 @@ def batches_of_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.Rec
             texts, size, at = [], 0, start
             while at < batch.num_rows and size < BATCH_CHARS:
                 text = batch.column("text")[at].as_py()
-                texts.append([np.fromiter(map(numbers.__getitem__, BEFORE_SPACES.split(s)), np.int64) for s in segments(" " + text)] if text else [])
+                texts.append([np.fromiter(map(numbers.__getitem__, boundary.split(s)), np.int64) for s in segments(" " + text, boundary)] if text else [])
                 size, at = size + len(text or ""), at + 1
             yield batch.slice(start, at - start), list(numbers), texts
             start = at
 
 
-def spread(first: np.ndarray, chosen: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """(which of ``chosen``, position): all positions of the chosen parts, where part i has first[i] to first[i + 1]."""
-    sizes = first[chosen + 1] - first[chosen]
-    ends = np.cumsum(sizes)
-    return np.repeat(np.arange(len(chosen)), sizes), np.repeat(first[chosen] - ends + sizes, sizes) + np.arange(ends[-1] if len(ends) else 0)
-
-
-def valid_texts(aligned: Aligned, texts: list[list[np.ndarray]]) -> np.ndarray:
-    return np.array([bool(t) and all(aligned.valid[s].all() for s in t) for t in texts], bool)
+def align_texts(documents: DataFrame, tokenizer_json: str, piece_model: bytes) -> DataFrame:
+    """Align the tokens that two tokenisers make of every whole text, one row per row of ``documents``.
 
-
-def align_tokens(documents: DataFrame, tokenizer_json: str, piece_model: bytes, sent_pairs: int = SENT_PAIRS) -> DataFrame:
-    """Align the tokens of every whole text and rate each link by how many documents hold its id pair.
-
-    Returns one row per row of ``documents``: doc_id, the numbers of tokens of both sides, of groups and of links
-    (n_a, n_b, n_groups, n_links), n_best (links whose count is the highest of their first id), count_sum (sum of
-    the counts over the links) and groups_sha256, the digest of the spelled groups. Texts that are null, empty or
-    not returned exactly by one of the tokenisers have zeros and an empty digest. Repeated rows count as documents
-    of their own; other columns are left out.
+    Columns: doc_id, the numbers of tokens of both sides, of groups and of links (n_a, n_b, n_groups, n_links),
+    groups_sha256 (digest of the spelled groups), pairs (each linked id pair once, as first id * 2^32 + second) and
+    times (how often each is linked). Texts that are null, empty or not returned exactly by one of the tokenisers
+    have zeros, an empty digest and no pairs. Other columns are left out.
     """
-    spark = documents.sparkSession
-    shared = spark.sparkContext.broadcast((tokenizer_json, piece_model))
-    texts = documents.select(F.col("doc_id").cast("bigint").alias("doc_id"), "text")
+    shared = documents.sparkSession.sparkContext.broadcast((read_vocabulary(tokenizer_json)[0], piece_model))
 
-    def count_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         align = Aligner(*shared.value)
-        for _, parts, numbers in batches_of_parts(batches):
-            aligned = align(parts)
-            codes, which = np.unique(aligned.pairs, return_inverse=True)
-            held = np.zeros(len(codes), np.int64)
-            for text, good in zip(numbers, valid_texts(aligned, numbers)):
-                if good:
-                    _, at = spread(aligned.first_pair, np.unique(np.concatenate(text)))
-                    held[np.unique(which[at])] += 1
-            yield pa.RecordBatch.from_arrays([pa.array(codes[held > 0]), pa.array(held[held > 0])], ["pair", "n"])
-
-    pairs = texts.mapInArrow(count_pairs, "pair bigint, n bigint").groupBy("pair").agg(F.sum("n").alias("n"))
-    top = F.max("n").over(Window.partitionBy(F.shiftright("pair", 32)))
-    pairs = stored(pairs.withColumn("best", (F.col("n") == top).cast("bigint")))
-    # The most frequent pairs go to every task. Sizes by power of two say how many those are.
-    size = F.floor(F.log2("n")).cast("int")
-    least, total = 0, 0
-    for row in sorted(pairs.groupBy(size.alias("size")).count().collect(), reverse=True):
-        total += row["count"]
-        if total > sent_pairs:
-            least = row["size"] + 1
-            break
-    sent = pairs.where(size >= least).toArrow().sort_by("pair")
-    table = spark.sparkContext.broadcast(tuple(sent.column(c).to_numpy() for c in ("pair", "n", "best")))
-
-    def rate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        align = Aligner(*shared.value)
-        known, counts, best = table.value
-        row_id = TaskContext.get().partitionId() << 33
-        for rows, parts, numbers in batches_of_parts(batches):
+        for rows, parts, numbers in batches_of_parts(batches, align.boundary):
             aligned = align(parts)
             spelled = aligned.spelled()
-            at = np.minimum(np.searchsorted(known, aligned.pairs), max(len(known) - 1, 0))
-            found = known[at] == aligned.pairs if len(known) else np.zeros(len(aligned.pairs), bool)
-            sums = [np.r_[0, np.cumsum(np.where(found, x[at], 0) if len(known) else found)] for x in (counts, best)]
-            figures = np.stack([aligned.n_a, aligned.n_b, np.diff(aligned.first_group), np.diff(aligned.first_pair),
-                                *(np.diff(s[aligned.first_pair]) for s in (sums[1], sums[0]))], 1)
-            has_rest = np.diff(np.r_[0, np.cumsum(~found)][aligned.first_pair]) > 0
-            out, digests, rests = np.zeros((rows.num_rows, 6), np.int64), [""] * rows.num_rows, [[] for _ in range(rows.num_rows)]
-            for i in np.flatnonzero(valid_texts(aligned, numbers)):
+            first, each = aligned.first_pair, np.diff(aligned.first_pair)
+            figures = np.stack([aligned.n_a, aligned.n_b, np.diff(aligned.first_group), each], 1)
+            out, digests, pairs, times = np.zeros((rows.num_rows, 4), np.int64), [""] * rows.num_rows, [], []
+            for i, segments_of in enumerate(numbers):
+                used, uses = np.unique(np.concatenate(segments_of), return_counts=True) if segments_of else (np.zeros(0, np.int64),) * 2
+                if not len(used) or not aligned.valid[used].all():
+                    pairs.append([]), times.append([])
+                    continue
+                out[i] = uses @ figures[used]
                 digest = hashlib.sha256()
-                for j, segment in enumerate(numbers[i]):
-                    out[i] += figures[segment].sum(0)
+                for j, segment in enumerate(segments_of):
                     digest.update((b";" if j else b"") + b";".join([spelled[p] for p in segment.tolist()]))
-                    rare = segment[has_rest[segment]]
-                    if len(rare):
-                        links = spread(aligned.first_pair, rare)[1]
-                        rests[i] += aligned.pairs[links[~found[links]]].tolist()
                 digests[i] = digest.hexdigest()
-            ids = pa.array(np.arange(row_id, row_id + rows.num_rows))
-            row_id += rows.num_rows
-            yield pa.RecordBatch.from_arrays([ids, rows.column("doc_id"), *map(pa.array, out.T.copy()), pa.array(digests), pa.array(rests, pa.list_(pa.int64()))],
-                                             ["row_id", "doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256", "rest"])
-
-    columns = ["doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256"]
-    rated = texts.mapInArrow(rate, "row_id bigint, doc_id bigint, n_a bigint, n_b bigint, n_groups bigint, n_links bigint, n_best bigint, "
-                                   "count_sum bigint, groups_sha256 string, rest array<bigint>")
-    if least == 0:
-        return rated.select(columns)
-    rated = stored(rated)
-    links = rated.select("row_id", F.explode("rest").alias("pair")).groupBy("row_id", "pair").agg(F.count("*").alias("links"))
-    more = links.join(pairs.where(size < least), "pair").groupBy("row_id").agg(
-        F.sum(F.col("links") * F.col("best")).alias("more_best"), F.sum(F.col("links") * F.col("n")).alias("more_sum"))
-    whole = rated.join(more, "row_id", "left")
-    return whole.withColumns({"n_best": F.col("n_best") + F.coalesce("more_best", F.lit(0)),
-                              "count_sum": F.col("count_sum") + F.coalesce("more_sum", F.lit(0))}).select(columns)
+                ends = np.cumsum(each[used])
+                linked = aligned.pairs[np.repeat(first[used] - ends + each[used], each[used]) + np.arange(ends[-1])]
+                own, which = np.unique(linked, return_inverse=True)
+                pairs.append(own)
+                times.append(np.bincount(which, np.repeat(uses, each[used]), len(own)).astype(np.int64))
+            yield pa.RecordBatch.from_arrays(
+                [rows.column("doc_id"), *map(pa.array, out.T.copy()), pa.array(digests), pa.array(pairs, pa.list_(pa.int64())), pa.array(times, pa.list_(pa.int64()))],
+                ["doc_id", "n_a", "n_b", "n_groups", "n_links", "groups_sha256", "pairs", "times"])
+
+    return documents.select(F.col("doc_id").cast("bigint").alias("doc_id"), "text").mapInArrow(
+        run, "doc_id bigint, n_a bigint, n_b bigint, n_groups bigint, n_links bigint, groups_sha256 string, pairs array<bigint>, times array<bigint>")
+
+
+def rate_links(aligned: DataFrame, broadcast_rows: int = BROADCAST_ROWS) -> DataFrame:
+    """Rate the links of aligned texts by how many documents hold their id pair.
+
+    Adds n_best (links whose count is the highest of their first id, ties included) and count_sum (sum of the counts
+    over the links), and drops pairs and times. Repeated rows count as documents of their own. Pair counts are
+    broadcast up to ``broadcast_rows`` and joined by a shuffle beyond.
+    """
+    rows = stored(aligned.withColumn("row_id", F.monotonically_increasing_id()))
+    held = rows.select(F.explode("pairs").alias("pair")).groupBy("pair").agg(F.count("*").alias("n"))
+    top = F.max("n").over(Window.partitionBy(F.shiftright("pair", 32)))
+    counts = small(stored(held.withColumn("best", (F.col("n") == top).cast("bigint"))), broadcast_rows)
+    links = rows.select("row_id", F.explode(F.arrays_zip("pairs", "times")).alias("link")).select("row_id", F.col("link.pairs").alias("pair"), "link.times")
+    sums = links.join(counts, "pair").groupBy("row_id").agg(F.sum(F.col("times") * F.col("best")).alias("n_best"), F.sum(F.col("times") * F.col("n")).alias("count_sum"))
+    return rows.drop("pairs", "times").join(sums, "row_id", "left").drop("row_id").fillna(0, ["n_best", "count_sum"])

@@ -2,13 +2,15 @@
 
 The pattern splits a text into matches that are encoded one by one. Long texts are first cut
 where a match must begin anyway: before a white-space character that follows another kind of
-character. Each cut part then gives the same matches as the whole text.
+character. Each cut part then gives the same matches as the whole text. Very long runs of white space
+would overflow the pattern's stack; they are encoded apart, as the single match that they are.
 """
 
 from __future__ import annotations
 
 import base64
 import hashlib
+import json
 import re
 from collections.abc import Iterator
 
@@ -22,6 +24,7 @@ from pyspark.sql.types import ArrayType, BinaryType, IntegerType, StructField, S
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 PART_CHARS = 1 << 16
 BOUNDARY = re.compile(r"(?<=\S)(?=\s)")
+LONG_BLANK = re.compile("[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]{10000,}")
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -42,6 +45,16 @@ def parts(text: str, limit: int = PART_CHARS) -> Iterator[str]:
     yield text[start:] if start else text
 
 
+def read_vocabulary(tokenizer_json: str) -> tuple[dict[bytes, int], dict[str, int]]:
+    """(ranks, special tokens) of a byte-level BPE tokenizer definition, whose entries write each byte as one character."""
+    definition = json.loads(tokenizer_json)
+    special = {token["content"]: token["id"] for token in definition["added_tokens"]}
+    plain = [*range(33, 127), *range(161, 173), *range(174, 256)]  # bytes written as the character of that number
+    others = [b for b in range(256) if b not in plain]
+    table = {chr(b): b for b in plain} | {chr(256 + i): b for i, b in enumerate(others)}
+    return {bytes(map(table.__getitem__, token)): i for token, i in definition["model"]["vocab"].items() if token not in special}, special
+
+
 def encoder(ranks: dict[bytes, int], pattern: str = PATTERN) -> tiktoken.Encoding:
     return tiktoken.Encoding("local", pat_str=pattern, mergeable_ranks=ranks, special_tokens={})
 
@@ -50,7 +63,19 @@ def encode(coder: tiktoken.Encoding, text: str) -> list[int]:
     """Token ids of a whole text; strings that look like special tokens are ordinary text."""
     if len(text) <= PART_CHARS:
         return coder.encode_ordinary(text)
-    return [i for part in parts(text) for i in coder.encode_ordinary(part)]
+    return [i for part in parts(text) for i in encode_part(coder, part)]
+
+
+def encode_part(coder: tiktoken.Encoding, part: str) -> list[int]:
+    """Ids of a part, with its very long white-space runs as matches of their own."""
+    ids, start = [], 0
+    for run in LONG_BLANK.finditer(part):
+        # The last white space before another character belongs to the next match.
+        end = run.end() - (run.end() < len(part))
+        whole = tiktoken.Encoding("run", pat_str="(?s:.+)", mergeable_ranks=coder._mergeable_ranks, special_tokens={})
+        ids += coder.encode_ordinary(part[start:run.start()]) + whole.encode_ordinary(part[run.start():end])
+        start = end
+    return ids + coder.encode_ordinary(part[start:])
 
 
 def encode_documents(documents: DataFrame, ranks: dict[bytes, int], pattern: str = PATTERN) -> DataFrame:

@@ -98,7 +98,8 @@ def packed_documents(spark: SparkSession, root: str) -> DataFrame:
 def aligned_documents(spark: SparkSession, root: str) -> DataFrame:
     """How the tokens of a byte-level and a piece vocabulary line up in every document."""
     with open(tokenizer_file("byte_bpe_50k.json"), encoding="utf-8") as f, open(tokenizer_file("piece_bpe_32k.model"), "rb") as g:
-        return alignment.align_tokens(read(spark, root, "documents"), f.read(), g.read())
+        aligned = alignment.align_texts(read(spark, root, "documents"), f.read(), g.read())
+    return alignment.rate_links(aligned).select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
 
 
 def common_phrases(spark: SparkSession, root: str) -> DataFrame:

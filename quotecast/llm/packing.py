@@ -12,6 +12,8 @@ Every partition is packed on its own, so nothing is shuffled, and a pool holds a
 
 from __future__ import annotations
 
+import re
+from array import array
 from bisect import bisect_right, insort
 from collections.abc import Iterator
 
@@ -20,9 +22,8 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
-from quotecast.llm.parts import PartIds
+from quotecast.llm.byte_bpe import encode, encoder, read_vocabulary
 
 CAPACITY = 2048
 #: A pool is packed down to half when it holds so many full sequences of tokens.
@@ -135,8 +136,22 @@ class Packer:
         yield from self._pack(0)
 
 
+class TextEncoder:
+    """Ids of whole texts as little-endian 32-bit integers; special tokens in a text get their own ids."""
+
+    def __init__(self, ranks: dict[bytes, int], special: dict[str, int]):
+        self.coder = encoder(ranks)
+        self.special = special
+        self.marks = re.compile("(" + "|".join(map(re.escape, special)) + ")") if special else None
+
+    def __call__(self, text: str) -> bytes:
+        texts = self.marks.split(text) if self.marks else [text]
+        ids = [[self.special[t]] if i % 2 else encode(self.coder, t) for i, t in enumerate(texts)]
+        return b"".join([array("I", x).tobytes() for x in ids])
+
+
 def pack_documents(documents: DataFrame, tokenizer_json: str, end_id: int, capacity: int = CAPACITY) -> DataFrame:
-    """Tokenise every whole text, add ``end_id`` and pack the ids into sequences of at most ``capacity`` ids.
+    """Tokenise every whole text by a byte-level BPE definition, add ``end_id`` and pack the ids into sequences of at most ``capacity`` ids.
 
     Returns one row per piece of a document: doc_id, start (ids of the document before the piece), length,
     ids (little-endian 32-bit integers), doc_tokens (ids of the document), sequence_id and offset (place of the piece in
@@ -146,7 +161,7 @@ def pack_documents(documents: DataFrame, tokenizer_json: str, end_id: int, capac
     """
     if capacity < 1 or capacity & capacity - 1:
         raise ValueError("capacity must be a power of two")
-    shared = documents.sparkSession.sparkContext.broadcast(tokenizer_json)
+    shared = documents.sparkSession.sparkContext.broadcast(read_vocabulary(tokenizer_json))
     names = ["doc_id", "start", "ids", "doc_tokens", "sequence_id", "offset"]
 
     def rows(found: list[tuple[int, int, Piece]], first: int) -> pa.RecordBatch:
@@ -157,22 +172,19 @@ def pack_documents(documents: DataFrame, tokenizer_json: str, end_id: int, capac
             pa.array(np.array(sequences) + first), pa.array(offsets, pa.int64())], names)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer = Tokenizer.from_str(shared.value)
-        ids = PartIds(lambda parts: (np.array(e.ids, "<u4").tobytes() for e in tokenizer.encode_batch_fast(parts, add_special_tokens=False)))
+        ids = TextEncoder(*shared.value)
         packer = Packer(capacity)
         first = TaskContext.get().partitionId() << 40
         end = end_id.to_bytes(4, "little")
         found, size = [], 0
         for batch in batches:
-            for start in range(0, batch.num_rows, 256):
-                some = batch.slice(start, 256)
-                for document, tokens in zip(some.column("doc_id").to_pylist(), ids(some.column("text").to_pylist())):
-                    for row in packer.add(document, tokens + end):
-                        found.append(row)
-                        size += len(row[2][2])
-                        if size > PIECE_BYTES:
-                            yield rows(found, first)
-                            found, size = [], 0
+            for document, text in zip(batch.column("doc_id").to_pylist(), batch.column("text")):
+                for row in packer.add(document, ids(text.as_py() or "") + end):
+                    found.append(row)
+                    size += len(row[2][2])
+                    if size > PIECE_BYTES:
+                        yield rows(found, first)
+                        found, size = [], 0
         found += packer.finish()
         if found:
             yield rows(found, first)

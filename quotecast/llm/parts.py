@@ -1,21 +1,27 @@
-"""Cuts texts into short parts that tokenise on their own, so that each different part is tokenised once.
-
-A part begins at a space or line break that follows another kind of character. No token of the
-tokenisers used here reaches over such a place, so the ids of a text are those of its parts.
-"""
+"""Cuts texts into short parts that tokenise on their own, so that each different part is tokenised once."""
 
 from __future__ import annotations
 
 import re
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Iterable, Iterator
 
-#: Parts of about a word each, to be cut before spaces only or before line breaks too.
-BEFORE_SPACES = re.compile(r"(?<=\S)(?= )")
-BEFORE_BREAKS = re.compile(r"(?<=\S)(?=[ \n])")
 SEGMENT_CHARS = 1 << 20
 
 
-def segments(text: str, boundary: re.Pattern = BEFORE_SPACES, limit: int = SEGMENT_CHARS) -> Iterator[str]:
+def boundaries(pieces: Iterable[str]) -> re.Pattern:
+    """Places where both a byte-level tokeniser and one with these pieces (a space written as such) always end a token.
+
+    That is before a space or line break that follows another kind of character, and before a punctuation
+    mark that follows an ASCII letter; if a piece reaches over such a place, that character is left out.
+    """
+    pieces = list(pieces)
+    blanks = [c for c in " \n" if not any(re.search(r"\S" + c, p) for p in pieces)]
+    marks = [c for c in ".,;:!?" if not any(re.search("[A-Za-z]" + re.escape(c), p) for p in pieces)]
+    places = [rf"(?<={before})(?=[{re.escape(''.join(after))}])" for before, after in ((r"\S", blanks), ("[A-Za-z]", marks)) if after]
+    return re.compile("|".join(places) or "(?!)")
+
+
+def segments(text: str, boundary: re.Pattern, limit: int = SEGMENT_CHARS) -> Iterator[str]:
     """Cut a long text where parts begin anyway, so that only so many parts are held at once."""
     start = 0
     while len(text) - start > limit:
@@ -25,25 +31,3 @@ def segments(text: str, boundary: re.Pattern = BEFORE_SPACES, limit: int = SEGME
         yield text[start:cut.start()]
         start = cut.start()
     yield text[start:] if start else text
-
-
-class PartIds:
-    """Token ids of texts as little-endian 32-bit integers, from a table of the parts seen so far.
-
-    ``encode`` gives the id lists of a list of parts. The table is emptied when it is full, which costs
-    time only.
-    """
-
-    def __init__(self, encode: Callable[[list[str]], Iterable[bytes]], most: int = 400_000):
-        self.encode = encode
-        self.most = most
-        self.known: dict[str, bytes] = {}
-
-    def __call__(self, texts: list[str]) -> list[bytes]:
-        split = [[BEFORE_BREAKS.split(s) for s in segments(t, BEFORE_BREAKS)] if t else [] for t in texts]
-        new = {p for text in split for segment in text for p in segment}
-        if len(self.known) + len(new) > self.most:
-            self.known.clear()
-        new = [p for p in new if p not in self.known]
-        self.known.update(zip(new, self.encode(new)))
-        return [b"".join([b"".join(map(self.known.__getitem__, segment)) for segment in text]) for text in split]

@@ -8,7 +8,7 @@ import pytest
 import sentencepiece
 from tokenizers import Tokenizer
 
-from quotecast.llm.alignment import align_tokens
+from quotecast.llm.alignment import align_texts, rate_links
 
 ODD = [None, "", " ", "  lead and trail  ", "line\n\nbreak \n here", "été 12  中文 😀", "a▁b", "<|endoftext|> <s> </s> <0x0A>", "tab\t \r\nx", "same text", "same text",
        "it's we'll", "x" * 5000, "\x00 \x1c y"]
@@ -48,8 +48,8 @@ def plain_alignment(texts, one, other):
             for g, x in zip(groups, linked)]
 
 
-@pytest.mark.parametrize("sent_pairs", [1_000_000, 200, 0])
-def test_alignment_equals_a_plain_walk(spark, sf0001, sent_pairs):
+@pytest.mark.parametrize("broadcast_rows", [1_000_000, 0])
+def test_alignment_equals_a_plain_walk(spark, sf0001, broadcast_rows):
     folder = os.environ["TOKENIZER_DIR"]
     one = Tokenizer.from_file(os.path.join(folder, "byte_bpe_50k.json"))
     one.encode_special_tokens = True
@@ -57,7 +57,8 @@ def test_alignment_equals_a_plain_walk(spark, sf0001, sent_pairs):
         model = f.read()
     texts = [r.text[:1500] for r in spark.read.parquet(f"{sf0001}/documents.parquet").limit(40).collect()] + ODD
     documents = spark.createDataFrame([(i, t, 7) for i, t in enumerate(texts)], "doc_id bigint, text string, pair int").repartition(3)
-    found = align_tokens(documents, one.to_str(), model, sent_pairs)
+    columns = ["doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256"]
+    found = rate_links(align_texts(documents, one.to_str(), model), broadcast_rows).select(columns)
     expected = plain_alignment(texts, one, sentencepiece.SentencePieceProcessor(model_proto=model))
     assert [tuple(r)[1:] for r in sorted(found.collect())] == expected
-    assert align_tokens(documents.limit(0), one.to_str(), model, sent_pairs).collect() == []
+    assert rate_links(align_texts(documents.limit(0), one.to_str(), model), broadcast_rows).collect() == []

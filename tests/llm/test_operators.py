@@ -312,3 +312,13 @@ def test_draws_do_not_depend_on_which_shingles_are_tried_first(monkeypatch):
     monkeypatch.setattr(near_dedup, "LIKELY", 99.0)
     full = near_dedup.WeightedSampler().bands(codes, weights, starts)
     assert all((a == b).all() for a, b in zip(fast, full))
+
+
+def test_very_long_white_space_is_encoded(spark):
+    ranks = byte_bpe.read_ranks(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
+    coder = byte_bpe.encoder(ranks)
+    for blank in (" ", "\n", "\t ", "  "):
+        short = "w" * 70_000 + blank * 10_000
+        for text in (short, short + "b", short + " b", short + "b" + blank * 10_000 + "!"):
+            assert byte_bpe.encode(coder, text) == coder.encode_ordinary(text)
+        assert coder.decode(byte_bpe.encode(coder, "a" + blank * 1_000_000 + "b")) == "a" + blank * 1_000_000 + "b"
