@@ -79,12 +79,12 @@ def preprocess_daily_features(spark: SparkSession, root: str) -> DataFrame:
     """Rebuild every pair's feature table from all snapshots, store it by pair, return it.
 
     The stored table is partitioned by pair and each partition is replaced as a
-    whole, so pairs not in this run's input stay as they were.
+    whole. Pairs that are not in this run's input keep their stored rows, which are not returned.
     """
     raw = snapshots(spark, root)
     path = features_path(spark, root)
     rebuild_features(raw, path)
-    features = read_features(spark, path)
+    features = read_features(spark, path).join(raw.select("pair").distinct(), "pair", "left_semi")
     sinks.overwrite_table(row_counts(raw, features), f"{path}_row_counts")
     return features
 

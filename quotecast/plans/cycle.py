@@ -4,12 +4,14 @@ Stages run in order: ingest the day's quote responses into raw snapshots,
 rebuild features from all snapshots, train and register models, run both
 backtests, select winners, forecast with both models, and assemble the report.
 Every stage writes its result to the store and then leaves a marker in the
-run's folder; a restarted run skips marked stages and reads their stored
-result, so stages also cut the lineage of the next one.
+attempt's folder; a restarted run skips marked stages and reads their stored
+result, so stages also cut the lineage of the next one. An attempt is only
+continued while it is the latest one and its input and run time are the same.
 """
 
 from __future__ import annotations
 
+import uuid
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -26,6 +28,7 @@ from quotecast.plans.payloads import read_raw_snapshots, write_raw_snapshots
 from quotecast.schemas import FORECASTS, SELECTIONS
 from quotecast.session import latest_ingest_run, run_timestamp
 from quotecast.sources import payloads as payload_ops
+from quotecast.sources import sinks
 from quotecast.sources.tables import is_directory, source_digest
 
 STAGES = ("ingest", "features", "train", "backtests", "select", "forecasts", "report")
@@ -43,7 +46,7 @@ class Cycle(model_plans.Run):
     def __init__(self, spark: SparkSession, root: str, run_ts: datetime | str | None = None):
         super().__init__(spark, root, run_ts=datetime(1970, 1, 1))
         self.store = f"{self.store}/daily"
-        self.inputs = source_digest(spark, root, *INPUTS)
+        self.run_dir = self.path(f"attempts/{self.current_attempt(f'{source_digest(spark, root, *INPUTS)} {run_ts}')}")
         self.given_snapshots = self.snapshots
         self._run_ts = run_ts
 
@@ -51,9 +54,19 @@ class Cycle(model_plans.Run):
         """After ingest: the run time defaults to the end of the newest snapshot's day."""
         self.run_ts = run_timestamp(self._run_ts) if self._run_ts is not None else latest_ingest_run(self.snapshots)
 
-    @property
-    def run_dir(self) -> str:
-        return self.path(f"runs/{self.name}/{self.inputs}")
+    def current_attempt(self, purpose: str) -> str:
+        """The latest attempt if it had the same input and run time, else a new one.
+
+        History tables hold one result per run time, so what an earlier attempt left there may have been
+        replaced since, even if its input is back.
+        """
+        latest = sinks.read_stored(self.spark, self.path("latest_attempt"), "purpose string, attempt string")
+        row = None if latest is None else latest.first()
+        if row is not None and row["purpose"] == purpose:
+            return row["attempt"]
+        attempt = uuid.uuid4().hex
+        sinks.overwrite_table(self.spark.createDataFrame([(purpose, attempt)], "purpose string, attempt string"), self.path("latest_attempt"))
+        return attempt
 
     def marker(self, stage: str) -> str:
         return f"{self.run_dir}/{stage}.done"
@@ -87,7 +100,7 @@ def stage(cycle: Cycle, name: str, work) -> None:
 def daily_forecast_run(spark: SparkSession, root: str, run_ts=None) -> DataFrame:
     """Run (or resume) the daily cycle over the tables under ``root``; return the report."""
     cycle = Cycle(spark, root, run_ts)
-    raw_path = cycle.path("raw_snapshots")
+    raw_path = f"{cycle.run_dir}/raw_snapshots"
 
     # Ingest is keyed by fetch day, so rerunning it replaces the same partitions.
     write_raw_snapshots(payload_ops.daily_snapshot_rows(cycle.table("quote_payloads")), raw_path)

@@ -29,7 +29,7 @@ def copy_of(root: str) -> str:
     """The price and model tables in a folder of their own, which the test may change."""
     own = tempfile.mkdtemp(prefix="quotecast-runs-")
     for name in ("quote_payloads", "fx_daily_snapshots", "model_versions", "backtests", "forecasts", "selections"):
-        shutil.copy(os.path.join(root, f"{name}.parquet"), own)
+        shutil.copyfile(os.path.join(root, f"{name}.parquet"), os.path.join(own, f"{name}.parquet"))
     return own
 
 
@@ -38,7 +38,7 @@ def replace(spark, root: str, name: str, change) -> None:
     new = tempfile.mkdtemp(prefix="quotecast-runs-")
     change(read_table(spark, root, name)).coalesce(1).write.mode("overwrite").parquet(new)
     part = next(f for f in os.listdir(new) if f.endswith(".parquet"))
-    shutil.copy(os.path.join(new, part), os.path.join(root, f"{name}.parquet"))
+    shutil.copyfile(os.path.join(new, part), os.path.join(root, f"{name}.parquet"))
 
 
 def test_results_do_not_depend_on_the_daily_run_and_follow_changed_input(spark, sf0001):
@@ -59,6 +59,27 @@ def test_results_do_not_depend_on_the_daily_run_and_follow_changed_input(spark,
     assert versions.join(given, "pair", "left").where("version != coalesce(last, 0) + 1").isEmpty()
 
 
+def test_a_daily_run_follows_input_that_is_restored(spark, sf0001):
+    root = copy_of(sf0001)
+    table = os.path.join(root, "fx_daily_snapshots.parquet")
+    times = os.stat(table)
+    first = rows(daily_forecast_run(spark, root))
+    replace(spark, root, "fx_daily_snapshots", lambda t: t.withColumn("close", F.col("close") * 2))
+    assert rows(daily_forecast_run(spark, root)) != first
+    shutil.copyfile(os.path.join(sf0001, "fx_daily_snapshots.parquet"), table)
+    os.utime(table, ns=(times.st_atime_ns, times.st_mtime_ns))
+    assert rows(daily_forecast_run(spark, root)) == first
+
+
+def test_a_pair_that_leaves_the_snapshots_is_not_returned(spark, sf0001):
+    root = copy_of(sf0001)
+    before = bars.preprocess_daily_features(spark, root).groupBy("pair").count().collect()
+    gone = before[0]["pair"]
+    replace(spark, root, "fx_daily_snapshots", lambda t: t.where(F.col("pair") != gone))
+    after = bars.preprocess_daily_features(spark, root).groupBy("pair").count().collect()
+    assert sorted(after) == sorted(r for r in before if r["pair"] != gone)
+
+
 def test_a_pair_without_valid_bars_disappears(spark, sf0001):
     root = copy_of(sf0001)
     pair = bars.preprocess_daily_features(spark, root).agg(F.min("pair")).first()[0]
