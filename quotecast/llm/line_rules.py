@@ -85,4 +85,5 @@ def clean_lines(documents: DataFrame, text: str = "text") -> DataFrame:
     rows = rows.withColumn("base_failed", (F.col("n_words") < 10) | (100 * F.col("n_repeat_words") > 20 * F.col("n_words")))
     left = F.length(F.translate("cleaned", SPACES, ""))
     rows = rows.withColumn("kept", ~F.col("base_failed") & (left >= (1 - MOST_LOST) * F.col("word_chars")))
-    return rows.select(*[F.col("_row")[c].alias(c) for c in documents.columns if c not in names], *names)
+    # A filter on the figures must not be evaluated below them, as part of every step that they are made of. It can't pass a generator.
+    return rows.select(*[F.col("_row")[c].alias(c) for c in documents.columns if c not in names], F.inline(F.array(F.struct(*names))))

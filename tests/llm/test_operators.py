@@ -322,3 +322,9 @@ def test_very_long_white_space_is_encoded(spark):
         for text in (short, short + "b", short + " b", short + "b" + blank * 10_000 + "!"):
             assert byte_bpe.encode(coder, text) == coder.encode_ordinary(text)
         assert coder.decode(byte_bpe.encode(coder, "a" + blank * 1_000_000 + "b")) == "a" + blank * 1_000_000 + "b"
+
+
+def test_cleaned_documents_can_be_filtered(spark):
+    documents = spark.createDataFrame([(i, made_text(i, 3000)) for i in range(4)] + [(9, "too short")], "doc_id bigint, text string")
+    cleaned = line_rules.clean_lines(documents)
+    assert cleaned.where("kept").count() == 4 and cleaned.where("n_repeat_words = 0 and not base_failed and doc_id < 2").count() == 2
