@@ -264,6 +264,15 @@ def test_line_dedup_finds_edited_lines_of_any_length(spark):
         assert len(own & found) >= 0.98 * len(own)
 
 
+def test_lines_that_differ_in_numbers_stay(spark):
+    # Made-up readings and case numbers.
+    lines = ["98.1 77.3 65.4 43.2 21.0 10.9", "12.5 13.6 14.7 15.2 16.9 17.1", "Call 932-7788 on 30 May for case 97756", "Call 555-1234 on 12 May for case 10021",
+             "The committee met on 12 March 2019 in the old town hall to settle all the open questions", "The committee met on 12 March 2018 in the old town hall to settle all the open questions"]
+    repeat = lines[4].replace("settle", "settled")
+    documents = spark.createDataFrame([*enumerate(lines), (9, repeat)], "doc_id bigint, text string")
+    assert {r["doc_id"]: r["removed"] for r in line_dedup.repeated_lines(documents).collect()} == {9: [0]}
+
+
 def test_near_duplicates_join_edited_copies(spark, documents, rows, empty):
     words = made_text(70, 400).split()
     copies = [(i, " ".join(w if j != 13 * i % 400 else f"edit{i}" for j, w in enumerate(words))) for i in range(60)]
