@@ -1,29 +1,31 @@
-"""Seasonal ARMA(1,1) x (1,1)_s with zero mean: estimation, exact likelihood and forecasts.
+"""Seasonal ARMA(1,1) x (1,1)_s with zero mean: maximum likelihood and forecasts.
 
 Model: ``(1 - phi B)(1 - Phi B^s) x_t = (1 + theta B)(1 + Theta B^s) e_t``,
 ``e_t ~ N(0, sigma2)``, all four coefficients inside (-1, 1). Multiplied out it
 is an ARMA(s+1, s+1) with AR coefficients phi (lag 1), Phi (lag s), -phi Phi
 (lag s+1) and MA coefficients theta, Theta, theta Theta at the same lags.
 
-Estimation minimises the conditional sum of squares (pre-sample values zero),
-vectorised over many candidate coefficient sets: a coarse grid, then shrinking
-stencils around the best point. The exact Gaussian likelihood of the estimate
-and the filtered end state (for forecasting) come from a Kalman filter in
-Harvey's state-space form, started from the stationary covariance. Every
-series here is one training window, so these run inside one task per series.
+The exact Gaussian likelihood is evaluated for many coefficient sets at once.
+Residuals that take all values before the series as zero differ from the true
+innovations by a linear function of s + 1 start values, whose covariance has a
+closed form, so each evaluation needs sums over the series and one small system
+of equations. The search alternates between grids over the plain and the
+seasonal pair of coefficients and climbs from the best points of both. The
+filtered end state, from which forecasts start, comes from a Kalman filter in
+Harvey's state-space form. Every series here is one training window, so these
+run inside one task per series.
 """
 
 from __future__ import annotations
 
-import itertools
 import math
 
 import numpy as np
 
-from quotecast.functions.arma import linear_scan
+from quotecast.functions.arma import BOUND, MIN_OBS, linear_scan
 
-BOUND = 0.99
-MIN_OBS = 60
+#: Coefficient sets evaluated at once, so that the arrays stay in the processor's cache.
+CHUNK = 64
 
 
 def polynomials(phi: float, theta: float, sphi: float, stheta: float, period: int):
@@ -39,13 +41,12 @@ def polynomials(phi: float, theta: float, sphi: float, stheta: float, period: in
     return ar, ma
 
 
-def css(x: np.ndarray, params: np.ndarray, period: int) -> np.ndarray:
-    """Conditional sum of squares for each row (phi, theta, Phi, Theta) of ``params``.
+def residuals(x: np.ndarray, params: np.ndarray, period: int, plain: bool = False) -> np.ndarray:
+    """Residuals of ``x`` for each row (phi, theta, Phi, Theta) of ``params``, with zero values before the series.
 
-    The residuals solve ``(1 + theta B)(1 + Theta B^s) e = w``, where ``w`` is the
-    AR-filtered series. With zero pre-sample values this factorises exactly into
-    ``u_t = w_t - Theta u_(t-s)`` (s interleaved first-order chains, advanced one
-    season at a time) and ``e_t = u_t - theta e_(t-1)`` (a first-order scan).
+    They solve ``(1 + theta B)(1 + Theta B^s) e = w``, where ``w`` is the AR-filtered series, or ``x`` itself
+    if ``plain``. This factorises exactly into ``u_t = w_t - Theta u_(t-s)`` (s interleaved first-order chains,
+    advanced one season at a time) and ``e_t = u_t - theta e_(t-1)`` (a first-order scan).
     """
     phi, theta, sphi, stheta = (params[:, i][:, None] for i in range(4))
     n = x.size
@@ -55,35 +56,165 @@ def css(x: np.ndarray, params: np.ndarray, period: int) -> np.ndarray:
         out[k:] = x[:-k] if k < n else 0.0
         return out[None, :]
 
-    w = x[None, :] - phi * lag(1) - sphi * lag(period) + phi * sphi * lag(period + 1)
-    u = w.copy()
+    u = np.repeat(x[None, :], len(params), axis=0) if plain else (
+        x[None, :] - phi * lag(1) - sphi * lag(period) + phi * sphi * lag(period + 1))
     for start in range(period, n, period):
         stop = min(start + period, n)
         u[:, start:stop] -= stheta * u[:, start - period:stop - period]
-    e = linear_scan(np.broadcast_to(-theta, u.shape).copy(), u)[:, 1:]
-    return np.sum(e * e, axis=1)
-
-
-def estimate(x: np.ndarray, period: int, levels: int = 7, tol: float = 1e-5, max_iter: int = 200):
-    """Conditional least-squares estimate of (phi, theta, Phi, Theta)."""
-    axis = np.linspace(-0.9, 0.9, levels)
-    grid = np.array(list(itertools.product(axis, repeat=4)))
-    ss = css(x, grid, period)
-    best = grid[int(np.argmin(ss))].copy()
-    best_ss = float(np.min(ss))
-    step = (axis[1] - axis[0]) / 2
-    stencil = np.array(list(itertools.product((-1.0, 0.0, 1.0), repeat=4)))
-    for _ in range(max_iter):
-        if step <= tol:
+    return linear_scan(np.broadcast_to(-theta, u.shape).copy(), u)[:, 1:]
+
+
+def autocovariances(params: np.ndarray, period: int) -> np.ndarray:
+    """Autocovariances at lags 0 .. period of each coefficient set, in units of sigma2.
+
+    The model is the product of an ARMA(1,1) and one in steps of the period, so its autocovariances are
+    sums over products of theirs, which are geometric beyond the first terms.
+    """
+    phi, theta, sphi, stheta = (params[:, i][:, None] for i in range(4))
+    zero, first = (1 + 2 * phi * theta + theta ** 2) / (1 - phi ** 2), (1 + phi * theta) * (phi + theta) / (1 - phi ** 2)
+    szero, sfirst = (1 + 2 * sphi * stheta + stheta ** 2) / (1 - sphi ** 2), (1 + sphi * stheta) * (sphi + stheta) / (1 - sphi ** 2)
+    k = np.arange(1, period + 1)
+    own = np.concatenate([zero, first * phi ** (k - 1)], axis=1)
+    later = first * sfirst / (1 - phi ** period * sphi)
+    k = np.arange(period)
+    gamma = np.empty((len(params), period + 1))
+    gamma[:, :period] = own[:, :period] * szero + later * (phi ** (period - 1 - k) + phi ** (period - 1 + k))
+    gamma[:, period:] = own[:, period:] * szero + zero * sfirst + later * (sphi * phi ** (period - 1) + phi ** (2 * period - 1))
+    return gamma
+
+
+def start_covariance(params: np.ndarray, period: int) -> np.ndarray:
+    """Covariance of the s + 1 start values, by which the values before the series enter it."""
+    size = period + 1
+    i = np.arange(size)
+    out = autocovariances(params, period)[:, np.abs(i[:, None] - i)]
+    for axis in (1, 2):  # filter both sides by the AR part, as far as it reaches into the series
+        view = out if axis == 1 else out.transpose(0, 2, 1)
+        own = view.copy()
+        view[:, 1:] -= params[:, 0, None, None] * own[:, :-1]
+        view[:, period:] -= params[:, 2, None, None] * own[:, :1]
+    ma = np.zeros((len(params), size, size))
+    ma[:, i, i] = 1.0
+    ma[:, i[1:], i[:-1]] = params[:, 1, None]
+    ma[:, period, 0] += params[:, 3]
+    return out - ma @ ma.transpose(0, 2, 1)
+
+
+def profile_loglik(x: np.ndarray, params: np.ndarray, period: int) -> np.ndarray:
+    """Exact log-likelihood of each coefficient set with sigma2 at its maximising value; -inf outside the bounds."""
+    out = np.full(len(params), -np.inf)
+    inside = np.flatnonzero((np.abs(params) <= BOUND).all(axis=1))
+    for start in range(0, len(inside), CHUNK):
+        rows = inside[start:start + CHUNK]
+        out[rows] = profile(x, params[rows], period)[0]
+    return out
+
+
+def profile(x: np.ndarray, params: np.ndarray, period: int) -> tuple[np.ndarray, np.ndarray]:
+    """(log-likelihood, maximising sigma2) of each coefficient set; coefficients must be inside the bounds."""
+    n, size = x.size, min(period + 1, x.size)
+    e = residuals(x, params, period)
+    impulse = np.zeros(n)
+    impulse[0] = 1.0
+    g = residuals(impulse, params, period, plain=True)
+    # Products of the responses to start values i and i + d, and of each response with the residuals.
+    gram = np.empty((len(params), size, size))
+    for d in range(size):
+        least = n - size + 1
+        sums = np.einsum("kt,kt->k", g[:, :least], g[:, d:d + least])[:, None] if d + least <= n else np.zeros((len(params), 1))
+        tail = np.cumsum(g[:, least:n - d] * g[:, least + d:], axis=1)
+        i = np.arange(size - d)
+        gram[:, i, i + d] = gram[:, i + d, i] = np.concatenate([sums, sums + tail], axis=1)[:, ::-1]
+    cross = np.stack([np.einsum("kt,kt->k", g[:, :n - j], e[:, j:]) for j in range(size)], axis=1)
+    cov = start_covariance(params, period)[:, :size, :size]
+    system = np.eye(size) + gram @ cov
+    with np.errstate(all="ignore"):
+        sign, log_det = np.linalg.slogdet(system)
+        explained = np.einsum("kj,kj->k", cross, (cov @ np.linalg.solve(system, cross[:, :, None]))[:, :, 0])
+        left = np.einsum("kt,kt->k", e, e) - explained
+        value = -0.5 * n * (np.log(2 * np.pi * left / n) + 1.0) - 0.5 * log_det
+    return np.where((sign > 0) & np.isfinite(value), value, -np.inf), left / n
+
+
+def pair_grid() -> np.ndarray:
+    """Rows (ar, ar + ma): dense towards the edges and around cancelling pairs, where narrow peaks lie."""
+    side = 1 - np.array([1e-5, 1e-4, 1e-3, 5e-3, 0.02, 0.05, 0.12, 0.25, 0.45, 0.7])
+    gap = np.array([1e-3, 4e-3, 0.015, 0.04, 0.1, 0.22, 0.45, 0.8, 1.2, 1.7])
+    ar, excess = np.meshgrid(np.r_[-side, 0.0, side], np.r_[-gap, 0.0, gap], indexing="ij")
+    grid = np.stack([ar.ravel(), excess.ravel()], axis=1)
+    return grid[np.abs(grid[:, 1] - grid[:, 0]) < 1]
+
+
+def coefficients(points: np.ndarray) -> np.ndarray:
+    """(phi, theta, Phi, Theta) of points (phi, phi + theta, Phi, Phi + Theta)."""
+    return np.stack([points[:, 0], points[:, 1] - points[:, 0], points[:, 2], points[:, 3] - points[:, 2]], axis=1)
+
+
+def climb(x: np.ndarray, points: np.ndarray, period: int, rounds: int = 60, tol: float = 1e-6) -> tuple[np.ndarray, float]:
+    """Best point reached from several starts, by grids around each that alternate between both pairs of coordinates.
+
+    A grid moves and widens while its best point lies on its edge and shrinks otherwise. Starts that fall far behind stop.
+    """
+    offsets = np.array([(i, j) for i in (-2, -1, 0, 1, 2) for j in (-2, -1, 0, 1, 2)], dtype=float)
+    points = points.copy()
+    value = profile_loglik(x, coefficients(points), period)
+    room = 1 - np.abs(points[:, [0, 2]])
+    steps = np.stack([0.3 * room[:, 0] + 1e-6, 0.3 * np.abs(points[:, 1]) + 1e-3, 0.3 * room[:, 1] + 1e-6, 0.3 * np.abs(points[:, 3]) + 1e-3], axis=1)
+    for turn in range(rounds):
+        behind = value.max() - value
+        active = np.flatnonzero((steps.max(axis=1) > tol) & (behind < (4.0 if turn < 12 else 1.0 if turn < 24 else 0.05)))
+        if not len(active):
+            break
+        part = slice(0, 2) if turn % 2 == 0 else slice(2, 4)
+        tried = np.repeat(points[active][:, None], len(offsets), axis=1)
+        tried[:, :, part] += offsets * steps[active][:, None, part]
+        ar, excess = tried[:, :, part].transpose(2, 0, 1)
+        np.clip(ar, -BOUND, BOUND, out=ar)
+        np.clip(excess, ar - BOUND, ar + BOUND, out=excess)
+        found = profile_loglik(x, coefficients(tried.reshape(-1, 4)), period).reshape(len(active), -1)
+        best = np.argmax(found, axis=1)
+        for row, j in enumerate(active):
+            i = best[row]
+            edge = np.abs(offsets[i]).max() == 2
+            if found[row, i] > value[j]:
+                points[j], value[j] = tried[row, i], found[row, i]
+                steps[j, part] *= 2.0 if edge else 0.4
+            else:
+                steps[j, part] *= 0.4
+    i = int(np.argmax(value))
+    return points[i], float(value[i])
+
+
+def peaks(values: np.ndarray, points: np.ndarray, most: int) -> np.ndarray:
+    """The best points, none of them close to a better one."""
+    chosen: list[np.ndarray] = []
+    for i in np.argsort(-values):
+        if len(chosen) == most or not np.isfinite(values[i]):
             break
-        cand = np.clip(best[None, :] + step * stencil, -BOUND, BOUND)
-        ss = css(x, cand, period)
-        i = int(np.argmin(ss))
-        if ss[i] < best_ss - 1e-18:
-            best, best_ss = cand[i].copy(), float(ss[i])
-        else:
-            step /= 2.0
-    return best
+        scaled = np.r_[np.arctanh(points[i, [0, 2]]), 3 * points[i, [1, 3]]]
+        if all(np.abs(scaled - np.r_[np.arctanh(c[[0, 2]]), 3 * c[[1, 3]]]).max() > 0.6 for c in chosen):
+            chosen.append(points[i])
+    return np.array(chosen).reshape(-1, 4)
+
+
+def estimate(x: np.ndarray, period: int, starts: int = 10) -> np.ndarray:
+    """Maximum-likelihood estimate of (phi, theta, Phi, Theta).
+
+    The best points of a grid over one pair are combined with a grid over the other pair, twice, before the climb.
+    """
+    x = x / np.sqrt(np.mean(x * x))
+    grid = pair_grid()
+    nothing = np.zeros((1, 4))
+    best = nothing
+    seen, values = [nothing], [profile_loglik(x, nothing, period)]
+    for part, most in ((slice(0, 2), 4), (slice(2, 4), 4), (slice(0, 2), 4)):
+        points = np.repeat(best, len(grid), axis=0)
+        points[:, part] = np.tile(grid, (len(best), 1))
+        seen.append(points)
+        values.append(profile_loglik(x, coefficients(points), period))
+        best = peaks(np.concatenate(values), np.concatenate(seen), most)
+    point, _ = climb(x, peaks(np.concatenate(values), np.concatenate(seen), starts), period)
+    return coefficients(point[None])[0]
 
 
 def state_space(ar: np.ndarray, ma: np.ndarray):
@@ -142,16 +273,54 @@ def fit(x, period: int = 26) -> dict:
     n = int(x.size)
     failed = {"status": "failed", "n_obs": n, "phi": None, "theta": None, "seasonal_phi": None,
               "seasonal_theta": None, "sigma2": None, "loglik": None, "state": None, "state_cov": None}
-    if n < max(MIN_OBS, 2 * (period + 1)) or not np.all(np.isfinite(x)) or np.all(x == x[0]):
+    if n < MIN_OBS or not np.all(np.isfinite(x)) or np.all(x == x[0]):
         return failed
     phi, theta, sphi, stheta = (float(v) for v in estimate(x, period))
     T, R = state_space(*polynomials(phi, theta, sphi, stheta, period))
-    sigma2, loglik, a, P = kalman(x, T, R)
+    _, _, a, P = kalman(x, T, R)
+    loglik, sigma2 = (float(v[0]) for v in profile(x, np.array([[phi, theta, sphi, stheta]]), period))
     return {"status": "ok", "n_obs": n, "phi": phi, "theta": theta, "seasonal_phi": sphi,
             "seasonal_theta": stheta, "sigma2": sigma2, "loglik": loglik,
             "state": a.tolist(), "state_cov": (P * sigma2).ravel().tolist()}
 
 
+def path_moments(x, params, period: int, horizon: int) -> tuple[np.ndarray, np.ndarray]:
+    """Means of the next ``horizon`` values given the whole series, and their variances in units of sigma2.
+
+    ``params`` are (phi, theta, Phi, Theta). The start values have a normal distribution given the series. The
+    model is followed on with innovations of zero, once for the observed values and once for each start value,
+    on which the past innovations depend.
+    """
+    x = np.asarray(x, dtype=float)
+    coefs = np.asarray([params], dtype=float)
+    n, lags = x.size, period + 1
+    size = min(lags, n)
+    impulse = np.zeros(n)
+    impulse[0] = 1.0
+    g = residuals(impulse, coefs, period, plain=True)[0]
+    response = np.stack([np.r_[np.zeros(min(j, n)), g[:max(n - j, 0)]] for j in range(lags)], axis=1)
+    e = residuals(x, coefs, period)[0]
+    cov = start_covariance(coefs, period)[0]
+    gram = response[:, :size].T @ response[:, :size]
+    gain = cov[:, :size] @ np.linalg.inv(np.eye(size) + gram @ cov[:size, :size])
+    mean, left = gain @ (response[:, :size].T @ e), cov - gain @ gram @ cov[:size]
+
+    ar, ma = polynomials(*coefs[0], period)
+    values, shocks = np.zeros((lags + n + horizon, lags + 1)), np.zeros((lags + n + horizon, lags + 1))
+    values[lags:lags + n, 0] = x
+    shocks[lags:lags + n, 0], shocks[lags:lags + n, 1:] = e, -response
+    for t in range(n, n + horizon):
+        before = np.arange(t + lags - 1, t - 1, -1)
+        values[t + lags] = ar @ values[before] + ma @ shocks[before]
+        if t < lags:
+            values[t + lags, 1 + t] += 1.0
+    ahead = values[lags + n:]
+    # The weights of past innovations in a value are the residuals of an impulse when AR and MA parts swap places.
+    weights = residuals(np.r_[1.0, np.zeros(horizon)], -coefs[:, [1, 0, 3, 2]], period)[0][:horizon]
+    own = np.cumsum(weights ** 2)
+    return ahead[:, 0] + ahead[:, 1:] @ mean, own + np.einsum("hi,ij,hj->h", ahead[:, 1:], left, ahead[:, 1:])
+
+
 def forecast(phi: float, theta: float, sphi: float, stheta: float, sigma2: float, state, state_cov,
              period: int, horizon: int):
     """Mean and variance of each h-step return forecast, and the variance of their running sum.

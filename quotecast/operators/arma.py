@@ -81,9 +81,14 @@ def fit_arma(returns: DataFrame, keys: Sequence[str] = KEYS, value: str = "log_r
     next_mean and next_var_ratio; fewer than ten returns or constant returns give
     status 'failed' with NULL parameters.
     """
+    return fit_arma_arrays(series_arrays(returns, keys, [value], order_by), keys, value)
+
+
+def fit_arma_arrays(series: DataFrame, keys: Sequence[str] = KEYS, value: str = "log_return") -> DataFrame:
+    """``fit_arma`` for series that are arrays already, one row each."""
     keys = list(keys)
-    key_types = [dict(returns.dtypes)[k] for k in keys]
-    rows = spread(series_arrays(returns, keys, [value], order_by))
+    key_types = [dict(series.dtypes)[k] for k in keys]
+    rows = spread(series.select(*keys, value))
 
     def fit(batches):
         for pdf in batches:

@@ -34,7 +34,7 @@ def forecast_naive(last_obs: DataFrame, run_ts, horizon: int = NAIVE_HORIZON) ->
     return _stamp(steps, "NAIVE", run_ts)
 
 
-def forecast_arma(return_forecast: DataFrame, last_obs: DataFrame, run_ts) -> DataFrame:
+def forecast_arma(return_forecast: DataFrame, last_obs: DataFrame, run_ts, model: str = "SARIMA") -> DataFrame:
     """Price path c * exp(running sum) of the return mean, lower and upper bounds.
 
     Summing each step's bounds widens the band about linearly in h; it is the
@@ -48,7 +48,7 @@ def forecast_arma(return_forecast: DataFrame, last_obs: DataFrame, run_ts) -> Da
         (F.col("last_close") * F.exp(F.sum("lower").over(w))).alias("lower"),
         (F.col("last_close") * F.exp(F.sum("upper").over(w))).alias("upper"),
     )
-    return _stamp(prices, "SARIMA", run_ts)
+    return _stamp(prices, model, run_ts)
 
 
 def forecast_origins(runs: DataFrame, clean: DataFrame) -> DataFrame:

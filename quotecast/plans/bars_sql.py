@@ -145,3 +145,15 @@ days AS (
 SELECT d.pair, d.date FROM days d
 WHERE isodow(d.date) <= 5
   AND NOT EXISTS (SELECT 1 FROM clean c WHERE c.pair = d.pair AND c.bar_date = d.date)"""
+
+
+def refreshed_features_sql(new_snapshots: str) -> str:
+    """Features of the stored snapshots after those of a query have replaced theirs, whole pair-days at a time."""
+    return f"""
+WITH new_rows AS MATERIALIZED ({new_snapshots}),
+given AS MATERIALIZED (SELECT * FROM fx_daily_snapshots),
+laid AS (
+  SELECT pair, ingest_date, date, open, high, low, close, from_symbol, to_symbol FROM given
+  WHERE (pair, ingest_date) NOT IN (SELECT (pair, ingest_date) FROM new_rows)
+  UNION ALL SELECT pair, ingest_date, date, open, high, low, close, from_symbol, to_symbol FROM new_rows
+){DAILY_FEATURES_SQL.replace("WITH ", ", ", 1).replace("FROM fx_daily_snapshots", "FROM laid")}"""

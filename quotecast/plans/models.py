@@ -320,6 +320,39 @@ def fit_seasonal_arma(spark: SparkSession, root: str, run_ts=None) -> DataFrame:
     return run.publish("seasonal_registry", rows, SEASONAL_MODELS)
 
 
+SEASONAL_FITS = T.StructType([*[f for f in SEASONAL_MODELS.fields if f.name in ("pair", "version", "status", "n_obs")], *SEASONAL_MODELS.fields[9:],
+                              *[T.StructField(c, T.ArrayType(T.DoubleType())) for c in ("path", "path_var")]])
+COEFFICIENTS = ("phi", "theta", "seasonal_phi", "seasonal_theta", "sigma2", "loglik")
+
+
+def current_seasonal_fits(run: Run) -> DataFrame:
+    """The seasonal model of each pair's training returns as they are now, with the means of the next 180 returns.
+
+    Stored before use, so that scoring and forecasting don't fit twice. Pairs that can't be fitted are left out.
+    """
+    fits = seasonal.fit_seasonal(ser.training_returns(run.features(), TRAIN_YEARS), ahead=bt.BACKTEST_DAYS)
+    return run.publish("seasonal_fits", fits.where(F.col("status") == "ok"), SEASONAL_FITS)
+
+
+def seasonal_backtest(spark: SparkSession, root: str) -> DataFrame:
+    """Fit the seasonal model to each pair, score it on the latest 180 returns and store the result as model SEASONAL."""
+    run = Run(spark, root)
+    fits = current_seasonal_fits(run)
+    scored = seasonal.backtest_seasonal(fits, run.returns())
+    results = scored.select(F.lit(seasonal.SEASONAL).alias("model"), "pair", F.lit(None).cast("int").alias("model_version"),
+                            F.lit(bt.BACKTEST_DAYS).alias("backtest_days"), "observations", "mae", "rmse", "mape")
+    stored = store_backtests(run, results, "seasonal")
+    return fits.select("pair", "n_obs", *COEFFICIENTS).join(stored.select("pair", "observations", "mae", "rmse", "mape"), "pair")
+
+
+def forecast_seasonal_prices(spark: SparkSession, root: str) -> DataFrame:
+    """Forecast each pair's price 14 days ahead from its seasonal model, with summed bounds, and store it."""
+    run = Run(spark, root)
+    fits = current_seasonal_fits(run)
+    prices = store_forecasts(run, seasonal.summed_prices(fits, ser.last_observation(run.features()), run.run_ts), "seasonal")
+    return prices.select("pair", "step", "mean", "lower", "upper").join(fits.select("pair", *COEFFICIENTS), "pair")
+
+
 def forecast_seasonal(spark: SparkSession, root: str, run_ts=None) -> DataFrame:
     """Return and price forecasts 14 steps ahead from each pair's seasonal fit of this run."""
     run = Run(spark, root, run_ts)

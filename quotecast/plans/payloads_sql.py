@@ -112,3 +112,20 @@ ranked AS (
   FROM parsed WHERE function = 'TIME_SERIES_INTRADAY'
 )
 SELECT entry_key AS timestamp, open, high, low, close, volume, sym AS symbol, interval FROM ranked WHERE rn = 1"""
+
+
+INGEST_LEDGER_SQL = "WITH " + ENTRIES + r""",
+counted AS (SELECT request_id, count(*) AS n FROM entries GROUP BY request_id),
+account AS (
+  SELECT f.request_id, requested_at, strftime(timezone('UTC', requested_at), '%Y-%m-%d') AS ingest_date, coalesce(n, 0) AS n,
+         upper(regexp_replace(from_symbol, '^\s+|\s+$', '', 'g')) || '_' || upper(regexp_replace(to_symbol, '^\s+|\s+$', '', 'g')) AS pair,
+         CASE WHEN NOT is_valid THEN 'no_series' WHEN from_symbol IS NULL OR to_symbol IS NULL THEN 'no_pair' END AS reason
+  FROM flagged f LEFT JOIN counted c ON c.request_id = f.request_id WHERE function = 'FX_DAILY'
+),
+placed AS (
+  SELECT *, row_number() OVER (PARTITION BY pair, ingest_date, reason ORDER BY requested_at DESC, request_id DESC) AS rn FROM account
+)
+SELECT request_id, pair, ingest_date,
+       CASE WHEN reason IS NOT NULL THEN 'rejected' WHEN rn = 1 THEN 'written' ELSE 'superseded' END AS outcome, reason,
+       CASE WHEN reason IS NULL AND rn = 1 THEN n ELSE 0 END AS rows_written
+FROM placed"""

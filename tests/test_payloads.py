@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from quotecast.plans import payloads, payloads_sql
+from quotecast.plans import bars_sql, payloads, payloads_sql, refresh
 from tests.oracle import assert_matches, run_duckdb
 
 CASES = [
@@ -14,6 +14,8 @@ CASES = [
     (payloads.payload_quality_report, payloads_sql.PAYLOAD_QUALITY_SQL),
     (payloads.latest_valid_payloads, payloads_sql.LATEST_VALID_PAYLOADS_SQL),
     (payloads.ingest_daily_payloads, payloads_sql.INGEST_DAILY_PAYLOADS_SQL),
+    (payloads.quote_ingest_ledger, payloads_sql.INGEST_LEDGER_SQL),
+    (refresh.refresh_features_from_quotes, bars_sql.refreshed_features_sql(payloads_sql.INGEST_DAILY_PAYLOADS_SQL)),
     (payloads.ingest_intraday_payloads, payloads_sql.INGEST_INTRADAY_PAYLOADS_SQL),
 ]
 
@@ -33,3 +35,14 @@ def test_fetch_records_every_request(spark, odd):
     assert joined.where("f.payload <=> s.payload AND f.error <=> s.error").count() == stored.count()
     queries = {r["query"] for r in fetched.collect()}
     assert all("apikey" not in q for q in queries)
+
+
+def test_the_ledger_sums_to_the_ingested_rows(spark, odd):
+    ledger = payloads.quote_ingest_ledger(spark, odd)
+    assert ledger.agg({"rows_written": "sum"}).first()[0] == payloads.ingest_daily_payloads(spark, odd).count()
+    assert ledger.count() == payloads.quote_payloads(spark, odd).where("function = 'FX_DAILY'").count()
+
+
+def test_a_second_refresh_changes_nothing(spark, odd):
+    first = sorted(map(str, refresh.refresh_features_from_quotes(spark, odd).collect()))
+    assert sorted(map(str, refresh.refresh_features_from_quotes(spark, odd).collect())) == first
