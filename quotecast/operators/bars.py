@@ -60,13 +60,13 @@ def dedupe_bars(snapshots: DataFrame, keys: Sequence[str] = KEYS) -> DataFrame:
     each input partition before the shuffle.
     """
     dated = snapshots.withColumn("_bar_date", iso_date("date")).where(F.col("_bar_date").isNotNull())
-    w = Window.partitionBy(*keys, "_bar_date").orderBy(*newest_copy_order())
-    return (
-        dated.withColumn("_rank", F.row_number().over(w))
-        .where(F.col("_rank") == 1)
-        .drop("_rank", "date")
-        .withColumnRenamed("_bar_date", "date")
-    )
+    return newest_copies(dated.drop("date").withColumnRenamed("_bar_date", "date"), keys)
+
+
+def newest_copies(bars: DataFrame, keys: Sequence[str] = KEYS) -> DataFrame:
+    """The preferred copy of each bar, from rows whose ``date`` is a date."""
+    w = Window.partitionBy(*keys, "date").orderBy(*newest_copy_order())
+    return bars.withColumn("_rank", F.row_number().over(w)).where(F.col("_rank") == 1).drop("_rank")
 
 
 def filter_valid_bars(bars: DataFrame) -> DataFrame:
@@ -116,8 +116,12 @@ FEATURE_COLUMNS = (
 
 def daily_features(snapshots: DataFrame, keys: Sequence[str] = KEYS) -> DataFrame:
     """The feature table from raw snapshots: clean bars, features, incomplete rows dropped."""
-    feats = drop_incomplete(bar_features(clean_bars(snapshots, keys), keys))
-    return feats.select(*FEATURE_COLUMNS)
+    return features_of_clean(clean_bars(snapshots, keys), keys)
+
+
+def features_of_clean(bars: DataFrame, keys: Sequence[str] = KEYS) -> DataFrame:
+    """The feature table from clean bars."""
+    return drop_incomplete(bar_features(bars, keys)).select(*FEATURE_COLUMNS)
 
 
 def bar_quality_report(snapshots: DataFrame) -> DataFrame:

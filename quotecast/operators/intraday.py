@@ -67,3 +67,26 @@ def realized_volatility(clean: DataFrame) -> DataFrame:
     rv = F.when(F.col("n_returns") > 0, F.col("_rv"))
     return agg.select("symbol", "interval", "date", "n_returns", rv.alias("realized_variance"),
                       F.sqrt(rv).alias("realized_vol"))
+
+
+def intraday_features(clean: DataFrame) -> DataFrame:
+    """Returns, gaps, candle measures and the next bar's return of each clean bar, per symbol and interval.
+
+    Neighbours are looked up within a day. A day's first and last bar get theirs from a table with one row per day, so a
+    busy symbol spreads over as many tasks as it has days. A series' first and last bar, which lack a neighbour, are
+    dropped.
+    """
+    series, day = ["symbol", "interval"], F.substring("timestamp", 1, 10)
+    bar = F.struct("timestamp", "close")
+    bars = clean.withColumn("_day", day)
+    ends = bars.groupBy(*series, "_day").agg(F.min(bar).alias("first"), F.max(bar).alias("last"))
+    days = Window.partitionBy(*series).orderBy("_day")
+    borders = ends.select(*series, "_day", F.lag("last").over(days).alias("_before"), F.lead("first").over(days).alias("_after"))
+    within = Window.partitionBy(*series, "_day").orderBy("timestamp")
+    rows = bars.join(borders, [*series, "_day"]).withColumns({
+        "_before": F.coalesce(F.lag(bar).over(within), F.col("_before")), "_after": F.coalesce(F.lead(bar).over(within), F.col("_after"))})
+    gap = F.expr("timestampdiff(SECOND, cast(_before.timestamp as timestamp_ntz), cast(timestamp as timestamp_ntz))")
+    return rows.where(F.col("_before").isNotNull() & F.col("_after").isNotNull()).select(
+        *COLUMNS, F.col("_before.close").alias("prev_close"), F.ln(F.col("close") / F.col("_before.close")).alias("log_return"),
+        gap.cast("bigint").alias("gap_seconds"), (F.col("high") - F.col("low")).alias("range"), (F.col("close") - F.col("open")).alias("body"),
+        F.ln(F.col("_after.close") / F.col("close")).alias("target_return"))

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quotecast.operators import bars as ops
+from quotecast.plans.merged_bars import newest_bars
 from quotecast.schemas import FEATURES
 from quotecast.session import store_root
 from quotecast.sources import sinks
@@ -125,13 +126,13 @@ def built_per_snapshot_state(spark: SparkSession, root: str, name: str, build,
 
 
 def current_features(spark: SparkSession, root: str, digest: str | None = None) -> DataFrame:
-    """The feature table of all stored snapshots, built once per snapshot state."""
-    return built_per_snapshot_state(spark, root, "features", ops.daily_features, digest)
+    """The feature table of all stored snapshots, built from the clean bars once per snapshot state."""
+    return built_per_snapshot_state(spark, root, "features", lambda _: ops.features_of_clean(current_clean_bars(spark, root, digest)), digest)
 
 
 def current_clean_bars(spark: SparkSession, root: str, digest: str | None = None) -> DataFrame:
-    """The clean daily bars of all stored snapshots, built once per snapshot state."""
-    return built_per_snapshot_state(spark, root, "clean_bars", ops.clean_bars, digest)
+    """The clean daily bars of all stored snapshots. Snapshot files that were read before aren't read again."""
+    return ops.filter_valid_bars(newest_bars(spark, root, digest))
 
 
 def features_as_of(spark: SparkSession, root: str, as_of: str = AS_OF) -> DataFrame:

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from quotecast.operators import intraday as ops
+from quotecast.session import store_root
+from quotecast.sources import sinks
 from quotecast.sources.tables import read_table
 
 
@@ -21,3 +23,11 @@ def intraday_to_daily_bars(spark: SparkSession, root: str) -> DataFrame:
 def realized_volatility(spark: SparkSession, root: str) -> DataFrame:
     """Each symbol's realised daily volatility from consecutive clean bars of the same day."""
     return ops.realized_volatility(ops.clean_intraday(read_table(spark, root, "intraday_bars")))
+
+
+def preprocess_intraday_features(spark: SparkSession, root: str) -> DataFrame:
+    """The intraday feature table per symbol and interval, stored apart from the daily features."""
+    path = f"{store_root(spark, root)}/intraday_features"
+    features = ops.intraday_features(ops.clean_intraday(read_table(spark, root, "intraday_bars")))
+    sinks.overwrite_table(features, path, ["timestamp"], ["symbol", "interval"])
+    return spark.read.schema(features.schema).parquet(path).select(*features.columns)

@@ -41,3 +41,13 @@ SELECT symbol, interval, date, count(r) AS n_returns,
        CASE WHEN count(r) > 0 THEN sum(r * r) END AS realized_variance,
        CASE WHEN count(r) > 0 THEN sqrt(sum(r * r)) END AS realized_vol
 FROM rets GROUP BY ALL"""
+
+INTRADAY_FEATURES_SQL = "WITH " + CLEAN_INTRADAY + r""",
+stepped AS (
+  SELECT *, lag(close) OVER w AS prev_close, ln(close / lag(close) OVER w) AS log_return,
+         date_diff('second', CAST(lag(timestamp) OVER w AS TIMESTAMP), CAST(timestamp AS TIMESTAMP)) AS gap_seconds,
+         high - low AS "range", close - open AS body
+  FROM clean WINDOW w AS (PARTITION BY symbol, interval ORDER BY timestamp)
+),
+labelled AS (SELECT *, lead(log_return) OVER (PARTITION BY symbol, interval ORDER BY timestamp) AS target_return FROM stepped)
+SELECT * FROM labelled WHERE log_return IS NOT NULL AND target_return IS NOT NULL"""

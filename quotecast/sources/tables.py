@@ -20,15 +20,19 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return reader.parquet(table_path(root, name))
 
 
+def source_files(spark: SparkSession, root: str, *names: str) -> DataFrame:
+    """The files that hold the named tables now: path, length and modificationTime. Nothing is opened."""
+    return (spark.read.format("binaryFile").option("recursiveFileLookup", "true")
+            .load([table_path(root, n) for n in names]).select("path", "length", "modificationTime"))
+
+
 def source_digest(spark: SparkSession, root: str, *names: str) -> str:
     """Digest of the files that hold the named tables now: their paths, sizes and modification times.
 
     A new, replaced or removed file changes it. Spark lists the files without opening them, and only
     their number and the XOR of their hashes reach the driver.
     """
-    files = (spark.read.format("binaryFile").option("recursiveFileLookup", "true")
-             .load([table_path(root, n) for n in names]).select("path", "length", "modificationTime"))
-    row = files.agg(F.count(F.lit(1)).alias("n"), F.bit_xor(F.xxhash64("path", "length", "modificationTime")).alias("x")).first()
+    row = source_files(spark, root, *names).agg(F.count(F.lit(1)).alias("n"), F.bit_xor(F.xxhash64("path", "length", "modificationTime")).alias("x")).first()
     return f"{row['n']}-{(row['x'] or 0) & 0xFFFFFFFFFFFFFFFF:016x}"
 
 

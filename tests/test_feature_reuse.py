@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import glob
 import os
 import shutil
 import tempfile
@@ -10,6 +11,7 @@ from pyspark.sql import functions as F
 
 from quotecast.operators import bars
 from quotecast.plans import bars as bar_plans
+from quotecast.plans.merged_bars import newest_bars
 from quotecast.session import store_root
 from quotecast.sources.tables import read_table, source_digest
 
@@ -64,3 +66,30 @@ def test_reused_clean_bars_equal_a_fresh_build(spark, odd):
     assert stored.columns == fresh.columns
     assert stored.count() == fresh.count()
     assert stored.exceptAll(fresh).isEmpty() and fresh.exceptAll(stored).isEmpty()
+
+
+def test_a_new_file_rewrites_only_its_pairs(spark, sf0001):
+    root = tempfile.mkdtemp(prefix="quotecast-reuse-")
+    table = os.path.join(root, "fx_daily_snapshots.parquet")
+    raw = read_table(spark, sf0001, "fx_daily_snapshots")
+    pair = raw.agg(F.min("pair")).first()[0]
+    late = (F.col("pair") == pair) & (F.col("ingest_date") > "2024-11-15")
+
+    def generations():
+        return {os.path.basename(g): {os.path.basename(p) for p in glob.glob(f"{g}/pair=*")}
+                for g in glob.glob(f"{store_root(spark, root)}/newest_bars/bars/generation=*")}
+
+    def check():
+        everything = bars.dedupe_bars(read_table(spark, root, "fx_daily_snapshots"))
+        merged = newest_bars(spark, root).select(*everything.columns)
+        assert merged.exceptAll(everything).isEmpty() and everything.exceptAll(merged).isEmpty()
+
+    raw.where(~late).coalesce(1).write.parquet(table)
+    check()
+    first = generations()
+    raw.where(late).coalesce(1).write.mode("append").parquet(table)
+    check()
+    assert [pairs for name, pairs in generations().items() if name not in first] == [{f"pair={pair}"}]
+    # Without one of the files nothing of it may be left.
+    os.remove(sorted(glob.glob(f"{table}/*.parquet"), key=os.path.getsize)[0])
+    check()

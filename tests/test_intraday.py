@@ -10,6 +10,7 @@ from tests.oracle import assert_matches, run_duckdb
 CASES = [
     (intraday.intraday_clean_bars, intraday_sql.INTRADAY_CLEAN_BARS_SQL),
     (intraday.intraday_to_daily_bars, intraday_sql.INTRADAY_TO_DAILY_BARS_SQL),
+    (intraday.preprocess_intraday_features, intraday_sql.INTRADAY_FEATURES_SQL),
     (intraday.realized_volatility, intraday_sql.REALIZED_VOLATILITY_SQL),
 ]
 
