@@ -277,10 +277,23 @@ def holdout_backtest_arma(spark: SparkSession, root: str) -> DataFrame:
     return evaluation.holdout_backtest(run.returns())
 
 
-def rolling_origin_backtest(spark: SparkSession, root: str) -> DataFrame:
-    """Both models over forecast origins every 14 returns in the last 180, refitting at each."""
+ORIGIN_SCORES = ("pair string, origin date, n_train bigint, n_test bigint, phi double, theta double, loglik double, "
+                 "sarima_mae double, sarima_rmse double, naive_mae double, naive_rmse double")
+
+
+def rolling_origin_scores(spark: SparkSession, root: str) -> DataFrame:
+    """Both models from forecast origins every 14 returns in the last 180, refitting at each; scores are stored per pair too."""
     run = Run(spark, root)
-    return evaluation.rolling_origin_scores(evaluation.rolling_origin_errors(run.returns()))
+    scores = run.publish("rolling_origins", evaluation.rolling_origin_scores(run.returns()), T.StructType.fromDDL(ORIGIN_SCORES))
+    total = evaluation.scores_over_origins(scores)
+    store_backtests(run, total.select("model", "pair", F.lit(None).cast("int").alias("model_version"), F.lit(bt.BACKTEST_DAYS).alias("backtest_days"),
+                                      "observations", "mae", "rmse", F.col("mae").alias("mape")), "rolling")
+    return scores
+
+
+def rolling_origin_backtest(spark: SparkSession, root: str) -> DataFrame:
+    """Per pair and model, the scores over all rolling forecast origins."""
+    return evaluation.scores_over_origins(evaluation.rolling_origin_scores(Run(spark, root).returns()))
 
 
 # ---------------------------------------------------------------- seasonal model
@@ -353,6 +366,24 @@ def forecast_seasonal_prices(spark: SparkSession, root: str) -> DataFrame:
     return prices.select("pair", "step", "mean", "lower", "upper").join(fits.select("pair", *COEFFICIENTS), "pair")
 
 
+HOLDOUT_FORECASTS = ("pair string, model string, step bigint, n_train bigint, n_test bigint, phi double, theta double, seasonal_phi double, "
+                     "seasonal_theta double, loglik double, mae double, selected boolean, price double")
+
+
+def forecast_holdout_winner(spark: SparkSession, root: str) -> DataFrame:
+    """Select each pair's model by its errors on held-out returns, forecast prices with all three, and store both."""
+    run = Run(spark, root)
+    found = evaluation.holdout_forecasts(run.returns(), ser.last_observation(run.features()))
+    stored = run.publish("holdout_forecasts", found, T.StructType.fromDDL(HOLDOUT_FORECASTS))
+    winners = stored.where("selected and step = 1").select("pair", F.col("model").alias("selected_model"), F.col("mae").alias("metric_value"))
+    # A run folder of its own, so that the run's selection by stored backtests stays.
+    sinks.replace_run(selection.selection_rows(winners, run.run_ts), f"{run.history}/selections", f"{run.name}-holdout", SELECTIONS)
+    prices = stored.select("model", "pair", utc_date(F.lit(run.run_ts).cast("timestamp")).alias("run_date"), F.lit(run.run_ts).cast("timestamp").alias("run_timestamp"),
+                           "step", F.col("price").alias("mean"))
+    store_forecasts(run, prices, "holdout")
+    return stored
+
+
 def forecast_seasonal(spark: SparkSession, root: str, run_ts=None) -> DataFrame:
     """Return and price forecasts 14 steps ahead from each pair's seasonal fit of this run."""
     run = Run(spark, root, run_ts)
