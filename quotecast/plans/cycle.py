@@ -73,7 +73,7 @@ class Cycle(model_plans.Run):
 
     def published(self, table: str, schema) -> DataFrame:
         """What this run stored in a history table."""
-        return self.spark.read.schema(schema).parquet(f"{self.history}/{table}/run={self.name}")
+        return sinks.read_run(self.spark, f"{self.history}/{table}", self.name, schema)
 
     def done(self, stage: str) -> bool:
         return is_directory(self.spark, self.marker(stage))

@@ -15,7 +15,7 @@ from pyspark.sql import types as T
 from quotecast.operators.intraday import COLUMNS, normalise_timestamps, valid_intraday
 from quotecast.session import store_root
 from quotecast.sources.tables import stream_table
-from quotecast.streaming import changelog
+from quotecast.streaming.keyed_table import current_rows, merge_batch
 
 KEYS = ["symbol", "interval", "timestamp"]
 WINNERS = T.StructType([
@@ -33,9 +33,13 @@ def best_copies(raw_stream: DataFrame) -> DataFrame:
 
 
 def start(raw_stream: DataFrame, out: str, checkpoint: str, available_now: bool = True):
-    """Start the stream writing the changelog of winners under ``out``."""
+    """Start the stream that keeps the table of winners under ``out`` current, one bucket per day of bars."""
     def sink(batch: DataFrame, batch_id: int) -> None:
-        changelog.write_batch(batch, out, batch_id)
+        batch = batch.repartition(*KEYS).persist()  # Spark can't keep a streaming aggregate in its sort order
+        try:
+            merge_batch(batch, out, batch_id, WINNERS, KEYS, F.substring("timestamp", 1, 10))
+        finally:
+            batch.unpersist()
 
     writer = (best_copies(raw_stream).writeStream.outputMode("update").foreachBatch(sink)
               .option("checkpointLocation", checkpoint))
@@ -46,7 +50,7 @@ def start(raw_stream: DataFrame, out: str, checkpoint: str, available_now: bool
 
 def read_result(spark: SparkSession, out: str) -> DataFrame:
     """The clean bars: current winners that pass validation."""
-    winners = changelog.current(spark, out, WINNERS, KEYS)
+    winners = current_rows(spark, out, WINNERS)
     if winners is None:
         return spark.createDataFrame([], WINNERS).select(*COLUMNS)
     return winners.where(valid_intraday()).select(*COLUMNS)

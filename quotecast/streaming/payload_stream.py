@@ -20,7 +20,6 @@ from quotecast.session import store_root
 from quotecast.sources import payloads as ops
 from quotecast.sources import sinks
 from quotecast.sources.tables import stream_table
-from quotecast.streaming import changelog
 
 WINNERS = T.StructType([
     T.StructField("pair", T.StringType()),
@@ -48,7 +47,9 @@ def ingest_batch(batch: DataFrame, batch_id: int, base: str) -> None:
     batch = batch.persist()
     try:
         daily = batch.where(F.col("function") == ops.DAILY)
-        changelog.write_batch(ops.rejected_payloads(daily), f"{base}/quarantine", batch_id)
+        rejected = ops.rejected_payloads(daily).withColumn("batch_id", F.lit(batch_id).cast("bigint"))
+        (rejected.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("batch_id").parquet(f"{base}/quarantine"))
         candidates = batch_winners(daily)
         stored = sinks.read_stored(spark, f"{base}/winners", WINNERS)
         if stored is not None:

@@ -2,9 +2,9 @@
 
 The newest copy of every bar is a streaming ``max`` over (ingest_date, close,
 open, high, low), kept in the state store, so snapshots may arrive in any
-order. Each micro-batch stores the bars it changed in a changelog partitioned by
-pair, then recomputes the realised errors of just those pairs from their
-current bars and the stored forecasts, replacing the pairs' result partitions.
+order. Each micro-batch merges the bars it changed into a stored table, then
+recomputes the realised errors of just their pairs from the pairs' current bars
+and the stored forecasts, replacing the pairs' result partitions.
 A pair's work is bounded by its history, whatever the stream's size.
 """
 
@@ -21,7 +21,7 @@ from quotecast.operators import registry as reg
 from quotecast.session import store_root
 from quotecast.sources import sinks
 from quotecast.sources.tables import read_table, stream_table
-from quotecast.streaming import changelog
+from quotecast.streaming.keyed_table import hash_bucket, merge_batch
 
 BARS = T.StructType([
     T.StructField("date", T.DateType()),
@@ -50,17 +50,19 @@ def newest_copies(snapshot_stream: DataFrame) -> DataFrame:
 
 
 def score_batch(batch: DataFrame, batch_id: int, base: str, forecasts: DataFrame) -> None:
-    spark = batch.sparkSession
-    changelog.write_batch(batch.select(*BARS.fieldNames()), f"{base}/bars", batch_id, ["pair"])
-    touched = batch.select("pair").distinct()
-    bars = changelog.current(spark, f"{base}/bars", BARS, ["pair", "date"]).join(touched, "pair", "left_semi")
-    clean = bar_ops.filter_valid_bars(bars)
-    current = reg.current_forecasts(forecasts).join(touched, "pair", "left_semi")
-    scored = fc.realized_accuracy(current, clean)
-    # Pairs left without rows keep one NULL-keyed row so their partition is replaced.
-    emptied = touched.join(scored.select("pair").distinct(), "pair", "left_anti")
-    out = sinks.with_columns_of(scored.unionByName(emptied, allowMissingColumns=True), RESULT)
-    sinks.overwrite_partitions(out, f"{base}/errors", ["pair"])
+    batch = batch.repartition("pair", "date").persist()  # Spark can't keep a streaming aggregate in its sort order
+    try:
+        stored = merge_batch(batch, f"{base}/bars", batch_id, BARS, ["pair", "date"], hash_bucket("pair"))
+        touched = batch.select("pair").distinct()
+        clean = bar_ops.filter_valid_bars(stored.join(touched, "pair", "left_semi"))
+        current = reg.current_forecasts(forecasts).join(touched, "pair", "left_semi")
+        scored = fc.realized_accuracy(current, clean)
+        # Pairs left without rows keep one NULL-keyed row so their partition is replaced.
+        emptied = touched.join(scored.select("pair").distinct(), "pair", "left_anti")
+        out = sinks.with_columns_of(scored.unionByName(emptied, allowMissingColumns=True), RESULT)
+        sinks.overwrite_partitions(out, f"{base}/errors", ["pair"])
+    finally:
+        batch.unpersist()
 
 
 def start(snapshot_stream: DataFrame, forecasts: DataFrame, base: str, available_now: bool = True):

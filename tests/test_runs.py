@@ -8,11 +8,13 @@ import tempfile
 
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from quotecast.plans import bars, models, payloads
 from quotecast.plans.cycle import daily_forecast_run
 from quotecast.session import history_root
 from quotecast.sources import payloads as payload_ops
+from quotecast.sources import sinks
 from quotecast.sources.tables import read_table
 from quotecast.streaming import payload_stream
 
@@ -115,3 +117,32 @@ def test_history_is_found_from_every_working_directory(spark, sf0001, monkeypatc
     here = history_root(spark, f"file:{sf0001}")
     monkeypatch.chdir(tempfile.mkdtemp(prefix="quotecast-runs-"))
     assert history_root(spark, f"file:{sf0001}") == here == history_root(spark, sf0001)
+
+
+def test_a_stop_while_storing_leaves_the_earlier_rows(spark, monkeypatch):
+    path = f"{tempfile.mkdtemp(prefix='quotecast-runs-')}/history"
+    schema = T.StructType.fromDDL("pair string, value int")
+
+    def store(run, value, condition="true"):
+        rows = spark.range(40).select(F.col("id").cast("string").alias("pair"), F.expr(f"if({condition}, {value}, raise_error('stopped'))").cast("int").alias("value"))
+        return sinks.replace_run(rows, path, run, schema)
+
+    def values(but=None):
+        return sorted((r["value"], r["count"]) for r in sinks.read_runs(spark, path, schema, but).groupBy("value").count().collect())
+
+    spark.createDataFrame([("x", 0)], schema).write.parquet(f"{path}/run=older")  # stored without an entry in the list
+    first = store("a", 1)
+    store("b", 2)
+    assert values() == [(0, 1), (1, 40), (2, 40)] and values("a") == [(0, 1), (2, 40)]
+    with pytest.raises(Exception, match="stopped"):
+        store("a", 3, "id < 30")
+    with monkeypatch.context() as patch:
+        patch.setattr(sinks, "publish_folder", lambda *_: 1 / 0)
+        with pytest.raises(ZeroDivisionError):
+            store("a", 3)
+    assert values() == [(0, 1), (1, 40), (2, 40)]
+    store("a", 4)
+    assert values() == [(0, 1), (2, 40), (4, 40)]
+    assert {r["value"] for r in first.collect()} == {1}  # a result that is still in use keeps its rows
+    assert {r["value"] for r in sinks.read_run(spark, path, "a", schema).collect()} == {4}
+    assert sinks.read_run(spark, path, "older", schema).count() == 1
