@@ -2,8 +2,8 @@
 
 Categories are predicted in a fixed order. The model of each category sees which words and word
 beginnings a text has, and the probabilities of the categories before it. While training, those
-probabilities come from models that did not see the row (out-of-fold predictions), so later models
-learn how far earlier ones can be trusted.
+probabilities come from models that did not see the row (out-of-fold predictions), nor were their features
+chosen by it, so later models learn how far earlier ones can be trusted.
 """
 
 from __future__ import annotations
@@ -87,8 +87,10 @@ def train(labelled: DataFrame, categories: list[str]) -> Chain:
     ``labelled`` should be a bounded sample (see ``sample_labels``): its selected features are fitted on the
     driver. Rows with a null text or label are left out; without rows the chain predicts 0.
     """
-    rows = stored(labelled.select(F.lower("text").alias("text"), *[F.col(c).cast("double").alias(f"y{i}") for i, c in enumerate(categories)]).dropna().dropDuplicates())
+    rows = stored(labelled.select(F.lower("text").alias("text"), *[F.col(c).cast("double").alias(f"y{i}") for i, c in enumerate(categories)]).dropna().dropDuplicates()
+                  .withColumn("fold", F.pmod(F.xxhash64("text"), F.lit(FOLDS)).cast("int")))
     names = [f"y{i}" for i in range(len(categories))]
+    sums = ", ".join(f"{y} double" for y in names)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hasher = WordHasher(ascii_words())
@@ -98,37 +100,53 @@ def train(labelled: DataFrame, categories: list[str]) -> Chain:
                 values, index = np.unique(found, return_inverse=True)
                 once = np.unique(index.astype(np.int64) * part.num_rows + texts)
                 index, texts = once // part.num_rows, once % part.num_rows
-                sums = [np.bincount(index, np.asarray(part.column(y))[texts], len(values)) for y in names]
-                yield pa.RecordBatch.from_arrays([pa.array(values.view(np.int64)), pa.array(np.bincount(index, minlength=len(values)).astype(float)), *map(pa.array, sums)], ["feature", "n", *names])
-
-    total = rows.agg(F.count("*").alias("n"), *[F.sum(y).alias(y) for y in names]).first()
-    if not total["n"]:
+                pairs, index = np.unique(index * FOLDS + np.asarray(part.column("fold"))[texts], return_inverse=True)
+                totals = [np.bincount(index, np.asarray(part.column(y))[texts], len(pairs)) for y in names]
+                yield pa.RecordBatch.from_arrays([pa.array(values.view(np.int64)[pairs // FOLDS]), pa.array((pairs % FOLDS).astype(np.int32)),
+                                                  pa.array(np.bincount(index, minlength=len(pairs)).astype(float)), *map(pa.array, totals)], ["feature", "fold", "n", *names])
+
+    # Sums without the rows of each fold in turn, and last over all rows.
+    without = [F.sum(F.when(F.col("fold") != k, F.col(c)).otherwise(0.0)).alias(f"{c}_{k}") for k in range(FOLDS + 1) for c in ("n", *names)]
+    total = rows.withColumn("n", F.lit(1.0)).agg(*without).first()
+    if not total[f"n_{FOLDS}"]:
         return Chain(categories)
-    counts = rows.mapInArrow(count, "feature bigint, n double, " + ", ".join(f"{y} double" for y in names)).groupBy("feature").agg(F.sum("n").alias("n"), *[F.sum(y).alias(y) for y in names])
-    surprise = [F.abs(F.col(y) - F.col("n") * (total[y] / total["n"])) / F.sqrt(F.col("n") * max(total[y] / total["n"] * (1 - total[y] / total["n"]), 1e-9)) for y in names]
-    best = counts.select("feature", *[x.alias(y) for x, y in zip(surprise, names)]).orderBy(F.greatest(F.lit(0.0), *names).desc(), "feature").limit(FEATURES).toPandas().sort_values("feature", key=lambda f: f.to_numpy(np.int64).view(np.uint64))
-    chain = Chain(categories, best["feature"].to_numpy(np.int64).view(np.uint64))
-    shared = chain.features
+    counts = stored(rows.mapInArrow(count, f"feature bigint, fold int, n double, {sums}").groupBy("feature").agg(*without))
+    chosen = []
+    for k in range(FOLDS + 1):
+        n, surprise = F.col(f"n_{k}"), []
+        for y in names:
+            share = total[f"{y}_{k}"] / max(total[f"n_{k}"], 1)
+            surprise.append((F.abs(F.col(f"{y}_{k}") - n * share) / F.sqrt(F.greatest(n, F.lit(1.0)) * max(share * (1 - share), 1e-9))).alias(y))
+        chosen.append(counts.select("feature", *surprise).orderBy(F.greatest(F.lit(0.0), *names).desc(), "feature").limit(FEATURES).toPandas())
+    hashes = [c["feature"].to_numpy(np.int64).view(np.uint64) for c in chosen]
+    shared = np.unique(np.concatenate(hashes))
+
+    def trust(y: str, k: int) -> np.ndarray:
+        """Trust in every feature by the rows outside fold ``k``; 0 for those not chosen by them."""
+        out = np.zeros(len(shared))
+        out[np.searchsorted(shared, hashes[k])] = np.minimum(chosen[k][y].to_numpy() / SURE, 1) ** CAUTION
+        return out
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part, texts, columns in selected(batches, shared):
             ends = pa.array(np.searchsorted(texts, np.arange(part.num_rows + 1)), pa.int32())
-            yield pa.RecordBatch.from_arrays([pa.ListArray.from_arrays(ends, pa.array(columns, pa.int32())), *[part.column(y) for y in names]], ["columns", *names])
+            yield pa.RecordBatch.from_arrays([pa.ListArray.from_arrays(ends, pa.array(columns, pa.int32())), part.column("fold"), *[part.column(y) for y in names]], ["columns", "fold", *names])
 
-    table = rows.orderBy(F.xxhash64("text"), "text").mapInArrow(encode, "columns array<int>, " + ", ".join(f"{y} double" for y in names)).toPandas()
+    table = rows.orderBy(F.xxhash64("text"), "text").mapInArrow(encode, f"columns array<int>, fold int, {sums}").toPandas()
     sizes = table["columns"].map(len).to_numpy()
     of, columns = np.repeat(np.arange(len(table)), sizes), np.concatenate([*table["columns"], np.zeros(0, np.int32)]).astype(np.int64)
-    fold, width = np.arange(len(table)) % FOLDS, len(shared)
-    earlier = np.zeros((len(table), 0))
+    fold, width = table["fold"].to_numpy(), len(shared)
+    final = np.isin(shared, hashes[FOLDS])
+    chain, earlier = Chain(categories, shared[final]), np.zeros((len(table), 0))
     for y in names:
         target, ahead = table[y].to_numpy(), np.zeros(len(table))
-        trust = np.minimum(best[y].to_numpy() / SURE, 1) ** CAUTION
         for k in range(FOLDS):
             inside = fold != k
             place = np.cumsum(inside) - 1
-            weights, tail = fit_linear(place[of[inside[of]]], columns[inside[of]], width, earlier[inside], target[inside], trust)
+            weights, tail = fit_linear(place[of[inside[of]]], columns[inside[of]], width, earlier[inside], target[inside], trust(y, k))
             ahead[~inside] = sigmoid(np.bincount(of, weights[columns], len(table)) + tail[0] + earlier @ tail[1:])[~inside]
-        chain.models.append(fit_linear(of, columns, width, earlier, target, trust))
+        weights, tail = fit_linear(of, columns, width, earlier, target, trust(y, FOLDS))
+        chain.models.append((weights[final], tail))
         earlier = np.c_[earlier, ahead]
     return chain
 

@@ -144,6 +144,23 @@ def test_toxicity_chain_learns_words_with_few_labels(spark):
     assert all((r["p_toxic"] >= 0.5) == (r["doc_id"] % 2 == 1) for r in toxicity.score(asked, chain).collect())
 
 
+def test_out_of_fold_predictions_are_blind(spark, monkeypatch):
+    # Made-up labels that follow from nothing: seen from outside its fold, no text tells its own label.
+    seen = []
+    fit = toxicity.fit_linear
+
+    def watch(rows, columns, width, dense, target, trust, *rest):
+        seen.append((dense, target))
+        return fit(rows, columns, width, dense, target, trust, *rest)
+
+    monkeypatch.setattr(toxicity, "fit_linear", watch)
+    draw = random.Random(5)
+    rows = [(made_text(i, 40), label, label) for i in range(400) for label in [draw.randint(0, 1)]]
+    toxicity.train(spark.createDataFrame(rows, "text string, rude int, toxic int"), ["rude", "toxic"])
+    dense, target = seen[-1]
+    assert len(target) == 400 and 0.4 < ((dense[:, 0] >= 0.5) == (target == 1)).mean() < 0.6
+
+
 def test_token_store_round_trip(spark, documents, rows, empty, tmp_path):
     file = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     token_store.write_tokens(documents, file, str(tmp_path / "store"))
