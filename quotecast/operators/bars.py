@@ -18,6 +18,13 @@ from quotecast.functions.parsing import is_nan_safe, iso_date
 
 KEYS = ("pair",)
 PRICES = ("open", "high", "low", "close")
+#: Most snapshot rows that one task sorts or groups, on average.
+TASK_ROWS = 200_000
+
+
+def task_count(rows: DataFrame) -> int:
+    """Number of partitions that keeps each at about ``TASK_ROWS`` rows, so that a task needs no more memory when the input grows."""
+    return max(rows.sparkSession.sparkContext.defaultParallelism, -(-rows.count() // TASK_ROWS))
 
 
 def valid_prices(o: Column | str = "open", h: Column | str = "high",
@@ -55,12 +62,12 @@ def dedupe_bars(snapshots: DataFrame, keys: Sequence[str] = KEYS) -> DataFrame:
     """Keep the newest copy of each bar; drop rows whose date is not a real ISO date.
 
     Validation comes afterwards, so an invalid newest copy still wins here.
-    The window is partitioned by ``(*keys, date)``; Spark evaluates the
-    ``row_number() = 1`` filter as a group limit, keeping one row per bar inside
-    each input partition before the shuffle.
+    The rows are dealt by ``(*keys, date)`` before anything is sorted, as one file can
+    hold far more rows than a task should sort.
     """
     dated = snapshots.withColumn("_bar_date", iso_date("date")).where(F.col("_bar_date").isNotNull())
-    return newest_copies(dated.drop("date").withColumnRenamed("_bar_date", "date"), keys)
+    dated = dated.drop("date").withColumnRenamed("_bar_date", "date")
+    return newest_copies(dated.repartition(task_count(snapshots), *keys, "date"), keys)
 
 
 def newest_copies(bars: DataFrame, keys: Sequence[str] = KEYS) -> DataFrame:
@@ -116,7 +123,7 @@ FEATURE_COLUMNS = (
 
 def daily_features(snapshots: DataFrame, keys: Sequence[str] = KEYS) -> DataFrame:
     """The feature table from raw snapshots: clean bars, features, incomplete rows dropped."""
-    return features_of_clean(clean_bars(snapshots, keys), keys)
+    return features_of_clean(clean_bars(snapshots, keys).repartition(task_count(snapshots), *keys), keys)
 
 
 def features_of_clean(bars: DataFrame, keys: Sequence[str] = KEYS) -> DataFrame:
@@ -157,11 +164,11 @@ def snapshot_revisions(snapshots: DataFrame) -> DataFrame:
     rows = (
         snapshots.select("pair", "ingest_date", iso_date("date").alias("date"), "close")
         .where(F.col("date").isNotNull() & F.col("close").isNotNull() & ~F.isnan("close"))
-        .distinct()
+        .repartition(task_count(snapshots), "pair", "date").distinct()
     )
     per_bar = rows.groupBy("pair", "date").agg(
-        F.count_distinct("ingest_date").alias("snapshots"),
-        F.count_distinct("close").alias("distinct_closes"),
+        F.size(F.collect_set("ingest_date")).cast("bigint").alias("snapshots"),  # a bar has few copies
+        F.size(F.collect_set("close")).cast("bigint").alias("distinct_closes"),
         F.min("ingest_date").alias("first_ingest_date"),
         F.min_by("close", F.struct(F.col("ingest_date"), -F.col("close"))).alias("first_close"),
         F.max("ingest_date").alias("last_ingest_date"),
@@ -185,8 +192,10 @@ def late_arriving_bars(snapshots: DataFrame) -> DataFrame:
         iso_date("date").alias("date"),
     )
     snaps = dated.select("pair", "ingest_date", "_ingest_day").distinct()
+    tasks = task_count(snapshots)
     held = (
-        dated.where(F.col("date").isNotNull()).select("pair", "date", "ingest_date", "_ingest_day").distinct()
+        dated.where(F.col("date").isNotNull()).select("pair", "date", "ingest_date", "_ingest_day")
+        .repartition(tasks, "pair", "date").distinct()
         .groupBy("pair", "date").agg(
             F.min("ingest_date").alias("first_seen"),
             F.count(F.when(F.col("_ingest_day") > F.col("date"), 1)).alias("_held"),
@@ -200,7 +209,7 @@ def late_arriving_bars(snapshots: DataFrame) -> DataFrame:
             F.lit(None).cast("date").alias("date"), F.lit(None).cast("string").alias("first_seen"),
             F.lit(None).cast("bigint").alias("_held"),
         )
-    )
+    ).repartition(tasks, "pair")
     upto = Window.partitionBy("pair").orderBy(F.col("_day"), F.col("_is_snap").desc()).rowsBetween(
         Window.unboundedPreceding, Window.currentRow)
     total = Window.partitionBy("pair")

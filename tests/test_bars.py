@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import pytest
 
+from quotecast.operators import bars as ops
 from quotecast.plans import bars, bars_sql
 from tests.oracle import assert_matches, run_duckdb
 
@@ -29,3 +30,12 @@ CASES = [
 def test_matches_oracle(spark, request, scale, job, sql):
     root = request.getfixturevalue(scale)
     assert_matches(job(spark, root), run_duckdb(root, sql))
+
+
+def test_more_snapshot_rows_are_dealt_to_more_tasks(spark, monkeypatch):
+    monkeypatch.setattr(ops, "TASK_ROWS", 20)
+    rows = [(f"P{i % 5}", f"2024-03-0{1 + i % 3}", f"2024-01-{1 + i % 28:02d}", 1.0, 2.0, 1.0, 1.5, "P", "USD", "forex", "daily") for i in range(400)]  # made up
+    made = spark.createDataFrame(rows, "pair string, ingest_date string, date string, open double, high double, low double, close double, "
+                                       "from_symbol string, to_symbol string, market string, frequency string")
+    for job in (ops.dedupe_bars, ops.daily_features, ops.snapshot_revisions, ops.late_arriving_bars):
+        assert job(made).rdd.getNumPartitions() == 20
