@@ -42,14 +42,14 @@ def features_path(spark: SparkSession, root: str) -> str:
     return f"{store_root(spark, root)}/features"
 
 
-def write_features(features: DataFrame, path: str) -> None:
+def write_features(features: DataFrame, path: str, tasks: int | None = None) -> None:
     """Replace the feature partitions of the pairs in ``features``; rows sorted by date."""
-    sinks.overwrite_partitions(features, path, ["pair"], ["date"])
+    sinks.overwrite_partitions(features, path, ["pair"], ["date"], tasks)
 
 
 def rebuild_features(raw: DataFrame, path: str) -> None:
     """Store the features of every pair in ``raw``, also of those that have none left."""
-    write_features(with_markers(ops.daily_features(raw), raw.select("pair").distinct()), path)
+    write_features(with_markers(ops.daily_features(raw), raw.select("pair").distinct()), path, ops.task_count(raw))
 
 
 def with_markers(features: DataFrame, pairs: DataFrame) -> DataFrame:
@@ -119,7 +119,7 @@ def built_per_snapshot_state(spark: SparkSession, root: str, name: str, build,
     path = f"{store_root(spark, root)}/{name}_by_source/{digest or source_digest(spark, root, 'fx_daily_snapshots')}"
     if not is_directory(spark, f"{path}.done"):
         attempt = uuid.uuid4().hex
-        sinks.overwrite_partitions(result, f"{path}/{attempt}", ["pair"], ["date"])
+        sinks.overwrite_partitions(result, f"{path}/{attempt}", ["pair"], ["date"], ops.task_count(raw))
         spark.createDataFrame([(attempt,)], "attempt string").write.mode("append").parquet(f"{path}.done")
     finished = spark.read.schema("attempt string").parquet(f"{path}.done").agg(F.min("attempt")).first()[0]
     return spark.read.schema(result.schema).parquet(f"{path}/{finished}").select(*result.columns)
@@ -127,7 +127,8 @@ def built_per_snapshot_state(spark: SparkSession, root: str, name: str, build,
 
 def current_features(spark: SparkSession, root: str, digest: str | None = None) -> DataFrame:
     """The feature table of all stored snapshots, built from the clean bars once per snapshot state."""
-    return built_per_snapshot_state(spark, root, "features", lambda _: ops.features_of_clean(current_clean_bars(spark, root, digest)), digest)
+    return built_per_snapshot_state(spark, root, "features", lambda raw: ops.features_of_clean(
+        current_clean_bars(spark, root, digest).repartition(ops.task_count(raw), "pair")), digest)
 
 
 def current_clean_bars(spark: SparkSession, root: str, digest: str | None = None) -> DataFrame:
@@ -161,7 +162,7 @@ def refresh_features(raw: DataFrame, path: str, arrived) -> DataFrame:
     """Recompute the pairs having rows matching ``arrived`` and merge them into the table at ``path``."""
     touched = raw.where(arrived).select("pair").distinct()
     recomputed = ops.daily_features(raw.join(touched, "pair", "left_semi"))
-    write_features(with_markers(recomputed, touched), path)
+    write_features(with_markers(recomputed, touched), path, ops.task_count(raw))
     return read_features(raw.sparkSession, path)
 
 

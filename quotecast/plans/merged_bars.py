@@ -61,7 +61,7 @@ def merge_new_files(spark: SparkSession, root: str, base: str, state: str) -> No
     rows = ops.dedupe_bars(raw)
     if held is not None:
         rows = ops.newest_copies(rows.unionByName(held_bars(spark, base, held.join(touched, "pair", "left_semi"))))
-    sinks.overwrite_partitions(rows, f"{base}/bars/generation={attempt}", ["pair"], ["date"])
+    sinks.overwrite_partitions(rows, f"{base}/bars/generation={attempt}", ["pair"], ["date"], ops.task_count(raw))
     pairs = touched.withColumn("generation", F.lit(attempt))
     sinks.overwrite_table(pairs if held is None else pairs.unionByName(held.join(touched, "pair", "left_anti")), f"{state}/{attempt}/pairs")
     sinks.overwrite_table(files, f"{state}/{attempt}/files")

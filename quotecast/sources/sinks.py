@@ -23,10 +23,11 @@ PUBLISHED = "name string, folder string, position bigint"
 
 
 def overwrite_partitions(df: DataFrame, path: str, partition_cols: Sequence[str],
-                         sort_cols: Sequence[str] = ()) -> None:
-    """Replace the table partitions present in ``df``; other partitions stay."""
+                         sort_cols: Sequence[str] = (), tasks: int | None = None) -> None:
+    """Replace the table partitions present in ``df``; other partitions stay. ``tasks`` tells how many tasks write."""
     parts = list(partition_cols)
-    ordered = df.repartition(*parts).sortWithinPartitions(*parts, *sort_cols)
+    dealt = df.repartition(*parts) if tasks is None else df.repartition(tasks, *parts)
+    ordered = dealt.sortWithinPartitions(*parts, *sort_cols)
     (ordered.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(*parts).parquet(path))
 
@@ -60,7 +61,8 @@ def replace_run(df: DataFrame, path: str, run: str, schema: T.StructType,
     spark, folder, parts = df.sparkSession, f"{run}~{uuid.uuid4().hex}", list(partition_cols)
     rows = with_columns_of(df, schema)
     if parts:
-        rows = rows.repartition(*parts).sortWithinPartitions(*parts, *sort_cols)
+        # Many small folders take long to write. With a given number of tasks they aren't left to a single one for their few bytes.
+        rows = rows.repartition(4 * spark.sparkContext.defaultParallelism, *parts).sortWithinPartitions(*parts, *sort_cols)
     rows.write.partitionBy(*parts).parquet(f"{path}/run={folder}")
     publish_folder(spark, path, run, folder)
     return spark.read.schema(schema).parquet(f"{path}/run={folder}").select(*schema.fieldNames())
