@@ -9,8 +9,9 @@ The exact Gaussian likelihood is evaluated for many coefficient sets at once.
 Residuals that take all values before the series as zero differ from the true
 innovations by a linear function of s + 1 start values, whose covariance has a
 closed form, so each evaluation needs sums over the series and one small system
-of equations. The search alternates between grids over the plain and the
-seasonal pair of coefficients and climbs from the best points of both. The
+of equations. Most of that depends on the MA coefficients only, so the search takes it
+once for many AR coefficients. It alternates between grids over the plain and the
+seasonal pair and climbs from the best points of both. The
 filtered end state, from which forecasts start, comes from a Kalman filter in
 Harvey's state-space form. Every series here is one training window, so these
 run inside one task per series.
@@ -22,7 +23,7 @@ import math
 
 import numpy as np
 
-from quotecast.functions.arma import BOUND, MIN_OBS, linear_scan
+from quotecast.functions.arma import BOUND, EDGE, MIN_OBS, linear_scan
 
 #: Coefficient sets evaluated at once, so that the arrays stay in the processor's cache.
 CHUNK = 64
@@ -136,13 +137,105 @@ def profile(x: np.ndarray, params: np.ndarray, period: int) -> tuple[np.ndarray,
     return np.where((sign > 0) & np.isfinite(value), value, -np.inf), left / n
 
 
+def undo_ma(values: np.ndarray, theta: np.ndarray, stheta: np.ndarray, period: int, block: int = 32) -> np.ndarray:
+    """Solve ``(1 + theta B)(1 + Theta B^s) e = values`` along the first axis; the last axis has one column per coefficient pair."""
+    n, u = len(values), np.zeros((-(-len(values) // block), block, *values.shape[1:]))
+    flat = u.reshape(-1, *values.shape[1:])
+    flat[:n] = values
+    for start in range(period, n, period):
+        stop = min(start + period, n)
+        flat[start:stop] -= stheta * flat[start - period:stop - period]
+    for i in range(1, block):  # all blocks at once, then what each hands on to the next
+        u[:, i] -= theta * u[:, i - 1]
+    powers = (-theta) ** np.arange(1, block + 1).reshape(-1, *[1] * (values.ndim - 1))
+    for i in range(1, len(u)):
+        u[i] += powers * u[i - 1, -1]
+    return flat[:n]
+
+
+class SharedSums:
+    """What the likelihood of a series needs for given (theta, Theta), so that any (phi, Phi) costs next to nothing.
+
+    ``profile`` describes the likelihood by ``gram``, ``cross`` and the start covariance V. The first two follow from the
+    series and the MA part, up to a weighted sum of four lags. V is ``kappa K + Z S Z'``: K is the covariance of
+    an MA(1) with theta, ``kappa = (Phi + Theta)^2 / (1 - Phi^2)``, and Z has only three columns. In a basis in which both K and
+    ``gram`` are diagonal, determinant and solution need sums over s + 1 values and a system of three equations.
+    """
+
+    def __init__(self, x: np.ndarray, theta: np.ndarray, stheta: np.ndarray, period: int):
+        n, size = len(x), min(len(x), period + 1)
+        lags = (0, 1, period, period + 1)
+        shifted = np.stack([np.r_[np.zeros(min(lag, n)), x[:max(n - lag, 0)]] for lag in lags])
+        start = np.zeros((n, 2, len(theta)))
+        start[:, 0], start[0, 1] = x[:, None], 1.0
+        ahead = undo_ma(start, theta, stheta, period)
+        # The transposed filter runs backwards in time. It turns products with all responses into single values.
+        back = np.zeros((n, 5, len(theta)))
+        for i, lag in enumerate(lags):
+            back[:max(n - lag, 0), i] = ahead[:max(n - lag, 0), 0][::-1]
+        back[:, 4] = ahead[::-1, 1]
+        back = undo_ma(back, theta, stheta, period)[::-1]
+        gram, last = np.empty((size, size, len(theta))), ahead[::-1, 1]
+        gram[0] = gram[:, 0] = back[:size, 4]
+        for i in range(1, size):
+            gram[i, i:] = gram[i:, i] = gram[i - 1, i - 1:-1] - last[i - 1] * last[i - 1:size - 1]
+        root = np.linalg.cholesky(gram.transpose(2, 0, 1))
+        i = np.arange(size)
+        band = np.zeros((len(theta), size, size))
+        band[:, i, i] = 1 + theta[:, None] ** 2
+        band[:, i[1:], i[:-1]] = band[:, i[:-1], i[1:]] = theta[:, None]
+        self.values, basis = np.linalg.eigh(root.transpose(0, 2, 1) @ band @ root)
+        self.turn = (root @ basis).transpose(0, 2, 1)
+        cross = np.linalg.solve(root, back[:size, :4].transpose(2, 0, 1))
+        self.cross = basis.transpose(0, 2, 1) @ cross
+        self.rest = np.tensordot(shifted, back[:, :4], (1, 0)).transpose(2, 0, 1) - cross.transpose(0, 2, 1) @ cross
+        self.n, self.size, self.period, self.theta, self.stheta = n, size, period, theta, stheta
+
+    def loglik(self, rows: np.ndarray, phi: np.ndarray, sphi: np.ndarray) -> np.ndarray:
+        """Exact log-likelihood of each (phi, Phi) with the MA pair of that row, sigma2 at its maximising value."""
+        s, size, theta, stheta = self.period, self.size, self.theta[rows], self.stheta[rows]
+        excess, sexcess, room = phi + theta, sphi + stheta, 1 - phi ** 2
+        kappa = sexcess ** 2 / (1 - sphi ** 2)
+        first = (1 + sphi * stheta) * sexcess / (1 - sphi ** 2)
+        far = (1 + phi * theta) * excess * first / (1 - phi ** s * sphi)
+        inner = np.zeros((len(rows), 3, 3))
+        inner[:, 0, 0] = (1 + kappa) * excess ** 2 / room - kappa * theta ** 2 + 2 * far * phi ** (s - 1) / room
+        inner[:, 0, 1] = inner[:, 1, 0] = theta ** 2 * sexcess + theta * phi * first + far * sphi * phi ** (s - 1)
+        inner[:, 1, 1] = -kappa * (1 + (theta * sphi) ** 2)
+        inner[:, 0, 2] = inner[:, 2, 0] = far
+
+        turn = self.turn[rows]
+        season = turn[:, :, s] if size > s else np.zeros((len(rows), size))
+        powers = phi[:, None] ** np.arange(s - 2, -1, -1)[:size - 1]
+        lags = np.stack([np.ones(len(rows)), -phi, -sphi, phi * sphi], axis=1)
+        columns = np.stack([turn[:, :, 0] - sphi[:, None] * season, season, (turn[:, :, 1:s] @ powers[:, :, None])[:, :, 0],
+                            (self.cross[rows] @ lags[:, :, None])[:, :, 0]], axis=1)
+        weights = 1 / (1 + kappa[:, None] * self.values[rows])
+        products = (columns * weights[:, None]) @ columns.transpose(0, 2, 1)
+        system, against = np.eye(3) + inner @ products[:, :3, :3], products[:, :3, 3]
+        with np.errstate(all="ignore"):
+            det = np.linalg.det(system)
+            usable = np.isfinite(det) & (det > 0)
+            system[~usable] = np.eye(3)
+            explained = np.einsum("ki,ki->k", against, np.linalg.solve(system, inner @ against[:, :, None])[:, :, 0])
+            left = np.einsum("ki,kij,kj->k", lags, self.rest[rows], lags) + products[:, 3, 3] - explained
+            value = -0.5 * self.n * (np.log(2 * np.pi * left / self.n) + 1.0) - 0.5 * (np.log(det) - np.log(weights).sum(axis=1))
+        return np.where(usable & np.isfinite(value), value, -np.inf)
+
+
+def search_loglik(x: np.ndarray, places: np.ndarray, period: int) -> np.ndarray:
+    """Log-likelihood at places whose last axis holds artanh of (phi, theta, Phi, Theta)."""
+    params = np.tanh(places).reshape(-1, 4)
+    ma, rows = np.unique(params[:, [1, 3]], axis=0, return_inverse=True)
+    return SharedSums(x, ma[:, 0], ma[:, 1], period).loglik(rows.ravel(), params[:, 0], params[:, 2]).reshape(places.shape[:-1])
+
+
 def pair_grid() -> np.ndarray:
-    """Rows (ar, ar + ma): dense towards the edges and around cancelling pairs, where narrow peaks lie."""
-    side = 1 - np.array([1e-5, 1e-4, 1e-3, 5e-3, 0.02, 0.05, 0.12, 0.25, 0.45, 0.7])
+    """Rows (ar, ma): dense towards the edges and around cancelling pairs, where narrow peaks lie. They share few values of ma."""
+    side = 1 - np.array([1e-6, 1e-5, 1e-4, 1e-3, 5e-3, 0.02, 0.05, 0.12, 0.25, 0.45, 0.7])
     gap = np.array([1e-3, 4e-3, 0.015, 0.04, 0.1, 0.22, 0.45, 0.8, 1.2, 1.7])
-    ar, excess = np.meshgrid(np.r_[-side, 0.0, side], np.r_[-gap, 0.0, gap], indexing="ij")
-    grid = np.stack([ar.ravel(), excess.ravel()], axis=1)
-    return grid[np.abs(grid[:, 1] - grid[:, 0]) < 1]
+    ma, excess = (v.ravel() for v in np.meshgrid(np.r_[-side, 0.0, side], np.r_[-gap, 0.0, gap], indexing="ij"))
+    return np.stack([excess - ma, ma], axis=1)[np.abs(excess - ma) < 1]
 
 
 def coefficients(points: np.ndarray) -> np.ndarray:
@@ -150,70 +243,85 @@ def coefficients(points: np.ndarray) -> np.ndarray:
     return np.stack([points[:, 0], points[:, 1] - points[:, 0], points[:, 2], points[:, 3] - points[:, 2]], axis=1)
 
 
+#: Offsets at which a climb takes the likelihood for its slopes and bends: none, each coordinate up and down, two at once.
+WIDTH = 3e-3
+TWO = np.array([(i, j) for i in range(4) for j in range(i)])
+AROUND = WIDTH * np.r_[np.zeros((1, 4)), np.eye(4), -np.eye(4), np.eye(4)[TWO].sum(axis=1)]
+
+
 def climb(x: np.ndarray, points: np.ndarray, period: int, rounds: int = 60, tol: float = 1e-6) -> tuple[np.ndarray, float]:
-    """Best point reached from several starts, by grids around each that alternate between both pairs of coordinates.
+    """Best point (phi, phi + theta, Phi, Phi + Theta) reached from several starts, by Newton steps on the scale artanh(coefficient).
 
-    A grid moves and widens while its best point lies on its edge and shrinks otherwise. Starts that fall far behind stop.
+    Each round tries steps of four lengths. Starts stop when they gain less than ``tol`` per value of the series, fall far behind
+    or meet another.
     """
-    offsets = np.array([(i, j) for i in (-2, -1, 0, 1, 2) for j in (-2, -1, 0, 1, 2)], dtype=float)
-    points = points.copy()
-    value = profile_loglik(x, coefficients(points), period)
-    room = 1 - np.abs(points[:, [0, 2]])
-    steps = np.stack([0.3 * room[:, 0] + 1e-6, 0.3 * np.abs(points[:, 1]) + 1e-3, 0.3 * room[:, 1] + 1e-6, 0.3 * np.abs(points[:, 3]) + 1e-3], axis=1)
+    places = np.arctanh(np.clip(coefficients(points), -BOUND, BOUND))
+    reach, best, most, i = np.full(len(places), 0.5), places[0], -np.inf, np.arange(4)
     for turn in range(rounds):
-        behind = value.max() - value
-        active = np.flatnonzero((steps.max(axis=1) > tol) & (behind < (4.0 if turn < 12 else 1.0 if turn < 24 else 0.05)))
-        if not len(active):
-            break
-        part = slice(0, 2) if turn % 2 == 0 else slice(2, 4)
-        tried = np.repeat(points[active][:, None], len(offsets), axis=1)
-        tried[:, :, part] += offsets * steps[active][:, None, part]
-        ar, excess = tried[:, :, part].transpose(2, 0, 1)
-        np.clip(ar, -BOUND, BOUND, out=ar)
-        np.clip(excess, ar - BOUND, ar + BOUND, out=excess)
-        found = profile_loglik(x, coefficients(tried.reshape(-1, 4)), period).reshape(len(active), -1)
-        best = np.argmax(found, axis=1)
-        for row, j in enumerate(active):
-            i = best[row]
-            edge = np.abs(offsets[i]).max() == 2
-            if found[row, i] > value[j]:
-                points[j], value[j] = tried[row, i], found[row, i]
-                steps[j, part] *= 2.0 if edge else 0.4
-            else:
-                steps[j, part] *= 0.4
-    i = int(np.argmax(value))
-    return points[i], float(value[i])
-
-
-def peaks(values: np.ndarray, points: np.ndarray, most: int) -> np.ndarray:
-    """The best points, none of them close to a better one."""
-    chosen: list[np.ndarray] = []
-    for i in np.argsort(-values):
-        if len(chosen) == most or not np.isfinite(values[i]):
+        near = search_loglik(x, np.clip(places[:, None] + AROUND, -EDGE, EDGE), period)
+        here, up, down, both = near[:, 0], near[:, 1:5], near[:, 5:9], near[:, 9:]
+        with np.errstate(invalid="ignore"):
+            slope, bend = (up - down) / (2 * WIDTH), np.zeros((len(places), 4, 4))
+            bend[:, i, i] = (up + down - 2 * here[:, None]) / WIDTH ** 2
+            bend[:, TWO[:, 0], TWO[:, 1]] = bend[:, TWO[:, 1], TWO[:, 0]] = (both - up[:, TWO[:, 0]] - up[:, TWO[:, 1]] + here[:, None]) / WIDTH ** 2
+        slope, bend = (np.where(np.isfinite(v), v, 0.0) for v in (slope, bend))
+        sizes, axes = np.linalg.eigh(bend)
+        along = np.einsum("kij,ki->kj", axes, slope)
+        newton = along / np.maximum(np.abs(sizes), 1e-6)
+        lengths = reach[:, None] * np.array([1 / 16, 1 / 4, 1.0, 4.0])
+        steps = np.clip(newton[:, None], -lengths[:, :, None], lengths[:, :, None])
+        tried = np.clip(places[:, None] + np.einsum("kij,ktj->kti", axes, steps), -EDGE, EDGE)
+        found, rows = search_loglik(x, tried, period), np.arange(len(places))
+        top = np.argmax(found, axis=1)
+        better = found[rows, top] > here
+        places, value = np.where(better[:, None], tried[rows, top], places), np.where(better, found[rows, top], here)
+        reach = np.where(better, np.clip(lengths[rows, top], 1e-3, 4.0), reach / 32)
+        if value.max() > most:
+            best, most = places[np.argmax(value)], value.max()
+        hopeful = np.abs(along * np.clip(newton, -0.5, 0.5)).sum(axis=1) > tol * len(x)
+        going = np.where(better, found[rows, top] - here > tol * len(x), hopeful & (reach > 1e-4))
+        going = np.flatnonzero(going & (value > most - (6.0 if turn < 4 else 2.0 if turn < 8 else 0.3)))
+        if not len(going):
             break
-        scaled = np.r_[np.arctanh(points[i, [0, 2]]), 3 * points[i, [1, 3]]]
-        if all(np.abs(scaled - np.r_[np.arctanh(c[[0, 2]]), 3 * c[[1, 3]]]).max() > 0.6 for c in chosen):
-            chosen.append(points[i])
-    return np.array(chosen).reshape(-1, 4)
+        _, own = np.unique(np.round(np.clip(places[going], -4, 4) / 0.05), axis=0, return_index=True)
+        places, reach = places[going[own]], reach[going[own]]
+    phi, theta, sphi, stheta = np.tanh(best)
+    return np.array([phi, phi + theta, sphi, sphi + stheta]), float(most)
+
+
+def peaks(values: np.ndarray, params: np.ndarray, most: int, pairs: tuple[int, ...] = (0, 2)) -> np.ndarray:
+    """The best coefficient sets, none of them close to a better one in the pairs that start at the given columns."""
+    scaled = np.concatenate([np.stack([np.clip(np.arctanh(params[:, i + 1]), -4, 4), 3 * (params[:, i] + params[:, i + 1])], axis=1) for i in pairs], axis=1)
+    left, chosen = np.where(np.isfinite(values), values, -np.inf), []
+    while len(chosen) < most and left.max() > -np.inf:
+        chosen.append(int(np.argmax(left)))
+        left[np.abs(scaled - scaled[chosen[-1]]).max(axis=1) <= 0.6] = -np.inf
+    return params[chosen]
 
 
-def estimate(x: np.ndarray, period: int, starts: int = 10) -> np.ndarray:
+def estimate(x: np.ndarray, period: int, starts: int = 24) -> np.ndarray:
     """Maximum-likelihood estimate of (phi, theta, Phi, Theta).
 
-    The best points of a grid over one pair are combined with a grid over the other pair, twice, before the climb.
+    The best points of a grid over one pair are combined with a grid over the other pair, twice. Then the best plain pairs
+    are combined with the best seasonal ones, and the climb starts from the best of all.
     """
     x = x / np.sqrt(np.mean(x * x))
-    grid = pair_grid()
-    nothing = np.zeros((1, 4))
-    best = nothing
-    seen, values = [nothing], [profile_loglik(x, nothing, period)]
-    for part, most in ((slice(0, 2), 4), (slice(2, 4), 4), (slice(0, 2), 4)):
-        points = np.repeat(best, len(grid), axis=0)
-        points[:, part] = np.tile(grid, (len(best), 1))
-        seen.append(points)
-        values.append(profile_loglik(x, coefficients(points), period))
-        best = peaks(np.concatenate(values), np.concatenate(seen), most)
-    point, _ = climb(x, peaks(np.concatenate(values), np.concatenate(seen), starts), period)
+    grid, best = pair_grid(), np.zeros((1, 4))
+    seen, values = best, search_loglik(x, best, period)
+
+    def look(params):
+        return np.concatenate([seen, params]), np.concatenate([values, search_loglik(x, np.arctanh(params), period)])
+
+    for part in (slice(0, 2), slice(2, 4), slice(0, 2)):
+        tried = np.repeat(best, len(grid), axis=0)
+        tried[:, part] = np.tile(grid, (len(best), 1))
+        seen, values = look(tried)
+        best = peaks(values, seen, 4)
+    plain, seasonal = (peaks(values, seen, 8, (i,))[:, i:i + 2] for i in (0, 2))
+    seen, values = look(np.concatenate([np.repeat(plain, len(seasonal), axis=0), np.tile(seasonal, (len(plain), 1))], axis=1))
+    first = peaks(values, seen, starts)
+    first[:, [1, 3]] += first[:, [0, 2]]
+    point, _ = climb(x, first, period)
     return coefficients(point[None])[0]
 
 
@@ -267,8 +375,11 @@ def kalman(x: np.ndarray, T: np.ndarray, R: np.ndarray):
     return sigma2, loglik, a, P
 
 
-def fit(x, period: int = 26) -> dict:
-    """Fit one series; status 'failed' with NULL estimates when it is too short or constant."""
+def fit(x, period: int = 26, end_state: bool = True) -> dict:
+    """Fit one series; status 'failed' with NULL estimates when it is too short or constant.
+
+    The Kalman filter runs only if its ``end_state`` is wanted.
+    """
     x = np.asarray(x, dtype=float)
     n = int(x.size)
     failed = {"status": "failed", "n_obs": n, "phi": None, "theta": None, "seasonal_phi": None,
@@ -276,12 +387,13 @@ def fit(x, period: int = 26) -> dict:
     if n < MIN_OBS or not np.all(np.isfinite(x)) or np.all(x == x[0]):
         return failed
     phi, theta, sphi, stheta = (float(v) for v in estimate(x, period))
-    T, R = state_space(*polynomials(phi, theta, sphi, stheta, period))
-    _, _, a, P = kalman(x, T, R)
     loglik, sigma2 = (float(v[0]) for v in profile(x, np.array([[phi, theta, sphi, stheta]]), period))
-    return {"status": "ok", "n_obs": n, "phi": phi, "theta": theta, "seasonal_phi": sphi,
-            "seasonal_theta": stheta, "sigma2": sigma2, "loglik": loglik,
-            "state": a.tolist(), "state_cov": (P * sigma2).ravel().tolist()}
+    fitted = {**failed, "status": "ok", "phi": phi, "theta": theta, "seasonal_phi": sphi,
+              "seasonal_theta": stheta, "sigma2": sigma2, "loglik": loglik}
+    if end_state:
+        _, _, a, P = kalman(x, *state_space(*polynomials(phi, theta, sphi, stheta, period)))
+        fitted.update(state=a.tolist(), state_cov=(P * sigma2).ravel().tolist())
+    return fitted
 
 
 def path_moments(x, params, period: int, horizon: int) -> tuple[np.ndarray, np.ndarray]:

@@ -93,7 +93,7 @@ def holdout_forecasts(returns: DataFrame, last_obs: DataFrame, horizon: int = 14
             out = []
             for rec in pdf.to_dict("records"):
                 train, test = (np.asarray(rec[f"log_return_{r}"], dtype=float) for r in ("train", "test"))
-                fits = {"SARIMA": kernels.fit_arma11(train), "SEASONAL": seasonal.fit(train)}
+                fits = {"SARIMA": kernels.fit_arma11(train), "SEASONAL": seasonal.fit(train, end_state=False)}
                 if len(test) == 0 or any(fit["status"] != "ok" for fit in fits.values()):
                     continue
                 found = {"NAIVE": ([None] * 5, np.zeros(len(test)), np.zeros(horizon))}

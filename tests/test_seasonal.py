@@ -51,6 +51,17 @@ def test_likelihood_and_mean_path_match_the_kalman_filter(n):
         assert np.allclose(mean, path, atol=1e-9) and np.allclose(ratio, ratios, rtol=1e-7)
 
 
+@pytest.mark.parametrize("n", [10, 26, 27, 28, 400])
+def test_sums_shared_by_all_ar_coefficients_give_the_same_likelihood(n):
+    rng = np.random.default_rng(n)
+    x = rng.normal(0, 0.01, n)
+    ma, ar = np.r_[np.tanh(rng.normal(0, 1.5, (5, 2))), [[-0.99999, 0.9999]]], np.r_[np.tanh(rng.normal(0, 1.5, (20, 2))), [[0.99999, -0.9999]]]
+    rows = np.repeat(np.arange(len(ma)), len(ar))
+    phi, sphi = np.tile(ar, (len(ma), 1)).T
+    found = S.SharedSums(x, *ma.T, PERIOD).loglik(rows, phi, sphi)
+    assert np.allclose(found, S.profile_loglik(x, np.stack([phi, ma[rows, 0], sphi, ma[rows, 1]], axis=1), PERIOD), rtol=1e-7)
+
+
 def test_no_other_start_climbs_higher():
     rng = np.random.default_rng(7)
     x = rng.normal(0, 0.01, 260) + np.tile(rng.normal(0, 0.004, 26), 10)
