@@ -154,7 +154,7 @@ def incremental_features_refresh(spark: SparkSession, root: str, cutoff: str = R
     raw = snapshots(spark, root)
     path = f"{store_root(spark, root)}/features_incremental"
     initial = ops.daily_features(raw.where(F.col("ingest_date") < F.lit(cutoff)))
-    sinks.overwrite_table(initial, path, ["date"], ["pair"])
+    sinks.overwrite_table(initial, path, ["date"], ["pair"], ops.task_count(raw))
     return refresh_features(raw, path, F.col("ingest_date") >= F.lit(cutoff))
 
 

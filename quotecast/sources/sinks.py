@@ -32,10 +32,11 @@ def overwrite_partitions(df: DataFrame, path: str, partition_cols: Sequence[str]
      .partitionBy(*parts).parquet(path))
 
 
-def overwrite_table(df: DataFrame, path: str, sort_cols: Sequence[str] = (), partition_cols: Sequence[str] = ()) -> None:
-    """Replace a whole table, partitions that ``df`` no longer has included."""
+def overwrite_table(df: DataFrame, path: str, sort_cols: Sequence[str] = (), partition_cols: Sequence[str] = (),
+                    tasks: int | None = None) -> None:
+    """Replace a whole table, partitions that ``df`` no longer has included. ``tasks`` tells how many tasks write partitions."""
     parts = list(partition_cols)
-    out = df.repartition(*parts) if parts else df
+    out = df.repartition(*parts) if parts and tasks is None else df.repartition(tasks, *parts) if parts else df
     out = out.sortWithinPartitions(*parts, *sort_cols) if parts or sort_cols else out
     out.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(*parts).parquet(path)
 

@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+import glob
+import os
+
 import pytest
 
 from quotecast.operators import bars as ops
 from quotecast.plans import bars, bars_sql
+from quotecast.sources import sinks
 from tests.oracle import assert_matches, run_duckdb
 
 CASES = [
@@ -39,3 +43,10 @@ def test_more_snapshot_rows_are_dealt_to_more_tasks(spark, monkeypatch):
                                        "from_symbol string, to_symbol string, market string, frequency string")
     for job in (ops.dedupe_bars, ops.daily_features, ops.snapshot_revisions, ops.late_arriving_bars):
         assert job(made).rdd.getNumPartitions() == 20
+
+
+def test_partitions_are_written_by_as_many_tasks_as_asked_for(spark, tmp_path):
+    rows = spark.range(400).selectExpr("concat('P', id % 40) AS pair", "id AS date")
+    sinks.overwrite_table(rows, str(tmp_path / "table"), ["date"], ["pair"], tasks=20)
+    files = [os.path.basename(f) for f in glob.glob(f"{tmp_path}/table/pair=*/*.parquet")]
+    assert len(files) == 40 and len({f.split("-")[1] for f in files}) > 10
