@@ -106,12 +106,13 @@ def built_per_snapshot_state(spark: SparkSession, root: str, name: str, build,
                              digest: str | None = None) -> DataFrame:
     """``build(snapshots)`` for the snapshots as they are now: computed once, then read back.
 
-    The result is stored by pair under a digest of the snapshot files, so a
+    The result is stored, sorted by pair, under a digest of the snapshot files, so a
     changed snapshot set gets a fresh build and an unchanged one is never
     rebuilt; jobs downstream read this compact table instead of deduplicating
     every raw snapshot again. Every attempt has a folder of its own, and a marker
     written afterwards names the finished ones, so attempts that stop part way or
-    run at the same time don't disturb each other. A caller that already holds
+    run at the same time don't disturb each other. Pairs have no folders of their own: jobs read
+    all of them, and listing very many folders takes longer than reading. A caller that already holds
     the snapshots' ``source_digest`` passes it.
     """
     raw = snapshots(spark, root)
@@ -119,7 +120,7 @@ def built_per_snapshot_state(spark: SparkSession, root: str, name: str, build,
     path = f"{store_root(spark, root)}/{name}_by_source/{digest or source_digest(spark, root, 'fx_daily_snapshots')}"
     if not is_directory(spark, f"{path}.done"):
         attempt = uuid.uuid4().hex
-        sinks.overwrite_partitions(result, f"{path}/{attempt}", ["pair"], ["date"], ops.task_count(raw))
+        sinks.overwrite_table(result, f"{path}/{attempt}", ["pair", "date"])
         spark.createDataFrame([(attempt,)], "attempt string").write.mode("append").parquet(f"{path}.done")
     finished = spark.read.schema("attempt string").parquet(f"{path}.done").agg(F.min("attempt")).first()[0]
     return spark.read.schema(result.schema).parquet(f"{path}/{finished}").select(*result.columns)

@@ -36,6 +36,12 @@ def test_reused_features_equal_a_fresh_build(spark, sf001):
     assert os.path.getmtime(done) == built_at
 
 
+def test_the_number_of_stored_files_does_not_grow_with_the_pairs(spark, sf001):
+    pairs = bar_plans.current_features(spark, sf001).select("pair").distinct().count()
+    stored = glob.glob(f"{marker(spark, sf001)[:-len('.done')]}/*/**/*.parquet", recursive=True)
+    assert 0 < len(stored) <= spark.sparkContext.defaultParallelism < pairs
+
+
 def test_a_new_snapshot_file_triggers_a_rebuild(spark, sf0001):
     root = tempfile.mkdtemp(prefix="quotecast-reuse-")
     table = os.path.join(root, "fx_daily_snapshots.parquet")
