@@ -11,6 +11,7 @@ import re
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import tiktoken
 from pyspark.sql import functions as F
@@ -180,6 +181,21 @@ def test_token_store_round_trip(spark, documents, rows, empty, tmp_path):
     assert token_store.read_tokens(spark, str(tmp_path / "none")).count() == 0
 
 
+def test_words_are_encoded_as_in_their_text():
+    # Made-up strings of letters, signs, marks and white space that a tokenizer may join or split.
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), encoding="utf-8") as f:
+        definition = f.read()
+    tokenizer = Tokenizer.from_str(definition)
+    tokenizer.encode_special_tokens = True
+    draw, signs = random.Random(5), "aAbJ sStT'\".=-(12\n\t\r\x01\x00\xa0\u00c9\u0301\u0338\u030c\u03a3\u0130\u4e2d<|>_ "
+    texts = ["".join(draw.choices(signs, k=draw.randrange(15))) for _ in range(3000)] + ["<|endoftext|> it's we'll 'tis.'s", None]
+    ids, lengths = token_store.WordEncoder(definition)(pa.array(texts))
+    expected = [[*tokenizer.encode(x or "", add_special_tokens=False).ids, token_store.END_ID] for x in texts]
+    assert ids.tolist() == [i for x in expected for i in x] and lengths.tolist() == [len(x) for x in expected]
+    symbols, rules, sizes = token_store.compress(ids)
+    assert token_store.expand(symbols, rules).tolist() == ids.tolist() and token_store.spans(symbols, sizes).sum() == len(ids)
+
+
 def test_secret_forest_removes_false_findings(spark, empty):
     # Made-up credentials and order numbers.
     def text(i):
